@@ -1,0 +1,151 @@
+"""Avro messages of flat records, encoded and decoded by built-in Spark expressions.
+
+This needs neither the ``spark-avro`` package nor Python workers. It covers records of ``int``, ``long``, ``string``
+and ``bytes`` fields, each optionally in a union with ``null``, in the binary encoding of the Avro specification.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SPARK_TYPES = {"int": "int", "long": "bigint", "string": "string", "bytes": "binary"}
+
+# A number takes up to ten bytes of seven bits; all but its last byte have the high bit set.
+_MAX_NUMBER_BYTES = 10
+_HEX_NUMBER = "^(?:(?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
+
+_UNREAD, _DIGITS, _LOW, _HIGH, _ZIGZAG, _NUMBER, _PRESENT = _WORKING_COLUMNS = (
+    "_unread",
+    "_digits",
+    "_low",
+    "_high",
+    "_zigzag",
+    "_number",
+    "_present",
+)
+
+
+@dataclass(frozen=True)
+class AvroField:
+    name: str
+    type: str
+    null_branch: int | None = None
+
+    @property
+    def value_branch(self) -> int:
+        return 1 - self.null_branch
+
+    @property
+    def is_number(self) -> bool:
+        return self.type in ("int", "long")
+
+
+def load_schema(path: str | Path) -> list[AvroField]:
+    """The fields of the record described by an ``.avsc`` file."""
+    return [_field(entry["name"], entry["type"]) for entry in json.loads(Path(path).read_text("utf-8"))["fields"]]
+
+
+def encode_avro(fields: Sequence[AvroField]) -> Column:
+    """The message made of the columns that are named like the fields."""
+    return F.concat(*map(_encode_field, fields))
+
+
+def decode_avro(rows: DataFrame, message: str, fields: Sequence[AvroField], flag: str = "decoded") -> DataFrame:
+    """Add a column per field, and ``flag``, which is false for a damaged message. Its fields are then all null.
+
+    Each step takes its bytes off the front of a working column, and sets that column to null if they are not there.
+    """
+    rows = rows.withColumn(_UNREAD, F.col(message))
+    for field in fields:
+        rows = _take_value(_take_presence(rows, field), field)
+    intact = F.col(_UNREAD).isNotNull()
+    values = {field.name: F.when(intact, F.col(field.name)) for field in fields}
+    return rows.withColumns({flag: intact, **values}).drop(*_WORKING_COLUMNS)
+
+
+def _field(name: str, declared) -> AvroField:
+    null_branch = None
+    if isinstance(declared, list) and len(declared) == 2 and "null" in declared:
+        null_branch = declared.index("null")
+        declared = declared[1 - null_branch]
+    if not isinstance(declared, str) or declared not in SPARK_TYPES:
+        raise ValueError(f"Field {name!r} has the unsupported type {declared!r}; use the spark-avro package for it")
+    return AvroField(name, declared, null_branch)
+
+
+def _encode_field(field: AvroField) -> Column:
+    value = F.col(field.name).cast(SPARK_TYPES[field.type])
+    if field.is_number:
+        body = _encode_number(value)
+    else:
+        body = F.concat(_encode_number(F.octet_length(value)), value.cast("binary"))
+    if field.null_branch is None:
+        return F.when(value.isNull(), F.raise_error(f"Avro field {field.name} must not be null")).otherwise(body)
+    absent, present = (F.lit(bytes([2 * branch])) for branch in (field.null_branch, field.value_branch))
+    return F.when(value.isNull(), absent).otherwise(F.concat(present, body))
+
+
+def _encode_number(number: Column) -> Column:
+    number = number.cast("bigint")
+    zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
+
+    def hex_byte(index: int) -> Column:
+        rest = F.shiftrightunsigned(zigzag, 7 * index)
+        digits = F.lpad(F.hex(F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)), 2, "0")
+        return F.when(rest != 0, digits) if index else digits
+
+    return F.unhex(F.concat_ws("", *map(hex_byte, range(_MAX_NUMBER_BYTES))))
+
+
+def _take_presence(rows: DataFrame, field: AvroField) -> DataFrame:
+    if field.null_branch is None:
+        return rows.withColumn(_PRESENT, F.lit(True))
+    branch = F.substring(_UNREAD, 1, 1)
+    absent, present = (branch == bytes([2 * index]) for index in (field.null_branch, field.value_branch))
+    return rows.withColumns({_PRESENT: present, _UNREAD: F.when(present | absent, _after(F.lit(1)))})
+
+
+def _take_value(rows: DataFrame, field: AvroField) -> DataFrame:
+    rows = _peek_number(rows)
+    number, width, present = F.col(_NUMBER), F.shiftright(F.length(_DIGITS), 1), F.col(_PRESENT)
+    if field.is_number:
+        value, taken = number.try_cast(SPARK_TYPES[field.type]), width
+    else:
+        size = F.when(number.between(0, F.length(_UNREAD) - width), number).cast("int")
+        value, taken = F.col(_UNREAD).substr(width + 1, size), width + size
+        if field.type == "string":
+            value = F.try_validate_utf8(value.cast("string"))
+    rest = F.when(~present, F.col(_UNREAD)).when(F.col(field.name).isNotNull(), _after(taken))
+    return rows.withColumn(field.name, F.when(present, value)).withColumn(_UNREAD, rest)
+
+
+def _peek_number(rows: DataFrame) -> DataFrame:
+    """Read the number at the front of the unread bytes; null if it is cut off or exceeds 64 bits."""
+    front = F.hex(F.substring(_UNREAD, 1, _MAX_NUMBER_BYTES))
+    padded = F.rpad(_DIGITS, 2 * _MAX_NUMBER_BYTES, "0")
+    halves = {
+        _LOW: F.conv(F.substring(padded, 1, 10), 16, 10).cast("bigint"),
+        _HIGH: F.conv(F.substring(padded, 11, 10), 16, 10).cast("bigint"),
+    }
+    septets = (
+        F.shiftleft(F.shiftright(_LOW if index < 5 else _HIGH, 8 * (4 - index % 5)).bitwiseAND(127), 7 * index)
+        for index in range(_MAX_NUMBER_BYTES)
+    )
+    number = F.shiftrightunsigned(_ZIGZAG, 1).bitwiseXOR(-F.col(_ZIGZAG).bitwiseAND(1))
+    return (
+        rows.withColumn(_DIGITS, F.regexp_extract(front, _HEX_NUMBER, 0))
+        .withColumns(halves)
+        .withColumn(_ZIGZAG, reduce(lambda bits, septet: bits.bitwiseOR(septet), septets))
+        .withColumn(_NUMBER, F.when(F.col(_DIGITS) != "", number))
+    )
+
+
+def _after(taken: Column) -> Column:
+    return F.substr(_UNREAD, taken + 1)
