@@ -8,19 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from pipeworks.functions.times import utc_date
+from pipeworks.functions.times import SECONDS_PER_DAY
 
 ISO_DATE = "yyyy-MM-dd"
 
 # The fixed-width fields of a date pattern, and the text that each accepts.
 _FIELD_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
-    "MM": "[0-9]{2}",
-    "dd": "[0-9]{2}",
-    "HH": "[0-9]{2}",
-    "mm": "[0-9]{2}",
-    "ss": "[0-9]{2}",
+    "MM": "[01][0-9]",
+    "dd": "[0-3][0-9]",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
 }
+_FIELD_SECONDS = {"HH": 3_600, "mm": 60, "ss": 1}
 
 
 def parse_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
@@ -30,15 +31,16 @@ def parse_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
 
 def parse_timestamp(text: Column, pattern: str) -> Column:
     """A real UTC time written exactly as ``pattern``, which is made of yyyy, MM, dd, HH, mm and ss."""
-    in_utc = F.concat(_shaped_like(text, pattern), F.lit("Z"))
-    return F.try_to_timestamp(in_utc, F.lit(pattern + "X"))
+    seconds = F.unix_date(_date(text, pattern)).cast("bigint") * SECONDS_PER_DAY
+    for name, length in _FIELD_SECONDS.items():
+        if name in pattern:
+            seconds += _field(text, pattern, name).try_cast("int") * length
+    return F.when(_has_shape(text, pattern), F.timestamp_seconds(seconds))
 
 
 def parse_date(text: Column, pattern: str = ISO_DATE) -> Column:
     """A real date written exactly as ``pattern``."""
-    if pattern == ISO_DATE:
-        return _shaped_like(text, pattern).try_cast("date")
-    return utc_date(parse_timestamp(text, pattern))
+    return F.when(_has_shape(text, pattern), _date(text, pattern))
 
 
 def is_json(text: Column, opening: str = "{") -> Column:
@@ -51,7 +53,17 @@ def is_json(text: Column, opening: str = "{") -> Column:
     return F.coalesce(text.rlike(rf"^\s*{re.escape(opening)}") & (elements == 2), F.lit(False))
 
 
-def _shaped_like(text: Column, pattern: str) -> Column:
+def _date(text: Column, pattern: str) -> Column:
+    if pattern != ISO_DATE:
+        text = F.concat_ws("-", *(_field(text, pattern, name) for name in ISO_DATE.split("-")))
+    return text.try_cast("date")
+
+
+def _field(text: Column, pattern: str, name: str) -> Column:
+    return F.substring(text, pattern.index(name) + 1, len(name))
+
+
+def _has_shape(text: Column, pattern: str) -> Column:
     def shape(token: re.Match) -> str:
         if not token[0].isalpha():
             return re.escape(token[0])
@@ -60,4 +72,4 @@ def _shaped_like(text: Column, pattern: str) -> Column:
         return _FIELD_SHAPES[token[0]]
 
     shapes = re.sub(r"([A-Za-z])\1*|.", shape, pattern)
-    return F.when(text.rlike(rf"^{shapes}\z"), text)
+    return text.rlike(rf"^{shapes}\z")

@@ -13,6 +13,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """An aggregate that is the same for the same rows in any order, so that tables compare without a shuffle."""
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)"))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last by ``order``. Null comes before any value."""
     return _pick_row(rows, keys, order, F.max_by)
@@ -116,4 +121,4 @@ def value_lists(rows: DataFrame, keys: Sequence[str], column: str, separator: st
 def _pick_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     values = F.struct(*(column for column in rows.columns if column not in keys))
     picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
-    return picked.select(*(column if column in keys else F.col("_row")[column].alias(column) for column in rows.columns))
+    return picked.select(*keys, "_row.*").select(*rows.columns)

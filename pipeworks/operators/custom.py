@@ -24,7 +24,9 @@ FOLD_ROWS = 200_000
 cloudpickle.register_pickle_by_value(pipeworks)
 
 
-def column_function(function: Callable, result_type: DataType | str, *, vectorized: bool = True) -> Callable[..., Column]:
+def column_function(
+    function: Callable, result_type: DataType | str, *, vectorized: bool = True
+) -> Callable[..., Column]:
     """Make a Python function usable on columns. It takes and returns Arrow arrays, or else single values."""
     if vectorized:
         return F.arrow_udf(function, result_type)

@@ -43,23 +43,25 @@ def select_once(rows: DataFrame, *columns: str, **computed: Column) -> DataFrame
     return rows.select(F.inline(F.array(F.struct(*columns, *(value.alias(name) for name, value in computed.items())))))
 
 
-def json_record(text: Column, schema: StructType | str) -> Column:
-    """A JSON object as a struct: null if the text is broken, and with null for a field of the wrong type."""
-    return F.when(is_json(text), F.from_json(text, schema, _JSON_OPTIONS))
+def decode_json(rows: DataFrame, column: str, schema: StructType | str, flag: str | None = None) -> DataFrame:
+    """Add the declared fields of the JSON object in ``column``, which may use single or double quotes.
 
-
-def decode_json(rows: DataFrame, column: str, schema: StructType | str) -> DataFrame:
-    """Add the declared fields of the JSON object in ``column``, which may use single or double quotes."""
-    return with_fields(rows, json_record(F.col(column).cast("string"), schema))
-
-
-def decode_json_checked(rows: DataFrame, column: str, schema: StructType | str, flag: str = "malformed") -> DataFrame:
-    """Like ``decode_json``, and add ``flag``: whether the text is broken or a declared field has the wrong type."""
-    text, schema = F.col(column).cast("string"), as_schema(schema)
-    options = {**_JSON_OPTIONS, "columnNameOfCorruptRecord": flag}
-    parsed = F.from_json(text, StructType([*schema, StructField(flag, StringType())]), options)
-    broken = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema), F.lit("").alias(flag))
-    return with_fields(rows, F.when(is_json(text), parsed).otherwise(broken)).withColumn(flag, F.col(flag).isNotNull())
+    A field of the wrong type is null, and all fields are if the text is no valid object. A column named by ``flag``
+    says whether either was the case.
+    """
+    text = F.col(column).cast("string")
+    # The parser would stop at the object's end. Making it read on to a second element shows that nothing else follows.
+    wrapped = F.concat(F.lit('{"_pair":['), text, F.lit(",null]}"))
+    wrapper = StructType().add("_pair", ArrayType(as_schema(schema))).add("_complaint", "string")
+    options = _JSON_OPTIONS | {"columnNameOfCorruptRecord": "_complaint"}
+    parsed = with_fields(rows, F.from_json(wrapped, wrapper, options))
+
+    first = F.get("_pair", 0)
+    sound = first.isNotNull() & (F.size("_pair") == 2) & F.isnull("_complaint")
+    # Only a row that the parser complained about is scanned again, to tell a wrong type from broken syntax.
+    record = F.when(sound | (first.isNotNull() & is_json(text)), first)
+    flags = [(~sound).alias(flag)] if flag else []
+    return parsed.withColumn("_checked", record).select(*rows.columns, "_checked.*", *flags)
 
 
 def decode_csv(rows: DataFrame, column: str, schema: StructType | str, *, quoted: bool = True) -> DataFrame:

@@ -8,17 +8,21 @@ from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipeworks.functions.numbers import floor_quotient
 from pipeworks.operators.skew import LEFT_PIECES, RIGHT_PIECES, HotKeys, attach, find_hot_keys, fits_broadcast, row_hash
 
-PAIRING_JOINS = ("inner", "left", "right", "full")
+OUTER_JOINS = ("left", "right", "full")
 FILTERING_JOINS = ("semi", "anti")
 
-TIME_SLOT = "_time_slot"
-_SALT, _LEFT_COPIED, _RIGHT_COPIED = "_salt", "_left_copied", "_right_copied"
+# Longer time slots copy fewer rows into a second slot; shorter ones compare fewer rows that do not match.
+BANDS_PER_SLOT = 4
+
+_SALT, _SLOT = "_salt", "_slot"
+_LEFT_COPIES, _RIGHT_COPIES, _RIGHT_SLOTS = "_left_copies", "_right_copies", "_right_slots"
+_HELPERS = (_SALT, _SLOT, _LEFT_COPIES, _RIGHT_COPIES, _RIGHT_SLOTS)
 
 
 def lookup_join(
@@ -51,29 +55,27 @@ def salted_join(
     *,
     null_safe: bool = False,
     hot: HotKeys | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join two large tables, sharing each hot key among as many tasks as its size calls for.
 
     A key that needs ``a`` pieces on the left and ``b`` on the right gets a grid of ``a * b`` salts. A left row goes to
     one line of the grid and a right row to one column, so every pair meets exactly once. Other keys are not copied.
+    ``strategy`` is a hint for the right side: ``shuffle_hash`` spares both sorts if its partitions fit in memory.
     """
-    _check_join_type(how, PAIRING_JOINS + FILTERING_JOINS)
+    _check_join_type(how, ("inner", *OUTER_JOINS, *FILTERING_JOINS))
     if how in FILTERING_JOINS:
         right = right.select(*on).distinct()
     if hot is None:
         hot = find_hot_keys(on, left, None if how in FILTERING_JOINS else right)
-    if not hot:
-        return _equi_join(left, right, on, how, null_safe)
-
-    grid = hot.frame(left.sparkSession)
-    if how in FILTERING_JOINS:
-        grid = grid.withColumn(RIGHT_PIECES, F.lit(1))
-    joined = _equi_join(*_salt(left, right, on, grid, null_safe), [*on, _SALT], how, null_safe)
-    if how in ("left", "right", "full"):
-        # A row is copied only if its key was seen on the other side, so some copy has a partner.
-        matched = F.col(_LEFT_COPIED).isNotNull() & F.col(_RIGHT_COPIED).isNotNull()
-        joined = joined.where(matched | ~F.coalesce(_LEFT_COPIED, _RIGHT_COPIED))
-    return joined.drop(_SALT, _LEFT_COPIED, _RIGHT_COPIED)
+    if hot:
+        left, right = _salt(left, right, hot, null_safe, copy_left=how not in FILTERING_JOINS)
+        on = [*on, _SALT]
+    joined = _equi_join(left, right.hint(strategy) if strategy else right, on, how, null_safe)
+    if hot and how in OUTER_JOINS:
+        # A row is copied only if its key was seen on the other side, so one of its copies has a partner.
+        joined = joined.where(~_is_lone_copy())
+    return joined.drop(*_HELPERS)
 
 
 @dataclass(frozen=True)
@@ -93,69 +95,93 @@ class TimeBand:
         left, right = F.col(self.left_time), F.col(self.right_time)
         return (right >= left + F.lit(self.earliest)) & (right <= left + F.lit(self.latest))
 
-    def with_slots(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Add ``TIME_SLOT``, a further join key under which only rows that are close in time meet.
-
-        Slots are as long as the band. A left row lies in one; a right row is offered to the two it can match in.
-        """
+    def slots(self) -> tuple[Column, Column]:
+        """The time slot of a left row, and the one or two slots in which a right row can find partners."""
         earliest, latest = (offset // timedelta(microseconds=1) for offset in (self.earliest, self.latest))
-        length = max(latest - earliest, 1)
+        length = max(BANDS_PER_SLOT * (latest - earliest), 1)
 
-        def slot(time: str, offset: int) -> Column:
+        def slot(time: str, offset: int = 0) -> Column:
             return floor_quotient(F.unix_micros(time) - offset, length)
 
-        reachable = F.array_distinct(F.array(slot(self.right_time, latest), slot(self.right_time, earliest)))
-        return left.withColumn(TIME_SLOT, slot(self.left_time, 0)), right.withColumn(TIME_SLOT, F.explode(reachable))
-
-    def mirrored(self) -> TimeBand:
-        """The same rule, seen from the other side."""
-        return TimeBand(self.right_time, self.left_time, -self.earliest, -self.latest)
+        reachable = F.array(slot(self.right_time, latest), slot(self.right_time, earliest))
+        return slot(self.left_time), F.array_distinct(reachable)
 
 
-def band_join(left: DataFrame, right: DataFrame, on: Sequence[str], band: TimeBand, how: str = "inner") -> DataFrame:
-    """Join on equal keys and a time band as they are. Use ``interval_join`` unless all keys are small."""
-    return _equi_join(left, right, on, how, condition=band.condition())
+def interval_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    band: TimeBand,
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Join on equal keys and a time band. A row is compared only with rows of its own key and time slot."""
+    joined = unsettled_interval_join(left, right, on, band, how, hot)
+    return joined.drop(*_HELPERS) if how == "inner" else settle_unmatched(joined)
 
 
-def interval_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], band: TimeBand, how: str = "inner"
+def unsettled_interval_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], band: TimeBand, how: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join on equal keys and a time band, comparing a row only with rows of its own key and time slot."""
-    _check_join_type(how, ("inner", "left"))
-    left, right = band.with_slots(left, right)
-    keys = [*on, TIME_SLOT]
-    hot = find_hot_keys(keys, left, right)
-    if not hot:
-        return band_join(left, right, keys, band, how).drop(TIME_SLOT)
+    """The first half of ``interval_join``, in which every copy of a row reports by itself that it found no partner."""
+    _check_join_type(how, ("inner", *OUTER_JOINS))
+    own_slot, reachable_slots = band.slots()
+    left = left.withColumns({_SLOT: own_slot, _LEFT_COPIES: F.lit(1)})
+    right = right.withColumn(_SLOT, F.explode(reachable_slots)).withColumn(_RIGHT_COPIES, F.lit(1))
+    keys = [*on, _SLOT]
+    if hot is None:
+        hot = find_hot_keys(keys, left, right)
+    if hot:
+        left, right = _salt(left, right, hot)
+        keys.append(_SALT)
+    slots = F.size(reachable_slots)
+    right = right.withColumns({_RIGHT_COPIES: F.col(_RIGHT_COPIES) * slots, _RIGHT_SLOTS: slots})
+    return _equi_join(left, right, keys, how, condition=band.condition())
 
-    grid = hot.frame(left.sparkSession)
-    joined = band_join(*_salt(left, right, keys, grid), [*keys, _SALT], band)
-    if how == "left":
-        # Sharing a key does not imply a match here, so rows without a partner are found in a pass of their own.
-        times = right.select(*keys, band.right_time).distinct()
-        sides = _salt(left, times, keys, grid.withColumn(RIGHT_PIECES, F.lit(1)))
-        joined = joined.unionByName(band_join(*sides, [*keys, _SALT], band, "anti"), allowMissingColumns=True)
-    return joined.drop(TIME_SLOT, _SALT, _LEFT_COPIED, _RIGHT_COPIED)
+
+def settle_unmatched(joined: DataFrame) -> DataFrame:
+    """The second half: a copied row is unmatched, and kept once, only if none of its copies found a partner."""
+    columns = joined.drop(*_HELPERS).columns
+
+    def alone_in_all(rows: DataFrame, place: str, expected: Column, *within: str) -> DataFrame:
+        same_row = Window.partitionBy(*columns, F.isnull(_LEFT_COPIES), *within)
+        numbered = rows.withColumn("_place_no", F.dense_rank().over(same_row.orderBy(place)))
+        counted = numbered.withColumn("_places", F.max("_place_no").over(same_row))
+        return counted.where((F.col("_place_no") == 1) & (F.col("_places") == expected))
+
+    unmatched, slots = joined.where(_is_lone_copy()), F.coalesce(_RIGHT_SLOTS, F.lit(1))
+    if _SALT in joined.columns:
+        unmatched = alone_in_all(unmatched, _SALT, F.coalesce(_LEFT_COPIES, _RIGHT_COPIES) / slots, _SLOT)
+    unmatched = alone_in_all(unmatched, _SLOT, slots)
+    return joined.where(~_is_lone_copy()).select(*columns).unionByName(unmatched.select(*columns))
+
+
+def _is_lone_copy() -> Column:
+    return (F.isnull(_LEFT_COPIES) | F.isnull(_RIGHT_COPIES)) & (F.coalesce(_LEFT_COPIES, _RIGHT_COPIES) > 1)
 
 
 def _salt(
-    left: DataFrame, right: DataFrame, on: Sequence[str], grid: DataFrame, null_safe: bool = False
+    left: DataFrame, right: DataFrame, hot: HotKeys, null_safe: bool = False, copy_left: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    lines, columns = (F.coalesce(pieces, F.lit(1)) for pieces in (LEFT_PIECES, RIGHT_PIECES))
-    can_match = F.lit(True) if null_safe else reduce(and_, (F.col(key).isNotNull() for key in on))
+    grid = hot.frame(left.sparkSession)
+    keys = grid.drop(LEFT_PIECES, RIGHT_PIECES).columns
+    lines = F.coalesce(LEFT_PIECES, F.lit(1))
+    columns = F.coalesce(RIGHT_PIECES, F.lit(1)) if copy_left else F.lit(1)
+    can_match = F.lit(True) if null_safe else reduce(and_, map(F.isnotnull, keys))
 
-    def place(rows: DataFrame, own: Column, other: Column, own_step: Column, other_step: Column, flag: str):
-        copies = F.when(can_match, other).otherwise(1)
+    def place(rows: DataFrame, own: Column, other: Column, own_step: Column, other_step: Column, copies: str):
         return (
-            attach(rows.withColumn(_SALT, row_hash(rows)), grid, on)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-            .withColumns({_SALT: F.pmod(_SALT, own) * own_step + F.col("_copy") * other_step, flag: copies > 1})
+            attach(rows.withColumn(_SALT, row_hash(rows)), grid, keys)
+            .withColumn(copies, F.when(can_match, other).otherwise(1))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
+            .withColumn(_SALT, F.pmod(_SALT, own) * own_step + F.col("_copy") * other_step)
             .drop("_copy", LEFT_PIECES, RIGHT_PIECES)
         )
 
     return (
-        place(left, lines, columns, columns, F.lit(1), _LEFT_COPIED),
-        place(right, columns, lines, F.lit(1), columns, _RIGHT_COPIED),
+        place(left, lines, columns, columns, F.lit(1), _LEFT_COPIES),
+        place(right, columns, lines, F.lit(1), columns, _RIGHT_COPIES),
     )
 
 

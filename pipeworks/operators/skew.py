@@ -46,9 +46,8 @@ class HotKeys:
 
 def load_sample(rows: DataFrame) -> DataFrame:
     """A sample in which ``SAMPLE_ROWS_PER_PIECE`` rows stand for one piece of the work."""
-    pieces = min(2 * shuffle_width(rows.sparkSession), MAX_PIECES)
     total = rows.agg(F.count("*")).scalar()
-    return rows.where(F.rand(seed=0) * total < pieces * SAMPLE_ROWS_PER_PIECE)
+    return rows.where(F.rand(seed=0) * total < _piece_count(rows.sparkSession) * SAMPLE_ROWS_PER_PIECE)
 
 
 def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys:
@@ -102,6 +101,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _piece_count(spark: SparkSession) -> int:
+    return min(2 * shuffle_width(spark), MAX_PIECES)
+
+
 def _both_sides(keys: Sequence[str], left: DataFrame, right: DataFrame | None) -> DataFrame:
     rows = left.select(*keys, F.lit(True).alias("_is_left"))
     return rows if right is None else rows.unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
@@ -111,6 +114,10 @@ def _count_pieces(keys: Sequence[str], sample: DataFrame) -> HotKeys:
     def pieces(on_side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(on_side) / SAMPLE_ROWS_PER_PIECE), F.lit(1))
 
-    is_left = F.col("_is_left")
-    counted = sample.groupBy(*keys).agg(pieces(is_left).alias(LEFT_PIECES), pieces(~is_left).alias(RIGHT_PIECES))
+    left, right = pieces(F.col("_is_left")), pieces(~F.col("_is_left"))
+    # A key that is hot on both sides gains nothing from more salts than there are pieces, and would be copied more.
+    excess = F.sqrt(F.greatest(left * right / _piece_count(sample.sparkSession), F.lit(1)))
+    counted = sample.groupBy(*keys).agg(
+        F.ceil(left / excess).alias(LEFT_PIECES), F.ceil(right / excess).alias(RIGHT_PIECES)
+    )
     return HotKeys.fetch(counted.where(F.greatest(LEFT_PIECES, RIGHT_PIECES) > 1))

@@ -1,4 +1,4 @@
-"""Copies of the account log: incremental, archived by day, and as sorted text."""
+"""Copies of the account log: incremental, archived by day, as sorted text, and in other formats."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipeworks.functions.text import plain_line
+from pipeworks.operators.aggregates import fingerprint
+from pipeworks.operators.sets import labelled_union
 from pipeworks.operators.skew import estimated_bytes
 from pipeworks.plans import job
 from pipeworks.session import core_count
 from pipeworks.sources.exports import MAX_ORDERED_FILES, export_ordered_lines, read_numbered_lines
-from pipeworks.sources.files import files_in_sql, write_partitioned
+from pipeworks.sources.files import files_in_sql, store, write_partitioned
 from pipeworks.sources.loads import load_increment
 from pipeworks.sources.tables import read_table
 from pipeworks.sources.versioned import VersionedTable
@@ -22,6 +24,7 @@ from pipeworks.storage import work_folder
 # The last posting day that each scheduled load gets to see.
 LOAD_HORIZONS = (date(2024, 2, 15), date(2024, 2, 29), None)
 SOURCE_BYTES_PER_TEXT_FILE = 128 << 20
+EXCHANGE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
 
 
 @job
@@ -58,3 +61,13 @@ def account_ops_sorted_text_export(spark: SparkSession, data_dir: str) -> DataFr
     line = plain_line(map(F.col, ("op_id", "accno", "operation", "amount")), "|")
     export_ordered_lines(log, folder, ["accno", "op_time", "op_id"], line, min(files, MAX_ORDERED_FILES))
     return read_numbered_lines(spark, folder)
+
+
+@job
+def account_ops_format_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the log to each exchange format, and report per format the rows read back and whether all are intact."""
+    log, folder = read_table(spark, data_dir, "account_ops"), work_folder(spark, "account_ops_formats")
+    original = log.agg(fingerprint(log.columns)).first()[0]
+    figures = F.count("*").alias("n_rows"), fingerprint(log.columns).eqNullSafe(original).alias("intact")
+    copies = {name: store(log, f"{folder}/{name}", name).agg(*figures) for name in EXCHANGE_FORMATS}
+    return labelled_union("file_format", copies)

@@ -102,7 +102,8 @@ def busy_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = read_table(spark, data_dir, "account_ops").select("op_id", "accno", "operation", "amount", "op_time")
     logged = logged.where(F.col("accno").isNotNull())
     accounts = SplitWindow(logged.distinct(), ["accno"], ["op_id"], measure=logged)
-    return accounts.whole_group(n_operations=F.count("*")).result().where(F.col("n_operations") >= BUSY_OPERATIONS)
+    counted = accounts.whole_group("n_operations", F.sum, F.lit(1)).result()
+    return counted.where(F.col("n_operations") >= BUSY_OPERATIONS)
 
 
 @job
@@ -134,7 +135,7 @@ def daily_active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFram
 @job
 def pay_gap_to_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each incoming payment lies below its account's largest."""
-    payments = _payments_by_account(spark, data_dir).whole_group(largest=F.max("amount")).result()
+    payments = _payments_by_account(spark, data_dir).whole_group("largest", F.max, F.col("amount")).result()
     return payments.withColumn("gap_to_max", F.col("largest") - F.col("amount")).drop("largest")
 
 
@@ -146,11 +147,11 @@ def pay_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
         frame = window.rowsBetween(-1, 1)
         return {"total": F.sum(F.col("amount").cast(WIDE_INTEGER)).over(frame), "n": F.count("amount").over(frame)}
 
-    payments = _payments_by_account(spark, data_dir, reach=1).nearby(centred_mean).result()
+    payments = _payments_by_account(spark, data_dir).nearby(1, centred_mean).result()
     return payments.withColumn("moving_avg", rounded_quotient(F.col("total"), F.col("n"))).drop("total", "n")
 
 
-def _payments_by_account(spark: SparkSession, data_dir: str, reach: int = 0) -> SplitWindow:
+def _payments_by_account(spark: SparkSession, data_dir: str) -> SplitWindow:
     is_payment = (F.col("operation") == "credit") & F.col("accno").isNotNull()
     logged = read_table(spark, data_dir, "account_ops").where(is_payment).select("op_id", "accno", "op_time", "amount")
-    return SplitWindow(logged.distinct(), ["accno"], ["op_time", "op_id"], reach=reach, measure=logged)
+    return SplitWindow(logged.distinct(), ["accno"], ["op_time", "op_id"], measure=logged)

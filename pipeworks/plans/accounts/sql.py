@@ -4,9 +4,13 @@ from pipeworks.plans.sql_fragments import rounded_quotient, utc
 
 _LOG = f"(SELECT * REPLACE ({utc('op_time')} AS op_time) FROM account_ops)"
 _OPERATIONS = f"(SELECT DISTINCT * FROM {_LOG})"
-_PAYMENTS = f"(SELECT op_id, accno, op_time, amount FROM {_OPERATIONS} WHERE operation = 'credit' AND accno IS NOT NULL)"
+_PAYMENTS = f"""(
+    SELECT op_id, accno, op_time, amount FROM {_OPERATIONS} WHERE operation = 'credit' AND accno IS NOT NULL
+)"""
 _PURCHASES = f"(SELECT * FROM {_LOG} WHERE operation = 'debit' AND accno IS NOT NULL AND amount IS NOT NULL)"
-_OP_TYPE = "CASE WHEN operation IN ('debit', 'credit') THEN 'transactional' WHEN operation = 'view' THEN 'non-transctional' END"
+_OP_TYPE = """
+CASE WHEN operation IN ('debit', 'credit') THEN 'transactional' WHEN operation = 'view' THEN 'non-transctional' END
+"""
 
 ACCOUNT_HOLDER_SKEWED_JOIN = """
 SELECT op_id, accno, holder_id, amount, name, city
@@ -88,6 +92,11 @@ SELECT row_number() OVER (ORDER BY accno NULLS FIRST, op_time NULLS FIRST, op_id
 FROM account_ops
 """
 
+ACCOUNT_OPS_FORMAT_CONVERSION = """
+SELECT unnest(['avro', 'csv', 'json', 'orc', 'parquet']) AS file_format, count(*) AS n_rows, true AS intact
+FROM account_ops
+"""
+
 SPENDING_RUNNING_TOTALS = f"""
 SELECT accno, CAST(sum(amount) AS BIGINT) AS total, count(*) AS n_purchases FROM {_PURCHASES} GROUP BY accno
 """

@@ -78,7 +78,8 @@ def temperature_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         _by_temperature(spark, data_dir)
         .rank("temp_rank", by=["temperature"])
         .row_number("temp_row")
-        .whole_group(min_temp=F.min("temperature"), max_temp=F.max("temperature"))
+        .whole_group("min_temp", F.min, F.col("temperature"))
+        .whole_group("max_temp", F.max, F.col("temperature"))
         .result()
         .drop("tag")
     )
@@ -94,21 +95,24 @@ def temperature_lag_lead(spark: SparkSession, data_dir: str) -> DataFrame:
             "temp_lead": F.lead("temperature", NEIGHBOUR_DISTANCE, NO_NEIGHBOUR).over(window),
         }
 
-    window = _by_temperature(spark, data_dir, reach=NEIGHBOUR_DISTANCE).nearby(neighbours).row_number("temp_row")
-    return window.result().select("item", "day", "temperature", "temp_row", "temp_lag", "temp_lead")
+    window = _by_temperature(spark, data_dir).row_number("temp_row").nearby(NEIGHBOUR_DISTANCE, neighbours)
+    return window.result().drop("tag")
 
 
 @job
 def temperature_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every reading, how many of its appliance's lie from 10 degrees below to 20 above it, and how many up to that."""
+    """For each reading, its appliance's number of readings from 10 degrees below it to 20 above, and up to that top."""
     readings = _dated(read_table(spark, data_dir, "appliance_readings"))
-    return with_band_sums(readings, ["item"], "temperature", BAND_BELOW, BAND_ABOVE, in_band="n_in_range", up_to="n_up_to")
+    return with_band_sums(
+        readings, ["item"], "temperature", BAND_BELOW, BAND_ABOVE, in_band="n_in_range", up_to="n_up_to"
+    )
 
 
 @job
 def reading_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with an id of its own. Tasks number their rows independently, so the ids have gaps."""
-    return read_table(spark, data_dir, "appliance_readings").select(F.monotonically_increasing_id().alias("row_id"), "*")
+    readings = read_table(spark, data_dir, "appliance_readings")
+    return readings.select(F.monotonically_increasing_id().alias("row_id"), "*")
 
 
 def _dated(readings: DataFrame) -> DataFrame:
@@ -116,6 +120,6 @@ def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reading_date", day).withColumnRenamed("reading_date", "day")
 
 
-def _by_temperature(spark: SparkSession, data_dir: str, reach: int = 0) -> SplitWindow:
+def _by_temperature(spark: SparkSession, data_dir: str) -> SplitWindow:
     readings = _dated(with_row_tag(read_table(spark, data_dir, "appliance_readings"), "tag"))
-    return SplitWindow(readings, ["item"], ["temperature", "day", "tag"], reach=reach)
+    return SplitWindow(readings, ["item"], ["temperature", "day", "tag"])

@@ -81,4 +81,5 @@ def case_weekly_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
         confirmed=F.col("confirmed"),
     )
     means = reports.dropna().groupBy("week_start", "country").agg(F.avg("confirmed").alias("avg_confirmed"))
-    return top_per_group(means, ["week_start"], [F.desc("avg_confirmed")], TOP_COUNTRIES, "country_rank", keep_ties=True)
+    highest_first = [F.desc("avg_confirmed")]
+    return top_per_group(means, ["week_start"], highest_first, TOP_COUNTRIES, "country_rank", keep_ties=True)

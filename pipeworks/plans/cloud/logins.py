@@ -1,4 +1,8 @@
-"""Matching logins with hosts and employees. Each ``start_`` function takes ``topic``, ``msg_id`` and ``payload``."""
+"""Matching logins with hosts and employees.
+
+Each ``start_`` function takes a stream of ``topic``, ``msg_id`` and ``payload``. A ``backlog`` is a table of the same
+columns that shows which hosts are hot.
+"""
 
 from __future__ import annotations
 
@@ -16,8 +20,8 @@ from pipeworks.operators.skew import HotKeys, hot_keys_in_sample, load_sample
 from pipeworks.plans import job
 from pipeworks.sources.keyed import KeyedTable
 from pipeworks.sources.tables import read_table
-from pipeworks.sources.versioned import Marks
-from pipeworks.streaming.joins import join_streams, join_streams_within
+from pipeworks.sources.versioned import Marks, VersionedTable
+from pipeworks.streaming.joins import append_outer_join, join_streams
 from pipeworks.streaming.replay import drain, replay
 from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import append_to_folder, commit_batches
@@ -73,20 +77,20 @@ def employee_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_host_logins(messages: DataFrame, output: str, run: Run, *, backlog: DataFrame) -> StreamingQuery:
-    """Append every pair of a host start and a login to that host. The ``backlog`` shows which hosts are hot."""
-
-    def hot_hosts() -> HotKeys:
-        sample = load_sample(backlog)
-        return hot_keys_in_sample(["host_id"], decode_hosts(sample), decode_logins(sample))
-
-    pairs = join_streams(*_watermarked_sides(messages), ["host_id"], run, hot_hosts)
+    """Append every pair of a host start and a login to that host."""
+    pairs = join_streams(*_watermarked_sides(messages), ["host_id"], run, partial(_hot_hosts, backlog))
     return append_to_folder(pairs.select(*_PAIR_COLUMNS), output, run)
 
 
-def start_first_logins(messages: DataFrame, output: str, run: Run, *, how: str = "left") -> StreamingQuery:
-    """Append each host with the logins of its first 15 minutes, or with nulls once it is certain that none came."""
-    pairs = join_streams_within(*_watermarked_sides(messages), ["host_id"], AFTER_START, how)
-    return append_to_folder(pairs.select(*_PAIR_COLUMNS), output, run)
+def start_first_logins(
+    messages: DataFrame, output: str, run: Run, *, backlog: DataFrame, how: str = "left"
+) -> StreamingQuery:
+    """Append each host with the logins of its first 15 minutes, or with nulls once it is certain that none came.
+
+    A ``right`` join reports the logins that followed no start instead, and a ``full`` one reports both.
+    """
+    table, sides = VersionedTable(messages.sparkSession, output), _watermarked_sides(messages)
+    return append_outer_join(*sides, ["host_id"], AFTER_START, how, table, run, partial(_hot_hosts, backlog))
 
 
 def start_last_logins(messages: DataFrame, output: str, run: Run, *, staff: DataFrame) -> StreamingQuery:
@@ -113,8 +117,13 @@ def host_login_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def host_login_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both topics and return each host with its first logins, or with nulls if it certainly had none."""
-    messages = read_table(spark, data_dir, "cloud_messages")
-    return spark.read.parquet(replay(start_first_logins, messages, F.col("batch_no"), release_held_rows=True).output)
+    return _replay_outer_join(read_table(spark, data_dir, "cloud_messages"), "left")
+
+
+@job
+def host_login_full_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay both topics and return hosts with their first logins, and the hosts and logins left unmatched."""
+    return _replay_outer_join(read_table(spark, data_dir, "cloud_messages"), "full")
 
 
 @job
@@ -125,6 +134,17 @@ def last_login_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return employees.read().select("id", "name", "last_login")
 
 
+def _replay_outer_join(messages: DataFrame, how: str) -> DataFrame:
+    start = partial(start_first_logins, backlog=messages, how=how)
+    output = replay(start, messages, F.col("batch_no"), release_held_rows=True).output
+    return VersionedTable(messages.sparkSession, output).read().select(*_PAIR_COLUMNS)
+
+
+def _hot_hosts(backlog: DataFrame) -> HotKeys:
+    sample = load_sample(backlog)
+    return hot_keys_in_sample(["host_id"], decode_hosts(sample), decode_logins(sample))
+
+
 def _decode(messages: DataFrame, topic: str, schema: str) -> DataFrame:
     return decode_json(messages.where(F.col("topic") == topic).select("msg_id", "payload"), "payload", schema)
 

@@ -36,7 +36,9 @@ _PAIR = """
 host_msg_id, login_msg_id, coalesce(hosts.host_id, logins.host_id) AS host_id, host_type, service, start_time,
 user_id, user_name, login_time
 """
-_SOON_AFTER_START = "hosts.host_id = logins.host_id AND login_time BETWEEN start_time AND start_time + INTERVAL 15 MINUTE"
+_SOON_AFTER_START = """
+hosts.host_id = logins.host_id AND login_time BETWEEN start_time AND start_time + INTERVAL 15 MINUTE
+"""
 
 HOST_LOGIN_STREAM_JOIN = f"{_WITH_MESSAGES} SELECT {_PAIR} FROM hosts JOIN logins ON hosts.host_id = logins.host_id"
 
@@ -45,6 +47,12 @@ SELECT {_PAIR} FROM hosts LEFT JOIN logins ON {_SOON_AFTER_START}
 WHERE login_msg_id IS NOT NULL OR start_time + INTERVAL 15 MINUTE < (FROM last_watermark)
 """
 
+HOST_LOGIN_FULL_OUTER_JOIN = f"""{_WITH_MESSAGES}
+SELECT {_PAIR} FROM hosts FULL JOIN logins ON {_SOON_AFTER_START}
+WHERE host_msg_id IS NOT NULL AND login_msg_id IS NOT NULL
+   OR coalesce(start_time + INTERVAL 15 MINUTE, login_time) < (FROM last_watermark)
+"""
+
 LAST_LOGIN_UPSERT = f"""{_WITH_MESSAGES}
 SELECT id, name, greatest({utc("last_login")}, latest) AS last_login
 FROM staff LEFT JOIN (

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pipeworks.functions.text import is_blank
-from pipeworks.operators.decoding import (
-    decode_csv,
-    decode_json,
-    decode_json_arrays,
-    decode_json_checked,
-    infer_element_schema,
-)
+from pipeworks.operators.decoding import decode_csv, decode_json, decode_json_arrays, infer_element_schema
 from pipeworks.operators.joins import lookup_join
 from pipeworks.operators.quality import with_status
 from pipeworks.operators.reshape import flatten_array, flatten_structs
@@ -54,7 +48,8 @@ def load_strictly(lines: DataFrame, output: str, *, fail_fast: bool = False) ->
 
     With ``fail_fast``, one such line fails the whole load before any row is stored.
     """
-    checked = decode_json_checked(lines, "raw_text", PERSON_SCHEMA).withColumn("filled", ~is_blank(F.col("raw_text")))
+    lines = lines.withColumn("filled", ~is_blank(F.col("raw_text")))
+    checked = decode_json(lines, "raw_text", PERSON_SCHEMA, flag="malformed")
     parsed = cut_lineage(checked.select("file_name", *PERSON_FIELDS, "filled", "malformed"))
 
     failed = F.bool_or(F.col("filled") & F.col("malformed"))

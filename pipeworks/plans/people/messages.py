@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pipeworks.functions.avro import decode_avro, encode_avro, load_schema
 from pipeworks.functions.text import csv_line, is_blank
+from pipeworks.operators.avro import decode_avro, encode_avro, load_schema
 from pipeworks.operators.decoding import decode_csv, decode_json
 from pipeworks.plans import job
 from pipeworks.plans.people.records import PERSON_AVRO_SCHEMA, PERSON_FIELDS, PERSON_SCHEMA, dropped_text
@@ -54,14 +54,13 @@ def start_avro_publisher(
     messages: DataFrame, output: str, run: Run, *, schema_file: str | Path = PERSON_AVRO_SCHEMA
 ) -> StreamingQuery:
     """Send JSON messages on as Avro."""
-    people = decode_json(messages, "value", PERSON_SCHEMA)
-    return topic_at(output).publish(_keyed_by_name(people, encode_avro(load_schema(schema_file))), run)
+    people = encode_avro(_typed_rows(messages), "avro", load_schema(schema_file))
+    return topic_at(output).publish(_keyed_by_name(people, F.col("avro")), run)
 
 
 def decode_avro_people(messages: DataFrame, schema_file: str | Path = PERSON_AVRO_SCHEMA) -> DataFrame:
     """A table or stream of Avro messages as typed rows. ``decoded`` is false for a damaged message."""
-    fields = load_schema(schema_file)
-    return decode_avro(messages, "value", fields).select("msg_id", "decoded", *(field.name for field in fields))
+    return decode_avro(messages.select("msg_id", "value"), "value", load_schema(schema_file))
 
 
 def start_avro_consumer(

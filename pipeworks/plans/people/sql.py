@@ -75,7 +75,9 @@ FROM (
 )
 """
 
-PEOPLE_FILE_STREAM_INGEST = f"SELECT id, name, city, coalesce(country, 'Unknown') AS country FROM {_PEOPLE} WHERE NOT blank"
+PEOPLE_FILE_STREAM_INGEST = f"""
+SELECT id, name, city, coalesce(country, 'Unknown') AS country FROM {_PEOPLE} WHERE NOT blank
+"""
 
 PEOPLE_JSON_RELAY = f"""
 SELECT record_id, name AS msg_key,
@@ -102,7 +104,9 @@ SELECT record_id, fields[2] AS msg_key,
 FROM quoted
 """
 
-PEOPLE_STREAM_FAN_OUT = f"SELECT unnest(['messages', 'table']) AS sink, record_id, id, name, city, country FROM {_PEOPLE}"
+PEOPLE_STREAM_FAN_OUT = f"""
+SELECT unnest(['messages', 'table']) AS sink, record_id, id, name, city, country FROM {_PEOPLE}
+"""
 
 PERSON_CHANGE_CLASSIFICATION = f"""
 SELECT coalesce(c.id, d.id) AS id,
@@ -142,7 +146,8 @@ FROM (
 
 DATABASE_LOAD_ISOLATING_REJECTS = """
 SELECT change_seq, id, name,
-       if(change_seq = min(change_seq) FILTER (id IS NOT NULL AND coalesce(length(name), 0) <= 10) OVER (PARTITION BY id),
+       if(change_seq = min(change_seq) FILTER (id IS NOT NULL AND coalesce(length(name), 0) <= 10)
+                       OVER (PARTITION BY id),
           'written', 'rejected') AS status
 FROM person_changes
 """

@@ -24,12 +24,12 @@ LATENESS = "1 hour"
 AFTER_ACTION = TimeBand("action_ts", "health_ts", latest=timedelta(minutes=15))
 
 
-def start_pairing(events: DataFrame, output: str, run: Run, *, stored: DataFrame) -> StreamingQuery:
-    """Append every pair of a streamed action and report of one phone. The ``stored`` events show which are hot."""
+def start_pairing(events: DataFrame, output: str, run: Run, *, backlog: DataFrame) -> StreamingQuery:
+    """Append every pair of a streamed action and report of one phone. The ``backlog`` shows which are hot."""
     identified = events.dropna(subset=["phone_id", "ts"])
     left = actions(identified, "action_ts").withWatermark("action_ts", LATENESS)
     right = health_reports(identified, "health_ts").withWatermark("health_ts", LATENESS)
-    return append_to_folder(join_streams(left, right, ["phone_id"], run, partial(_hot_phones, stored)), output, run)
+    return append_to_folder(join_streams(left, right, ["phone_id"], run, partial(_hot_phones, backlog)), output, run)
 
 
 def start_enrichment(
@@ -50,7 +50,7 @@ def start_enrichment(
 def phone_health_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both feeds batch by batch and return the pairs of actions and reports that did not come too late."""
     events = read_table(spark, data_dir, "phone_events")
-    return spark.read.parquet(replay(partial(start_pairing, stored=events), events, F.col("batch_no")).output)
+    return spark.read.parquet(replay(partial(start_pairing, backlog=events), events, F.col("batch_no")).output)
 
 
 @job

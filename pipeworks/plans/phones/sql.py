@@ -10,13 +10,15 @@ _PAIR = "a.phone_id, a.action, a.ts AS action_ts, h.health, h.ts AS health_ts"
 PHONE_ACTION_WINDOW_COUNTS = f"""
 SELECT window_kind, {window_start("ts", "5 MINUTE")} - to_minutes(earlier) AS window_start,
        window_start + to_minutes(size) AS window_end, action, count(*) AS n
-FROM {_ACTIONS}, (VALUES ('tumbling', 0, 5), ('sliding', 0, 10), ('sliding', 5, 10)) AS kinds(window_kind, earlier, size)
+FROM {_ACTIONS},
+     (VALUES ('tumbling', 0, 5), ('sliding', 0, 10), ('sliding', 5, 10)) AS kinds(window_kind, earlier, size)
 WHERE ts IS NOT NULL GROUP BY 1, 2, size, action
 """
 
 PHONE_SESSIONS = f"""
 WITH moments AS (
-    SELECT phone_id, ts, count(*) AS n, ts > lag(ts) OVER (PARTITION BY phone_id ORDER BY ts) + INTERVAL 10 MINUTE AS opens
+    SELECT phone_id, ts, count(*) AS n,
+           ts > lag(ts) OVER (PARTITION BY phone_id ORDER BY ts) + INTERVAL 10 MINUTE AS opens
     FROM {_ACTIONS} WHERE phone_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY phone_id ORDER BY ts) AS session_no FROM moments
@@ -36,7 +38,8 @@ WITH complete AS (
            {latest_before("complete", "ts", "feed = 'health'")} AS health_seen
     FROM complete
 ), kept AS (
-    FROM usable WHERE actions_seen IS NULL OR health_seen IS NULL OR ts > least(actions_seen, health_seen) - INTERVAL 1 HOUR
+    FROM usable
+    WHERE actions_seen IS NULL OR health_seen IS NULL OR ts > least(actions_seen, health_seen) - INTERVAL 1 HOUR
 )
 SELECT {_PAIR} FROM kept a JOIN kept h ON a.phone_id = h.phone_id WHERE a.feed = 'actions' AND h.feed = 'health'
 """

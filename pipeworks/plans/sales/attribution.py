@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pipeworks.operators.joins import TimeBand
+from pipeworks.operators.skew import HotKeys, find_hot_keys
 from pipeworks.plans import job
 from pipeworks.sources.tables import read_table
-from pipeworks.streaming.joins import join_streams_within
+from pipeworks.streaming.joins import join_streams
 from pipeworks.streaming.replay import replay, time_spans
 from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import append_to_folder
@@ -20,22 +22,30 @@ LATENESS = {"view": "2 hours", "click": "3 hours"}
 AFTER_VIEW = TimeBand("view_ts", "click_ts", latest=timedelta(hours=1))
 
 
-def start_attribution(events: DataFrame, output: str, run: Run) -> StreamingQuery:
-    """Append every pair of an impression and a click that the same user made within the following hour."""
+def start_attribution(events: DataFrame, output: str, run: Run, *, backlog: DataFrame) -> StreamingQuery:
+    """Append every pair of an impression and a click that the same user made within the following hour.
 
-    def side(kind: str) -> DataFrame:
-        rows = _usable(events).where(F.col("event_type") == kind)
-        renamed = rows.select("user_id", F.col("event_id").alias(f"{kind}_id"), F.col("ts").alias(f"{kind}_ts"))
-        return renamed.withWatermark(f"{kind}_ts", LATENESS[kind])
+    The ``backlog`` of stored events shows which users are hot.
+    """
 
-    return append_to_folder(join_streams_within(side("view"), side("click"), ["user_id"], AFTER_VIEW), output, run)
+    def hot_users() -> HotKeys:
+        return find_hot_keys(["user_id"], _of_kind(backlog, "view"), _of_kind(backlog, "click"))
+
+    sides = (_of_kind(events, kind).withWatermark(f"{kind}_ts", lateness) for kind, lateness in LATENESS.items())
+    return append_to_folder(join_streams(*sides, ["user_id"], run, hot_users, AFTER_VIEW), output, run)
 
 
 @job
 def view_click_stream_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the site's events in time order and return the pairs of impressions and clicks."""
     events = _usable(read_table(spark, data_dir, "events"))
-    return spark.read.parquet(replay(start_attribution, events, time_spans(events, "ts")).output)
+    replayed = replay(partial(start_attribution, backlog=events), events, time_spans(events, "ts"))
+    return spark.read.parquet(replayed.output)
+
+
+def _of_kind(events: DataFrame, kind: str) -> DataFrame:
+    rows = _usable(events).where(F.col("event_type") == kind)
+    return rows.select("user_id", F.col("event_id").alias(f"{kind}_id"), F.col("ts").alias(f"{kind}_ts"))
 
 
 def _usable(events: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Joins of the large order tables."""
+"""Joins and summaries of the large order tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipeworks.operators.joins import lookup_join
+from pipeworks.operators.joins import lookup_join, salted_join
+from pipeworks.operators.reshape import pivot
 from pipeworks.plans import job
 from pipeworks.sources.catalog import bucket_count, create_work_database, read_bucketed, save_bucketed
 from pipeworks.sources.tables import read_table
@@ -51,3 +52,26 @@ def bucketed_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     names = spark.table(f"{database}.customer").select("c_custkey", "c_name")
     return names.join(per_customer, "c_custkey", "left").fillna({"n_orders": 0})
+
+
+@job
+def shipping_delay_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with the mean and longest number of days from order to shipment, by the order's priority.
+
+    The orders are a fraction of the lines, so they are hashed partition by partition and neither side is sorted.
+    """
+    lines = read_table(spark, data_dir, "lineitem").select(F.col("l_orderkey").alias("o_orderkey"), "l_shipdate")
+    orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_orderdate", "o_orderpriority")
+    days = F.date_diff("l_shipdate", "o_orderdate")
+    return (
+        salted_join(lines, orders, ["o_orderkey"], strategy="shuffle_hash")
+        .groupBy("o_orderpriority")
+        .agg(F.count("*").alias("n_lines"), F.avg(days).alias("mean_days"), F.max(days).alias("max_days"))
+    )
+
+
+@job
+def order_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of each year's orders, with one column for every order status that occurs."""
+    orders = read_table(spark, data_dir, "orders").withColumn("order_year", F.year("o_orderdate"))
+    return pivot(orders.where(F.isnotnull("o_orderstatus")), ["order_year"], ["o_orderstatus"], "o_totalprice", F.sum)

@@ -13,7 +13,8 @@ def as_json(text: str) -> str:
     """The text as JSON, with single-quoted strings rewritten; null if it is broken."""
     inner = r"""replace(replace(replace(token[2:-2], '\''', ''''), '\"', '"'), '"', '\"')"""
     token = f"""CASE WHEN token LIKE '''%''' THEN '"' || {inner} || '"' ELSE token END"""
-    rewritten = f"array_to_string(list_transform(regexp_extract_all({text}, '{_JSON_TOKENS}'), lambda token: {token}), '')"
+    tokens = f"regexp_extract_all({text}, '{_JSON_TOKENS}')"
+    rewritten = f"array_to_string(list_transform({tokens}, lambda token: {token}), '')"
     return f"TRY_CAST({rewritten} AS JSON)"
 
 

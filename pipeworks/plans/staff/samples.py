@@ -31,7 +31,9 @@ def staff_fraction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff_fixed_size_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly five employees, drawn without and with replacement."""
     staff = _employees(spark, data_dir)
-    samples = {method: sample_exactly(staff, ["id"], SIZE, SEED, replace=replace) for method, replace in _REPLACES.items()}
+    samples = {
+        method: sample_exactly(staff, ["id"], SIZE, SEED, replace=replace) for method, replace in _REPLACES.items()
+    }
     return labelled_union("method", samples).select("method", "draw_no", *staff.columns)
 
 

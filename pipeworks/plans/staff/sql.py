@@ -130,7 +130,8 @@ SELECT id, name, city, DATE '2024-03-02' AS s_dt, DATE '9999-12-31' AS e_dt, 'Y'
 
 STAFF_SAVE_MODES = f"""
 SELECT step_no, save_mode, step_no = 4 AS refused, count(id) AS n_rows,
-       CAST(coalesce(sum(salary), 0) AS BIGINT) AS salary_sum, CAST(coalesce(sum(length(name)), 0) AS BIGINT) AS name_chars
+       CAST(coalesce(sum(salary), 0) AS BIGINT) AS salary_sum,
+       CAST(coalesce(sum(length(name)), 0) AS BIGINT) AS name_chars
 FROM (VALUES (1, 'error'), (2, 'append'), (3, 'ignore'), (4, 'error'), (5, 'overwrite')) AS steps(step_no, save_mode)
 LEFT JOIN staff ON if({_IS_EARLY}, step_no < 5, step_no > 1) GROUP BY 1, 2
 """

@@ -42,7 +42,8 @@ def versioned_staff_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo the append by restoring version 0, and return the rows of the version before the restore and after it."""
     table = _loaded(_new_table(spark), read_table(spark, data_dir, "staff"))
     restore = table.restore(0)
-    return labelled_union("version", {version: table.read(version) for version in (restore.read_version, restore.version)})
+    before, after = restore.read_version, restore.version
+    return labelled_union("version", {before: table.read(before), after: table.read()})
 
 
 @job

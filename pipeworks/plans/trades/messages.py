@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,13 +22,14 @@ from pipeworks.streaming.topics import FolderTopic, Topic, as_messages, as_text,
 PROGRESS_INTERVAL = "1 second"
 
 
-def low_latency_run(checkpoint: str, source: Topic, sink: Topic) -> Run:
-    """Record by record, saving progress every second, where both topics allow it. Spark cannot run files that way,
-    so they get batches back to back, each of which saves its progress.
+def low_latency(run: Run, source: Topic, sink: Topic) -> Run:
+    """The run changed to go record by record, saving progress at its interval, where both topics allow it.
+
+    Spark cannot treat files that way, so they get batches back to back, each of which saves its progress.
     """
     if source.supports_continuous and sink.supports_continuous:
-        return Run(checkpoint, PROGRESS_INTERVAL, continuous=True)
-    return Run(checkpoint, "0 seconds")
+        return replace(run, continuous=True)
+    return replace(run, interval="0 seconds")
 
 
 def start_relay(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
@@ -39,8 +42,10 @@ def continuous_message_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay every trade with the lowest latency that its topics allow, and return the messages that arrived."""
     folder = work_folder(spark, "trade_relay")
     sink = FolderTopic(f"{folder}/output")
-    messages = as_messages(stream_table(spark, data_dir, "trade_messages"), "msg_id", F.col("msg_key"), F.col("payload"))
-    query = start_relay(messages, sink.path, low_latency_run(f"{folder}/checkpoint", FolderTopic(data_dir), sink))
+    trades = stream_table(spark, data_dir, "trade_messages")
+    messages = as_messages(trades, "msg_id", F.col("msg_key"), F.col("payload"))
+    run = low_latency(Run(f"{folder}/checkpoint", PROGRESS_INTERVAL), FolderTopic(data_dir), sink)
+    query = start_relay(messages, sink.path, run)
     try:
         query.processAllAvailable()
     finally:

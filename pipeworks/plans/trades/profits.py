@@ -73,7 +73,10 @@ def with_running_profit_and_rank(profits: DataFrame) -> DataFrame:
     running = SplitWindow(profits, [], ["window_start"]).running_sum("running_profit", F.col("profit")).result()
     descending = {"unranked": F.col("profit").isNull(), "reversed": F.bitwise_not("profit")}
     by_profit = SplitWindow(
-        running.withColumns(descending), ["unranked"], ["reversed", "window_start"], measure=profits.withColumns(descending)
+        running.withColumns(descending),
+        ["unranked"],
+        ["reversed", "window_start"],
+        measure=profits.withColumns(descending),
     )
     ranked = by_profit.rank("profit_rank", by=["reversed"]).result()
     return ranked.withColumn("profit_rank", F.when(~F.col("unranked"), F.col("profit_rank"))).drop(*descending)

@@ -71,7 +71,8 @@ def word_length_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(word: Column) -> dict[str, Column]:
         length, one = F.length(word), F.lit(1)
-        return {"word_length": length, "n_words": one.cast("bigint"), "n_chars": length.cast("bigint"), "last_word": word}
+        counts = {"n_words": one.cast("bigint"), "n_chars": length.cast("bigint")}
+        return {"word_length": length, **counts, "last_word": word}
 
     def combine(left: pa.Table, right: pa.Table) -> dict[str, pa.ChunkedArray]:
         return {

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipeworks import storage
-from pipeworks.operators.joins import lookup_join
 from pipeworks.sources.files import write_delimited
 
 # Spark numbers its files with five digits. Beyond that, name order would no longer be task order.
@@ -46,13 +45,13 @@ def export_ordered_lines(rows: DataFrame, path: str, order: Sequence[str], line:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of a folder with ``line_no``, its position over all files in name order, from 1.
 
-    Lines are numbered within the piece of a file that a task reads. Only the sizes of the pieces are added up.
+    Lines are numbered file by file, in parallel. Only the files' line counts are added up in one place.
     """
-    piece = ["file_name", "file_block_start"]
-    lines = spark.read.text(path, lineSep="\n").select("value", *(f"_metadata.{column}" for column in piece))
-    numbered = lines.withColumn("_id", F.monotonically_increasing_id())
-    pieces = numbered.groupBy(*piece).agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
-    last_line_no = F.sum("_size").over(Window.orderBy(*piece))
-    shifts = pieces.select(*piece, (last_line_no - F.col("_last_id")).alias("_shift"))
-    placed = lookup_join(numbered, storage.cut_lineage(shifts), piece, "inner", measure=lines)
-    return placed.select((F.col("_id") + F.col("_shift")).alias("line_no"), F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n").select("value", "_metadata.file_name", "_metadata.file_block_start")
+    through_file = F.sum("count").over(Window.orderBy("file_name"))
+    offsets = lines.groupBy("file_name").count().select("file_name", (through_file - F.col("count")).alias("offset"))
+
+    reading_order = Window.partitionBy("file_name").orderBy("file_block_start", "read_no")
+    numbered = lines.withColumn("read_no", F.monotonically_increasing_id())
+    numbered = numbered.withColumn("in_file", F.row_number().over(reading_order)).join(offsets, "file_name")
+    return numbered.select((F.col("offset") + F.col("in_file")).alias("line_no"), F.col("value").alias("line"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pipeworks import storage
 from pipeworks.operators.skew import row_hash
 from pipeworks.session import shuffle_width
 
@@ -17,6 +18,7 @@ _PROVIDERS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 
 _CSV_DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
 def provider(file_format: str) -> str:
@@ -38,7 +40,7 @@ def write_files(rows: DataFrame, path: str, file_format: str = "parquet", mode:
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",", mode: str = "error", **options) -> None:
     """Write CSV in which separators, quotes, line breaks and outer spaces survive, and null differs from empty."""
-    write_files(rows, path, "csv", mode, sep=separator, **_CSV_DIALECT, **_KEEP_SPACES, **options)
+    write_files(rows, path, "csv", mode, sep=separator, **_CSV_DIALECT, **_KEEP_SPACES, **_FULL_PRECISION, **options)
 
 
 def read_delimited(
@@ -82,6 +84,9 @@ def write_partitioned(
         tasks = max(shuffle_width(rows.sparkSession), files_per_folder)
         arranged = numbered.repartitionById(tasks, (F.pmod(F.hash(*by), F.lit(tasks)) + F.col("_file")).cast("int"))
     arranged.drop("_file").write.partitionBy(*by).save(path, provider(file_format))
+    if not any("=" in name for name in storage.list_names(rows.sparkSession, path)):
+        # Without rows there are no folders. An empty file lets readers find the columns all the same.
+        write_files(rows, path, file_format, "append")
 
 
 def write_apart(rows: DataFrame, path: str, by: str) -> DataFrame:
@@ -93,7 +98,10 @@ def write_apart(rows: DataFrame, path: str, by: str) -> DataFrame:
     return read_files(rows.sparkSession, path, schema=rows.schema).select(*rows.columns)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet folder and return it as stored."""
-    write_files(rows, path)
-    return read_files(rows.sparkSession, path, schema=rows.schema)
+def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write a new folder and return it as stored."""
+    if file_format == "csv":
+        write_delimited(rows, path)
+        return read_delimited(rows.sparkSession, path, rows.schema)
+    write_files(rows, path, file_format, **_FULL_PRECISION)
+    return read_files(rows.sparkSession, path, file_format, rows.schema)

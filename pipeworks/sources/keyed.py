@@ -34,14 +34,15 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once, as a new version."""
-        if len(self.versions.append(rows, marks).folders) > self._max_upserts:
+        commit = self.versions.append(rows, marks)
+        if commit.version - commit.base_version >= self._max_upserts:
             self.versions.overwrite(self.read(), operation="COMPACT")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current row of every key, as of a version or now."""
         commit = self.versions.commit(version)
         rows = self.versions.read_with_origin(commit.version)
-        if len(commit.folders) > 1:
+        if commit.version > commit.base_version:
             rows = last_per_key(rows, self.keys, self._order)
         return rows.drop(VERSION_COLUMN)
 

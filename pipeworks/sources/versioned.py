@@ -1,8 +1,10 @@
 """Parquet tables whose earlier states stay readable.
 
 Every write goes to a folder of its own under ``data``. A small JSON entry under ``history`` then makes it the next
-version and names the folders that this version reads. Until the entry is there, the write is invisible, so a failed
-job leaves the table as it was, and a table can be rewritten from itself. One writer at a time is assumed.
+version. A version reads the folders from the last overwrite up to its own. Until the entry is there, the write is
+invisible, so a failed job leaves the table as it was, and a table can be rewritten from itself.
+
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -40,7 +42,11 @@ class VersionNotFound(LookupError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One history entry. ``marks`` are notes of progress that writers store with their rows; later entries inherit them."""
+    """One history entry.
+
+    ``base_version`` is the oldest commit whose rows this version still holds. ``marks`` are notes of progress that
+    writers store together with their rows; later entries inherit them.
+    """
 
     version: int
     operation: str
@@ -50,16 +56,12 @@ class Commit:
     num_files: int
     num_bytes: int
     committed_at: datetime
-    folders: list[str]
+    folder: str
+    base_version: int
     schema: dict
     partition_by: list[str]
     marks: dict[str, int | str]
 
-    @property
-    def base_version(self) -> int:
-        """The oldest commit whose rows this version still holds."""
-        return self.version - len(self.folders) + 1
-
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
@@ -92,7 +94,7 @@ class VersionedTable:
     def convert(self, dataset: str, partitions: str = "") -> Commit:
         """Copy a plain Parquet dataset in as version 0. ``partitions`` declares its folders, as in ``dept string``."""
         declared = StructType.fromDDL(partitions) if partitions else StructType()
-        in_files = self.spark.read.parquet(dataset, recursiveFileLookup=True).schema
+        in_files = self.spark.read.parquet(dataset, recursiveFileLookup=True).drop(*declared.names).schema
         rows = self.spark.read.schema(StructType([*in_files, *declared])).parquet(dataset)
         return self._commit(rows, "CONVERT", CREATE, None, declared.names)
 
@@ -126,13 +128,15 @@ class VersionedTable:
 
     def read_with_origin(self, version: int | None = None) -> DataFrame:
         """Like ``read``, with ``VERSION_COLUMN``, the version that wrote each row."""
-        commit = self._readable(version)
-        return self._scan(commit, commit.folders)
+        return self.read_written(self._live(version))
 
     def read_written(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given commits wrote themselves, with ``VERSION_COLUMN``."""
         oldest = self._readable(min((commit.version for commit in commits), default=None))
-        return self._scan(oldest, [commit.folders[-1] for commit in commits])
+        reader = self.spark.read.schema(oldest.columns.add(_FOLDER_COLUMN, "string"))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*self._paths(commits))
+        origin = F.substring_index(_FOLDER_COLUMN, "_", 1).cast("int")
+        return rows.select(*oldest.columns.names, origin.alias(VERSION_COLUMN))
 
     def history(self, limit: int | None = None) -> DataFrame:
         """One row per commit, newest first, or for the ``limit`` newest only."""
@@ -141,8 +145,8 @@ class VersionedTable:
 
     def describe(self) -> DataFrame:
         """One row per column of the newest version, each with the version's number and the size of its live data."""
-        newest = self.commit()
-        live = self.commits(newest.base_version)
+        live = self._live(None)
+        newest = live[-1]
         size = {
             "version": newest.version,
             "num_rows": sum(commit.rows_written for commit in live),
@@ -168,7 +172,7 @@ class VersionedTable:
 
     def write_manifest(self, path: str, version: int | None = None) -> None:
         """Write a folder of text with the path of one of the version's data files per line."""
-        list_files(self.spark, self._paths(self._readable(version).folders)).select("path").write.text(path)
+        list_files(self.spark, self._paths(self._live(version))).select("path").write.text(path)
 
     def expired_commits(self, retention: timedelta = DEFAULT_RETENTION) -> list[Commit]:
         """The commits whose rows an overwrite replaced longer ago than ``retention``."""
@@ -178,7 +182,7 @@ class VersionedTable:
 
     def expired_files(self, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
         """``path`` and ``length`` of the expired files that are still stored. This is a dry run of ``vacuum``."""
-        folders = self._paths([commit.folders[-1] for commit in self.expired_commits(retention)])
+        folders = self._paths(self.expired_commits(retention))
         return list_files(self.spark, [folder for folder in folders if storage.exists(self.spark, folder)])
 
     def vacuum(self, retention: timedelta = DEFAULT_RETENTION) -> list[Commit]:
@@ -224,7 +228,8 @@ class VersionedTable:
             num_files=stored.files,
             num_bytes=stored.bytes,
             committed_at=max(now, previous.committed_at) if previous else now,
-            folders=[*(previous.folders if previous and save_mode == APPEND else ()), folder.path.rpartition("/")[2]],
+            folder=folder.path.rpartition("/")[2],
+            base_version=previous.base_version if previous and save_mode == APPEND else version,
             schema=rows.schema.jsonValue(),
             partition_by=list(partition_by),
             marks={**(previous.marks if previous and inherit_marks else {}), **(marks or {})},
@@ -233,11 +238,9 @@ class VersionedTable:
         self._entries[version], self._own_folders[version] = commit, folder
         return commit
 
-    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(commit.columns.add(_FOLDER_COLUMN, "string"))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*self._paths(folders))
-        origin = F.substring_index(_FOLDER_COLUMN, "_", 1).cast("int")
-        return rows.select(*commit.columns.names, origin.alias(VERSION_COLUMN))
+    def _live(self, version: int | None) -> list[Commit]:
+        commit = self._readable(version)
+        return [self._entry(number) for number in range(commit.base_version, commit.version + 1)]
 
     def _readable(self, version: int | None) -> Commit:
         commit = self.commit(version)
@@ -261,8 +264,8 @@ class VersionedTable:
     def _entry_path(self, version: int) -> str:
         return f"{self.path}/history/{version:020}.json"
 
-    def _paths(self, folders: Sequence[str]) -> list[str]:
-        return [f"{self.path}/data/{folder}" for folder in folders]
+    def _paths(self, commits: Sequence[Commit]) -> list[str]:
+        return [f"{self.path}/data/{commit.folder}" for commit in commits]
 
 
 def read_manifest(spark: SparkSession, manifest: str, schema: StructType) -> DataFrame:

@@ -7,8 +7,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pipeworks.session import is_local
@@ -52,6 +55,24 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cut_lineage``, for the length of a ``with`` block, after which the files are removed."""
+    spark = rows.sparkSession
+    with OwnFolder(spark, f"{shared_folder(spark)}/pipeworks", "staged") as folder:
+        rows.write.parquet(folder.path, "append")
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors inside a ``with`` block. Parts that are lost are computed again."""
+    try:
+        yield rows.persist(level)
+    finally:
+        rows.unpersist()
+
+
 class OwnFolder:
     """A uniquely named folder that this run creates. It is the only kind of path the library deletes."""
 

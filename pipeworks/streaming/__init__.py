@@ -1 +1 @@
-"""Structured Streaming: sources, exactly-once sinks, stateful operators, and running, replaying and watching queries."""
+"""Structured Streaming: sources, sinks and stateful operators, and running, replaying and watching queries."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pipeworks.operators.aggregates import named
 from pipeworks.session import temporary_settings
 from pipeworks.sources.keyed import KeyedTable
 from pipeworks.sources.versioned import Marks, VersionedTable
+from pipeworks.storage import cached
 from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import commit_batches, is_committed, replace_in
 
@@ -54,21 +54,21 @@ def keep_trailing_totals(amounts: DataFrame, table: KeyedTable, days: int, run:
         )
 
     def absorb(fresh: DataFrame, marks: Marks) -> None:
-        earlier = date.fromisoformat(table.versions.mark(_CURRENT_DAY) or date.min.isoformat())
-        today = max(earlier, fresh.agg(F.max("day")).first()[0] or earlier)
-        sums = fresh
+        earlier, newest = table.versions.mark(_CURRENT_DAY), fresh.agg(F.max(F.unix_date("day"))).first()[0]
+        is_new_day = newest is not None and (earlier is None or newest > earlier)
+        today, sums = newest if is_new_day else earlier, fresh
         if table.exists():
-            stored = table.read() if today > earlier else table.read().join(fresh, keys, "semi")
+            stored = table.read() if is_new_day else table.read().join(fresh, keys, "semi")
             sums = stored.select(*keys, F.inline("days")).unionByName(fresh)
-        write = table.versions.overwrite if today > earlier else table.upsert
-        write(totals(sums.where(F.date_diff(F.lit(today), "day") < days)), {**marks, _CURRENT_DAY: today.isoformat()})
+        updated = totals(sums.where(F.lit(today) - F.unix_date("day") < days))
+        if is_new_day:
+            table.versions.overwrite(updated, {**marks, _CURRENT_DAY: today})
+        else:
+            table.upsert(updated, marks)
 
     def handle(batch: DataFrame, marks: Marks) -> None:
-        fresh = daily(batch).persist()
-        try:
+        with cached(daily(batch)) as fresh:
             absorb(fresh, marks)
-        finally:
-            fresh.unpersist()
 
     return commit_batches(amounts.select(*keys, "day", "amount").dropna(), table.versions, handle, run)
 
@@ -76,7 +76,7 @@ def keep_trailing_totals(amounts: DataFrame, table: KeyedTable, days: int, run:
 def append_and_count(
     rows: DataFrame, log: VersionedTable, counts: VersionedTable, by: Sequence[str], run: Run
 ) -> StreamingQuery:
-    """Append a stream to ``log``, and keep in ``counts`` the number ``n`` of its rows so far for each value of ``by``."""
+    """Append a stream to ``log``, and keep in ``counts`` the number ``n`` of its rows so far per value of ``by``."""
 
     def handle(batch: DataFrame, marks: Marks) -> None:
         if is_committed(log, marks):

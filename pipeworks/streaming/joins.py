@@ -1,7 +1,8 @@
 """Joins of streams. Two streams need a watermark each; rows at or before the smaller one are dropped.
 
 Streams get no help from adaptive execution, and a key's state stays in the partition it was first put in. Hot keys
-therefore have to be spread by the plan itself.
+therefore have to be spread by the plan itself. ``find_hot_keys`` names them, typically from a backlog. For two
+streams it is asked at the first start only, and its answer is kept with the checkpoint, whose state is laid out by it.
 """
 
 from __future__ import annotations
@@ -11,54 +12,73 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 
 from pipeworks import storage
-from pipeworks.operators.joins import TIME_SLOT, TimeBand, band_join, lookup_join, salted_join
+from pipeworks.operators.joins import (
+    TimeBand,
+    interval_join,
+    lookup_join,
+    salted_join,
+    settle_unmatched,
+    unsettled_interval_join,
+)
 from pipeworks.operators.skew import HotKeys, fits_broadcast
+from pipeworks.sources.versioned import Marks, VersionedTable
 from pipeworks.streaming.runs import Run
+from pipeworks.streaming.sinks import commit_batches
+
+HotKeyFinder = Callable[[], HotKeys]
 
 
 def join_stream_to_table(
-    stream: DataFrame, table: DataFrame, on: Sequence[str], how: str, find_hot_keys: Callable[[], HotKeys]
+    stream: DataFrame, table: DataFrame, on: Sequence[str], how: str, find_hot_keys: HotKeyFinder
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join that keeps no state, so no row is ever too late.
-
-    A small table is broadcast. Only for a larger one is ``find_hot_keys`` asked, typically about a backlog.
-    """
+    """An ``inner`` or ``left`` join that keeps no state, so no row is ever too late. A small table is broadcast."""
     if fits_broadcast(table):
         return lookup_join(stream, table, on, how)
     return salted_join(stream, table, on, how, hot=find_hot_keys())
 
 
 def join_streams(
-    left: DataFrame, right: DataFrame, on: Sequence[str], run: Run, find_hot_keys: Callable[[], HotKeys]
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    run: Run,
+    find_hot_keys: HotKeyFinder,
+    band: TimeBand | None = None,
 ) -> DataFrame:
-    """Pair all rows with equal keys, whatever their times. Without a time band, no row can ever be forgotten.
-
-    ``find_hot_keys`` is asked at the first start only, typically about a backlog. Its answer is kept with the
-    checkpoint, because the stored state is laid out by it.
+    """Pair rows with equal keys. Only a time ``band`` lets rows be forgotten, once they can no longer match."""
+    hot = _pinned(left.sparkSession, run, find_hot_keys)
+    return interval_join(left, right, on, band, hot=hot) if band else salted_join(left, right, on, hot=hot)
+
+
+def append_outer_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    band: TimeBand,
+    how: str,
+    table: VersionedTable,
+    run: Run,
+    find_hot_keys: HotKeyFinder,
+) -> StreamingQuery:
+    """Append the pairs inside a time band, and each unmatched row once the watermark has passed its band.
+
+    All copies of a row have its time and so expire in the same batch, where they can be settled.
     """
-    return salted_join(left, right, on, hot=_pinned(left.sparkSession, f"{run.checkpoint}/hot-keys", find_hot_keys))
+    joined = unsettled_interval_join(left, right, on, band, how, _pinned(left.sparkSession, run, find_hot_keys))
 
+    def append(batch: DataFrame, marks: Marks) -> None:
+        # Settling reads the batch twice. Spark's cache misses one of the two reads and would run the join again.
+        with storage.staged(batch) as rows:
+            table.append(settle_unmatched(rows), marks)
 
-def join_streams_within(
-    left: DataFrame, right: DataFrame, on: Sequence[str], band: TimeBand, how: str = "inner"
-) -> DataFrame:
-    """Pair rows with equal keys inside a time band, forgetting those that can no longer match.
-
-    An outer join reports a row without a partner once the watermark has passed its band. The state of a key is spread
-    over time slots, except in a ``full`` join, where neither side may be offered to two slots.
-    """
-    if how == "full":
-        return band_join(left, right, on, band, how)
-    if how == "right":
-        right, left = band.mirrored().with_slots(right, left)
-    else:
-        left, right = band.with_slots(left, right)
-    return band_join(left, right, [*on, TIME_SLOT], band, how).drop(TIME_SLOT)
+    return commit_batches(joined, table, append, run)
 
 
-def _pinned(spark: SparkSession, path: str, find_hot_keys: Callable[[], HotKeys]) -> HotKeys:
+def _pinned(spark: SparkSession, run: Run, find_hot_keys: HotKeyFinder) -> HotKeys:
+    path = f"{run.checkpoint}/hot-keys.arrow"
     if not storage.exists(spark, path):
         table, buffer = find_hot_keys().table, pa.BufferOutputStream()
         with pa.ipc.new_stream(buffer, table.schema) as writer:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pipeworks import storage
-from pipeworks.session import SHUFFLE_PARTITIONS, core_count, temporary_settings
+from pipeworks.session import SHUFFLE_PARTITIONS, core_count, is_local, temporary_settings
 
 _POLL_SECONDS = 0.05
 
@@ -67,13 +67,11 @@ class Run:
             return writer.start(queryName=self.name)
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        # The number of state partitions is fixed by the first start and is not adapted to the data later.
-        defaults = {SHUFFLE_PARTITIONS: str(core_count(spark)), **_LARGE_STATE}
-        if storage.is_on_local_disk(spark, self.checkpoint):
-            defaults |= _LOCAL_CHECKPOINTS
+        defaults = _LARGE_STATE | (_LOCAL_CHECKPOINTS if storage.is_on_local_disk(spark, self.checkpoint) else {})
         return {
             **{key: value for key, value in defaults.items() if spark.conf.get(key, None) is None},
             **_PROMPT_WATERMARK,
+            SHUFFLE_PARTITIONS: str(_state_partitions(spark)),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower(),
         }
 
@@ -118,3 +116,12 @@ def stop_gracefully(query: StreamingQuery, patience_seconds: float = 600) -> Non
     while query.isActive and query.status["isTriggerActive"] and last_report() == seen and time.monotonic() < deadline:
         time.sleep(_POLL_SECONDS)
     query.stop()
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core, as each saves its state in every batch. The number is fixed by the first start, so a cluster that
+    is going to grow can ask for more with ``spark.sql.shuffle.partitions``.
+    """
+    cores = core_count(spark)
+    asked = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or cores)
+    return min(asked, cores) if is_local(spark) else asked

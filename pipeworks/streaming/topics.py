@@ -27,7 +27,7 @@ _OFFSET_BITS = 47
 def as_messages(rows: DataFrame, msg_id: str, key: Column | None, value: Column) -> DataFrame:
     """Make one message of each row. Text is encoded as UTF-8."""
     key = F.lit(None) if key is None else key
-    return rows.select(F.col(msg_id).alias("msg_id"), key.cast("binary").alias("key"), value.cast("binary").alias("value"))
+    return rows.select(msg_id, key.cast("binary"), value.cast("binary")).toDF("msg_id", "key", "value")
 
 
 def as_text(messages: DataFrame) -> DataFrame:
