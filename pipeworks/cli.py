@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 
 from pipeworks.plans import all_jobs
 from pipeworks.plans.services import SERVICES
-from pipeworks.session import build_session
+from pipeworks.session import build_session, size_shuffles_for
 from pipeworks.sources.files import write_files
 from pipeworks.sources.versioned import DEFAULT_RETENTION, VersionedTable
+from pipeworks.storage import usage
 from pipeworks.streaming.progress import status_report
 from pipeworks.streaming.runs import Run, serve
 
@@ -48,6 +49,7 @@ def _add_run(parser: argparse.ArgumentParser) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    size_shuffles_for(spark, usage(spark, options.data).bytes)
     result = all_jobs()[options.job](spark, options.data)
     if options.output:
         write_files(result, options.output, options.format)

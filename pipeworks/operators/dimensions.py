@@ -63,11 +63,17 @@ def scd2_merge(dimension: DataFrame, delta: DataFrame, keys: Sequence[str], as_o
     return scd2_replay(dimension, delta.withColumn("_as_of", F.lit(as_of)), keys, "_as_of")
 
 
+def scd2_is_merged(dimension: DataFrame, delta: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether merging the delta would change nothing."""
+    return classify_changes(dimension.where(is_active()), delta, keys).where("change_type != 'unchanged'").isEmpty()
+
+
 def scd2_replay(dimension: DataFrame, deltas: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """The dimension after merging one delta per ``day`` in ascending order; ``deltas`` has a row per key and day.
 
     All days are applied in one pass. A key's changes form a chain in which each lasts until the next, and only the
-    first has to be compared with the dimension. Closed versions pass through without being shuffled.
+    first has to be compared with the dimension. The chain has at most one link per day, however busy the key is.
+    Closed versions pass through without being shuffled.
     """
     keys, tracked = list(keys), _attributes(deltas, [*keys, day])
     values, by_day = F.struct(*tracked), Window.partitionBy(*keys).orderBy(day)

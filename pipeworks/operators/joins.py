@@ -117,8 +117,7 @@ def interval_join(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join on equal keys and a time band. A row is compared only with rows of its own key and time slot."""
-    joined = unsettled_interval_join(left, right, on, band, how, hot)
-    return joined.drop(*_HELPERS) if how == "inner" else settle_unmatched(joined)
+    return settle_unmatched(unsettled_interval_join(left, right, on, band, how, hot), how)
 
 
 def unsettled_interval_join(
@@ -140,9 +139,16 @@ def unsettled_interval_join(
     return _equi_join(left, right, keys, how, condition=band.condition())
 
 
-def settle_unmatched(joined: DataFrame) -> DataFrame:
+def needs_settling(joined: DataFrame, how: str) -> bool:
+    """Whether a side whose unmatched rows are kept may have been copied. Settling then reads ``joined`` twice."""
+    return how in ("right", "full") or (how == "left" and _SALT in joined.columns)
+
+
+def settle_unmatched(joined: DataFrame, how: str) -> DataFrame:
     """The second half: a copied row is unmatched, and kept once, only if none of its copies found a partner."""
     columns = joined.drop(*_HELPERS).columns
+    if not needs_settling(joined, how):
+        return joined.select(*columns)
 
     def alone_in_all(rows: DataFrame, place: str, expected: Column, *within: str) -> DataFrame:
         same_row = Window.partitionBy(*columns, F.isnull(_LEFT_COPIES), *within)

@@ -15,6 +15,7 @@ from pipeworks.functions.masking import MaskRule
 from pipeworks.operators.joins import lookup_join
 from pipeworks.session import shuffle_width
 from pipeworks.sources.records import from_records
+from pipeworks.storage import cut_lineage
 
 MAX_PIVOT_COLUMNS = 1_000
 # A literal map is searched entry by entry, so longer dictionaries are joined instead.
@@ -85,11 +86,11 @@ def count_grid(rows: DataFrame, across: str, down: str, count: str = "count") ->
     The combinations are formed from distinct values only. ``across`` is dealt into stripes and ``down`` offered to
     each stripe, so the grid is built by all tasks together and neither list has to fit in one.
     """
-    counts = rows.groupBy(across, down).agg(F.count("*").alias(count))
+    counts = cut_lineage(rows.groupBy(across, down).agg(F.count("*").alias(count)))
     stripes = shuffle_width(rows.sparkSession)
 
     def axis(column: str, stripe: Column) -> DataFrame:
-        return counts.where(F.col(count) > 0).select(column).distinct().dropna().withColumn("_stripe", stripe)
+        return counts.select(column).dropna().distinct().withColumn("_stripe", stripe)
 
     dealt = axis(across, F.pmod(F.hash(across), F.lit(stripes)))
     offered = axis(down, F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))

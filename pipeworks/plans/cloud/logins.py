@@ -21,6 +21,7 @@ from pipeworks.plans import job
 from pipeworks.sources.keyed import KeyedTable
 from pipeworks.sources.tables import read_table
 from pipeworks.sources.versioned import Marks, VersionedTable
+from pipeworks.storage import staged
 from pipeworks.streaming.joins import append_outer_join, join_streams
 from pipeworks.streaming.replay import drain, replay
 from pipeworks.streaming.runs import Run
@@ -99,10 +100,10 @@ def start_last_logins(messages: DataFrame, output: str, run: Run, *, staff: Data
     employees.start_with(staff)
 
     def record(logins: DataFrame, marks: Marks) -> None:
-        latest = logins.groupBy(F.col("user_id").alias("id")).agg(F.max("login_time").alias("latest"))
-        is_news = F.col("last_login").isNull() | (F.col("latest") > F.col("last_login"))
-        changed = employees.read().join(latest, "id").where(is_news)
-        employees.upsert(changed.withColumn("last_login", F.col("latest")).drop("latest"), marks)
+        is_news = F.isnull("last_login") | (F.col("latest") > F.col("last_login"))
+        with staged(logins.groupBy(F.col("user_id").alias("id")).agg(F.max("login_time").alias("latest"))) as latest:
+            changed = employees.read(only=latest).join(latest, "id").where(is_news)
+            employees.upsert(changed.withColumn("last_login", F.col("latest")).drop("latest"), marks)
 
     return commit_batches(decode_logins(messages).select("user_id", "login_time"), employees.versions, record, run)
 

@@ -15,6 +15,7 @@ from pipeworks.operators.dimensions import (
     classify_changes,
     current_versions,
     scd1_merge,
+    scd2_is_merged,
     scd2_merge,
     scd2_replay,
     to_delta,
@@ -38,8 +39,12 @@ _APPLIED_THROUGH = "applied_through"
 
 
 def merge_history(target: VersionedTable, initial: DataFrame, delta: DataFrame, run_date: date) -> DataFrame:
-    """Merge a delta into the stored dimension, or into ``initial`` the first time, and return the stored result."""
-    target.overwrite(scd2_merge(_stored_or(target, initial), delta, KEY, run_date))
+    """Merge a delta into the stored dimension, or into ``initial`` the first time, and return the stored result.
+
+    A delta that brings nothing new, as in a rerun, writes nothing.
+    """
+    if not (target.newest() and scd2_is_merged(target.read(), delta, KEY)):
+        target.overwrite(scd2_merge(_stored_or(target, initial), delta, KEY, run_date))
     return target.read()
 
 

@@ -22,7 +22,7 @@ from pipeworks.storage import unique_name, work_folder
 from pipeworks.streaming.replay import drain
 from pipeworks.streaming.runs import Run, wait_for
 from pipeworks.streaming.sinks import append_to_folder
-from pipeworks.streaming.sources import stream_files, stream_table
+from pipeworks.streaming.sources import start_on_landing_folder, stream_table
 from pipeworks.streaming.topics import FolderTopic, as_messages, as_text, topic_at
 
 UNKNOWN_COUNTRY = "Unknown"
@@ -88,9 +88,11 @@ def start_fan_out(messages: DataFrame, output: str, run: Run, *, only: str | Non
 def people_file_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the stored JSON lines into a landing folder again, ingest it, and return what the output folder holds."""
     folder = work_folder(spark, "people_files")
-    write_files(dropped_text(spark, data_dir, "json").select("raw_text"), f"{folder}/landing", "text")
-    lines = stream_files(spark, f"{folder}/landing", "text", "value string", archive=f"{folder}/archive", lineSep="\n")
-    return read_files(spark, drain(start_file_ingest, lines), "json", PERSON_SCHEMA)
+    landing, output = f"{folder}/landing", f"{folder}/output"
+    write_files(dropped_text(spark, data_dir, "json").select("raw_text"), landing, "text")
+    run = Run(f"{folder}/checkpoint")
+    start_on_landing_folder(start_file_ingest, spark, output, run, source=landing, archive=f"{folder}/archive")
+    return read_files(spark, output, "json", PERSON_SCHEMA)
 
 
 @job

@@ -25,7 +25,7 @@ from pipeworks.plans.words.counts import start_word_count
 from pipeworks.sources.files import read_files
 from pipeworks.sources.tables import SCHEMAS
 from pipeworks.streaming.runs import Run, Start
-from pipeworks.streaming.sources import stream_files
+from pipeworks.streaming.sources import start_on_landing_folder, stream_files
 from pipeworks.streaming.topics import as_text, topic_at
 
 
@@ -57,12 +57,6 @@ def _with_low_latency(start: Start, spark: SparkSession, output: str, run: Run,
     return _on_messages(start, spark, output, run, source=source)
 
 
-def _on_landing_folder(
-    start: Start, spark: SparkSession, output: str, run: Run, *, source: str, archive: str | None = None
-):
-    return start(stream_files(spark, source, "text", "value string", archive=archive), output, run)
-
-
 def _on_text_files(
     start: Callable, spark: SparkSession, output: str, run: Run, *, source: str, changes_only: bool = False
 ):
@@ -127,7 +121,7 @@ SERVICES = {
     "people-avro-publish": Service(people.start_avro_publisher, _with_avro_schema),
     "people-csv-relay": Service(people.start_csv_relay, _on_messages),
     "people-fan-out": Service(people.start_fan_out, _on_messages),
-    "people-ingest": Service(people.start_file_ingest, _on_landing_folder, "50 seconds"),
+    "people-ingest": Service(people.start_file_ingest, start_on_landing_folder, "50 seconds"),
     "people-json-relay": Service(people.start_json_relay, _on_messages),
     "person-upsert": Service(persons.start_change_upsert, _with_dimension),
     "phone-action-counts": Service(actions.start_action_counts, _on_files_of("phone_events")),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pipeworks.operators.sets import labelled_union
 from pipeworks.plans import job
 from pipeworks.plans.staff.payroll import early_staff, later_staff, payroll
+from pipeworks.sources.files import write_files
 from pipeworks.sources.records import from_records
 from pipeworks.sources.tables import read_table
 from pipeworks.sources.versioned import VersionedTable, VersionNotFound, read_manifest
@@ -72,10 +73,14 @@ def versioned_staff_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def versioned_staff_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite once more, with all staff, clean up, and report per version the rows removed and still readable."""
+    """Overwrite once more, with all staff, clean up, and report per version the rows removed and still readable.
+
+    The list from a dry run is kept beside the table, as a record of what was deleted.
+    """
     staff, times = read_table(spark, data_dir, "staff"), iter(COMMIT_TIMES)
     table = VersionedTable(spark, work_folder(spark, "payroll"), clock=lambda: next(times, CLEAN_UP_TIME))
     _overwritten(table, staff).overwrite(payroll(staff))
+    write_files(table.expired_files(RETENTION), f"{table.path}/dry-run", "json")
     removed = {commit.version: commit.rows_written for commit in table.vacuum(RETENTION)}
 
     def outcome(version: int) -> dict:

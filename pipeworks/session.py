@@ -8,6 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+INPUT_BYTES_PER_PARTITION = 256 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,8 +46,14 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the rows of a shuffle."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get(SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def size_shuffles_for(spark: SparkSession, input_bytes: int) -> None:
+    """Unless the number of shuffle partitions has been chosen, fit it to the input. Spark merges those left small."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+        by_size = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(_INITIAL_PARTITIONS, max(by_size, core_count(spark)))
 
 
 @contextmanager

@@ -60,10 +60,17 @@ class Database:
         return int(self._first_value(f"SELECT COUNT(*) FROM {table}"))
 
     def append(self, rows: DataFrame, table: str, *, atomic: bool = False) -> None:
-        """Insert rows. Each connection commits by itself, so a refused write may be partly stored unless ``atomic``."""
-        writer = rows.repartition(1 if atomic else self.connections).write
+        """Insert rows. Each connection commits by itself, so a refused write may be partly stored unless ``atomic``.
+
+        Connections get separate, sorted ranges of the primary key, so they do not contend for the same index pages.
+        """
+        key, connections = self.primary_key(table), 1 if atomic else self.connections
+        if key and set(key) <= set(rows.columns):
+            shares = rows.repartitionByRange(connections, *key).sortWithinPartitions(*key)
+        else:
+            shares = rows.repartition(connections)
         try:
-            writer.jdbc(self.url, table, "append", self.properties)
+            shares.write.jdbc(self.url, table, "append", self.properties)
         except Py4JJavaError as error:
             refusal = self._refusal_behind(error.java_exception)
             if refusal is None:
@@ -130,7 +137,7 @@ class EmbeddedDatabase(Database):
         if not is_local(spark):
             raise RuntimeError(f"Executors cannot reach an embedded database; set {URL_SETTING}")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        super().__init__(spark, f"jdbc:derby:memory:{unique_name('pipeworks')}", connections=2)
+        super().__init__(spark, f"jdbc:derby:memory:{unique_name('pipeworks')}")
         spark._jvm.java.sql.DriverManager.getConnection(f"{self.url};create=true").close()
         self.execute(
             "CREATE FUNCTION code_points(text VARCHAR(32672)) RETURNS INT LANGUAGE JAVA PARAMETER STYLE JAVA "

@@ -27,9 +27,13 @@ def provider(file_format: str) -> str:
 
 
 def read_files(
-    spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | str | None = None, **options
+    spark: SparkSession,
+    path: str | None,
+    file_format: str = "parquet",
+    schema: StructType | str | None = None,
+    **options,
 ) -> DataFrame:
-    """Scan a file or folder. Without a ``schema``, the format and its ``options`` decide on one."""
+    """Scan a file or folder, or without a path any installed connector. A missing ``schema`` is left to the format."""
     return spark.read.load(path, provider(file_format), schema, **options)
 
 

@@ -38,10 +38,15 @@ class KeyedTable:
         if commit.version - commit.base_version >= self._max_upserts:
             self.versions.overwrite(self.read(), operation="COMPACT")
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current row of every key, as of a version or now."""
+    def read(self, version: int | None = None, *, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, as of a version or now.
+
+        With ``only``, just the keys in that table are resolved; while it is small, the other rows are not shuffled.
+        """
         commit = self.versions.commit(version)
         rows = self.versions.read_with_origin(commit.version)
+        if only is not None:
+            rows = rows.join(only, [rows[key].eqNullSafe(only[key]) for key in self.keys], "semi")
         if commit.version > commit.base_version:
             rows = last_per_key(rows, self.keys, self._order)
         return rows.drop(VERSION_COLUMN)

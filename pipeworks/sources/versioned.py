@@ -270,7 +270,7 @@ class VersionedTable:
 
 def read_manifest(spark: SparkSession, manifest: str, schema: StructType) -> DataFrame:
     """Read the files that a manifest lists, as another engine would: without the table's history. Adds ``file``."""
-    paths = [line.value for line in spark.read.text(manifest).toLocalIterator()]
+    paths = [line.value for line in spark.read.text(manifest).collect()]
     reader = spark.read.schema(schema)
     if paths:
         reader = reader.option("basePath", paths[0].rpartition(f"/{_FOLDER_COLUMN}=")[0])

@@ -14,7 +14,7 @@ from pipeworks.sources.keyed import KeyedTable
 from pipeworks.sources.versioned import Marks, VersionedTable
 from pipeworks.storage import cached
 from pipeworks.streaming.runs import Run
-from pipeworks.streaming.sinks import commit_batches, is_committed, replace_in
+from pipeworks.streaming.sinks import commit_batches, discard, is_committed, replace_in
 
 _CURRENT_DAY = "current_day"
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -58,7 +58,7 @@ def keep_trailing_totals(amounts: DataFrame, table: KeyedTable, days: int, run:
         is_new_day = newest is not None and (earlier is None or newest > earlier)
         today, sums = newest if is_new_day else earlier, fresh
         if table.exists():
-            stored = table.read() if is_new_day else table.read().join(fresh, keys, "semi")
+            stored = table.read(only=None if is_new_day else fresh)
             sums = stored.select(*keys, F.inline("days")).unionByName(fresh)
         updated = totals(sums.where(F.lit(today) - F.unix_date("day") < days))
         if is_new_day:
@@ -80,7 +80,7 @@ def append_and_count(
 
     def handle(batch: DataFrame, marks: Marks) -> None:
         if is_committed(log, marks):
-            batch.write.format("noop").mode("append").save()
+            discard(batch)
         else:
             log.append(batch, marks)
         added = log.read_written([log.commit()]).select(*by, F.lit(1).cast("bigint").alias("n"))

@@ -8,6 +8,7 @@ streams it is asked at the first start only, and its answer is kept with the che
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pipeworks.operators.joins import (
     TimeBand,
     interval_join,
     lookup_join,
+    needs_settling,
     salted_join,
     settle_unmatched,
     unsettled_interval_join,
@@ -70,9 +72,9 @@ def append_outer_join(
     joined = unsettled_interval_join(left, right, on, band, how, _pinned(left.sparkSession, run, find_hot_keys))
 
     def append(batch: DataFrame, marks: Marks) -> None:
-        # Settling reads the batch twice. Spark's cache misses one of the two reads and would run the join again.
-        with storage.staged(batch) as rows:
-            table.append(settle_unmatched(rows), marks)
+        # Caching is not enough here: Spark misses the cache for one of the two reads and runs the join again.
+        with storage.staged(batch) if needs_settling(batch, how) else nullcontext(batch) as rows:
+            table.append(settle_unmatched(rows, how), marks)
 
     return commit_batches(joined, table, append, run)
 

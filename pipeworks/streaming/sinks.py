@@ -45,12 +45,23 @@ def commit_batches(
     def handle(batch: DataFrame, batch_id: int) -> None:
         marks = {batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY): batch_id}
         if is_committed(table, marks):
-            # Stateful operators save their state only when their output is read to the end.
-            batch.write.format("noop").mode("append").save()
+            discard(batch)
         else:
             write(batch, marks)
 
-    return run.start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(handle))
+    return write_batches(rows, handle, run, output_mode)
+
+
+def write_batches(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], run: Run, output_mode: str = "append"
+) -> StreamingQuery:
+    """Use any batch writer, such as a keyed store's connector, as a sink. It must be able to take a batch twice."""
+    return run.start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(write))
+
+
+def discard(batch: DataFrame) -> None:
+    """Run a batch without storing it. Stateful operators save their state only if their output is read to the end."""
+    batch.write.format("noop").mode("append").save()
 
 
 def is_committed(table: VersionedTable, marks: Marks) -> bool:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pipeworks import storage
 from pipeworks.session import core_count
 from pipeworks.sources.files import provider, read_files
 from pipeworks.sources.tables import SCHEMAS, table_path
+from pipeworks.streaming.runs import Run, Start
 
 # A backlog is worked off in batches of this size, so that a failure never costs more than one of them.
 BATCH_BYTES_PER_CORE = 512 << 20
+# By default Spark ignores, without a word, an arriving file that was modified a week before the newest one.
+_ANY_AGE = "36500d"
 
 
 def stream_files(
@@ -18,20 +25,14 @@ def stream_files(
     path: str,
     file_format: str = "parquet",
     schema: StructType | str | None = None,
-    *,
-    archive: str | None = None,
     **options,
 ) -> DataFrame:
-    """Read the files of a folder as they arrive. Without a ``schema``, it is inferred from those there already.
-
-    With ``archive``, Spark moves each processed file below that folder once a later batch starts.
-    """
+    """Read the files of a folder as they arrive. Without a ``schema``, it is inferred from those there already."""
     if schema is None:
         schema = read_files(spark, path, file_format, **options).schema
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", core_count(spark) * BATCH_BYTES_PER_CORE)
-    if archive:
-        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
+    options.setdefault("maxFileAge", _ANY_AGE)
     return spark.readStream.load(path, provider(file_format), schema, **options)
 
 
@@ -39,3 +40,29 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the standard tables as a stream, from where it lies."""
     # A plain path would have to be a folder; as a pattern it may also be a single file.
     return stream_files(spark, table_path(folder, f"{{{name}}}"), schema=SCHEMAS[name])
+
+
+def start_on_landing_folder(
+    start: Start, spark: SparkSession, output: str, run: Run, *, source: str, archive: str | None = None
+) -> StreamingQuery:
+    """Start a job on the lines, in ``value``, of the files arriving in ``source``; move processed ones to ``archive``.
+
+    Spark archives a batch's files only when the next batch starts. A run that stops once it has caught up would leave
+    its last files behind, so it is awaited here, and the files that it was started on are moved afterwards.
+    """
+
+    def start_with(**options) -> StreamingQuery:
+        return start(stream_files(spark, source, "text", "value string", lineSep="\n", **options), output, run)
+
+    if not archive:
+        return start_with()
+    if run.interval:
+        return start_with(cleanSource="archive", sourceArchiveDir=archive)
+
+    waiting = [unquote(file) for file in spark.read.text(source).inputFiles()]
+    query = start_with()
+    query.awaitTermination()
+    storage.make_folder(spark, archive)
+    for file in waiting:
+        storage.move(spark, file, f"{archive}/{file.rpartition('/')[2]}")
+    return query

@@ -46,11 +46,14 @@ def test_a_change_closes_one_version_and_opens_another(current, delta):
     assert_same_rows(scd2_merge(scd2_initial(current, START), delta, ["id"], TODAY), expected)
 
 
-def test_a_rerun_leaves_the_stored_rows_unchanged(spark, tmp_path, current, delta):
-    def run() -> list[tuple]:
-        return rows_of(merge_history(VersionedTable(spark, str(tmp_path)), scd2_initial(current, START), delta, TODAY))
-
-    assert_same_rows(run(), run())
+def test_a_rerun_writes_nothing(spark, tmp_path, current, delta):
+    def run(changes) -> list[tuple]:
+        target = VersionedTable(spark, str(tmp_path))
+        return rows_of(merge_history(target, scd2_initial(current, START), changes, TODAY))
+
+    assert_same_rows(run(delta), run(delta))
+    assert VersionedTable(spark, str(tmp_path)).commit().version == 0
+    assert len(run(current)) == 6
 
 
 def test_catching_up_in_any_steps_equals_merging_day_by_day(spark, table, tmp_path):

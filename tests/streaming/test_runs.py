@@ -1,3 +1,4 @@
+import os
 import threading
 import time
 from dataclasses import replace
@@ -12,7 +13,7 @@ from pipeworks.sources.versioned import VersionedTable
 from pipeworks.streaming.progress import status_report
 from pipeworks.streaming.runs import Run, stop_gracefully, wait_for
 from pipeworks.streaming.sinks import append_to_folder, commit_batches
-from pipeworks.streaming.sources import stream_files
+from pipeworks.streaming.sources import start_on_landing_folder, stream_files
 from pipeworks.streaming.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, as_text, from_kafka_records, topic_at
 from tests.comparing import assert_same_rows, rows_of
 from tests.streaming.feeding import Feed
@@ -80,16 +81,39 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
-def test_processed_files_are_archived(spark, tmp_path):
-    landing, archive = tmp_path / "landing", tmp_path / "archive"
-    landing.mkdir()
-    for number in range(3):
-        (landing / f"{number}.json").write_text(f'{{"id": {number}}}\n\n')
-        lines = stream_files(spark, str(landing), "text", "value string", archive=str(archive))
-        messages.start_file_ingest(lines, f"{tmp_path}/output", Run(f"{tmp_path}/checkpoint")).awaitTermination()
-    eventually(lambda: list(archive.rglob("0.json")))
-    assert not (landing / "0.json").exists()
-    assert_same_rows(spark.read.json(f"{tmp_path}/output"), [("Unknown", number) for number in range(3)])
+@pytest.fixture
+def ingest(spark, tmp_path):
+    """Starts the file ingest on ``landing``, with ``archive`` and ``output`` beside it."""
+    (tmp_path / "landing").mkdir()
+    folders = {"source": f"{tmp_path}/landing", "archive": f"{tmp_path}/archive"}
+
+    def start(interval: str | None):
+        run = Run(f"{tmp_path}/checkpoint", interval)
+        return start_on_landing_folder(messages.start_file_ingest, spark, f"{tmp_path}/output", run, **folders)
+
+    return start
+
+
+def test_a_draining_run_archives_all_its_files_however_old(spark, tmp_path, ingest):
+    for number, modified in enumerate([time.time(), 86_400]):
+        file = tmp_path / "landing" / f"file {number}%.json"
+        file.write_text(f'{{"id": {number}}}\r\n\n')
+        os.utime(file, (modified, modified))
+        ingest(interval=None)
+        assert not file.exists() and (tmp_path / "archive" / file.name).exists()
+    assert_same_rows(spark.read.json(f"{tmp_path}/output"), [("Unknown", 0), ("Unknown", 1)])
+
+
+def test_a_running_ingest_archives_the_files_of_earlier_batches(tmp_path, ingest):
+    query = ingest(interval="0 seconds")
+    try:
+        for number in range(2):
+            (tmp_path / "arriving").write_text("{}")
+            (tmp_path / "arriving").rename(tmp_path / "landing" / f"{number}.json")
+            eventually((tmp_path / "checkpoint" / "commits" / str(number)).exists)
+        eventually(lambda: list((tmp_path / "archive").rglob("0.json")))
+    finally:
+        stop_gracefully(query)
 
 
 def test_a_stream_can_infer_its_schema_from_waiting_files(spark, tmp_path):

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from pipeworks import storage
-from pipeworks.session import temporary_settings
+from pipeworks.session import shuffle_width, size_shuffles_for, temporary_settings
 from tests.comparing import assert_same_rows
 
 
@@ -48,3 +48,12 @@ def test_temporary_settings_are_put_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert spark.conf.get("spark.pipeworks.example", None) is None
+
+
+def test_shuffles_are_fitted_to_the_input_unless_their_size_was_chosen(spark):
+    session = spark.newSession()
+    size_shuffles_for(session, 1 << 40)
+    assert shuffle_width(session) == 8
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles_for(session, 1 << 40)
+    assert shuffle_width(session) == 4096
