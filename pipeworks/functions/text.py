@@ -15,8 +15,11 @@ def is_blank(text: Column) -> Column:
 
 def cut_at(text: Column, *separators: str) -> Column:
     """The pieces between single-character ``separators``, empty pieces included."""
-    characters = "".join(f"\\x{{{ord(separator):x}}}" for separator in separators)
-    return F.split(text, f"[{characters}]")
+    # Splitting at one fixed character is much faster than at a character class.
+    first, *others = separators
+    for other in others:
+        text = F.replace(text, F.lit(other), F.lit(first))
+    return F.split(text, first if first.isalnum() else f"\\{first}")
 
 
 def piece(text: Column, separator: str, index: int) -> Column:

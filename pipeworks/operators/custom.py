@@ -19,6 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 Combiner = Callable[[pa.Table, pa.Table], Mapping[str, pa.Array | pa.ChunkedArray]]
 
 FOLD_ROWS = 200_000
+FLAT_MAP_BYTES = 1 << 20
 
 # This package's functions travel with the task, so that it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(pipeworks)
@@ -47,16 +48,25 @@ def map_slices(rows: DataFrame, function: Callable[[int, Batches], Batches], sch
     return rows.mapInArrow(lambda batches: function(TaskContext.get().partitionId(), batches), schema)
 
 
-def fold(rows: DataFrame, keys: Sequence[str], combine: Combiner) -> DataFrame:
+def fold(
+    rows: DataFrame,
+    keys: Sequence[str],
+    combine: Combiner,
+    *,
+    flat_map: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+    schema: StructType | str | None = None,
+) -> DataFrame:
     """Reduce the rows of each key, or all rows if there are no keys, with an associative, commutative function.
 
     Every task first folds its own rows, so only partial results are shuffled and a hot key weighs no more than others.
+    ``flat_map`` turns the input into the rows to fold, of ``schema``, right where they are folded: however many it
+    makes, they never pass between Python and the JVM.
     """
-    keys = list(keys)
+    keys, schema = list(keys), schema or rows.schema
 
     def fold_partly(batches: Batches) -> Batches:
         held = None
-        for chunk in _chunks(batches):
+        for chunk in _chunks(map(flat_map, _small_batches(batches)) if flat_map else batches):
             held = _fold_table(chunk if held is None else pa.concat_tables([held, chunk]), keys, combine)
             if held.num_rows > FOLD_ROWS // 2:
                 yield from held.to_batches()
@@ -73,9 +83,15 @@ def fold(rows: DataFrame, keys: Sequence[str], combine: Combiner) -> DataFrame:
         if unfinished is not None:
             yield from unfinished.to_batches()
 
-    partial = rows.mapInArrow(fold_partly, rows.schema)
+    partial = rows.mapInArrow(fold_partly, schema)
     gathered = partial.repartition(*keys).sortWithinPartitions(*keys) if keys else partial.repartition(1)
-    return gathered.mapInArrow(fold_sorted, rows.schema)
+    return gathered.mapInArrow(fold_sorted, schema)
+
+
+def _small_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        step = max(1, batch.num_rows * FLAT_MAP_BYTES // max(batch.nbytes, 1))
+        yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -119,4 +135,5 @@ def _group_numbers(table: pa.Table, keys: list[str]) -> np.ndarray:
     groups = np.zeros(table.num_rows, dtype=np.int64)
     for key in keys:
         groups = numbered(pa.array(groups * table.num_rows + numbered(table[key].combine_chunks())))
-    return groups
+    # NumPy sorts narrow integers in linear time.
+    return groups.astype(np.min_scalar_type(groups.max()))

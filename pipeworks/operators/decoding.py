@@ -73,12 +73,11 @@ def decode_csv(rows: DataFrame, column: str, schema: StructType | str, *, quoted
     text, schema = F.col(column).cast("string"), as_schema(schema)
     if quoted:
         as_text = StructType([StructField(field.name, StringType()) for field in schema])
-        pieces = F.from_csv(text, as_text.toDDL(), {"escape": '"'})
+        fields = with_fields(rows, F.from_csv(text, as_text.toDDL(), {"escape": '"'}))
     else:
-        pieces = F.struct(*(F.get(cut_at(text, ","), index).alias(field.name) for index, field in enumerate(schema)))
-    return with_fields(rows, pieces).withColumns(
-        {field.name: _typed(F.col(field.name), field.dataType) for field in schema}
-    )
+        by_position = F.struct(*(F.get("_pieces", index).alias(name) for index, name in enumerate(schema.names)))
+        fields = with_fields(rows.withColumn("_pieces", cut_at(text, ",")), by_position).drop("_pieces")
+    return fields.withColumns({field.name: _typed(F.col(field.name), field.dataType) for field in schema})
 
 
 def decode_json_arrays(

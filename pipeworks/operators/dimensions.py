@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipeworks.operators.aggregates import last_per_key
+from pipeworks.operators.skew import fits_broadcast
 
 START, END, ACTIVE = VALIDITY = ("s_dt", "e_dt", "is_active")
 OPEN_END = date(9999, 12, 31)
@@ -72,49 +73,34 @@ def scd2_replay(dimension: DataFrame, deltas: DataFrame, keys: Sequence[str], da
     """The dimension after merging one delta per ``day`` in ascending order; ``deltas`` has a row per key and day.
 
     All days are applied in one pass. A key's changes form a chain in which each lasts until the next, and only the
-    first has to be compared with the dimension. The chain has at most one link per day, however busy the key is.
-    Closed versions pass through without being shuffled.
+    first has to be compared with the dimension. However busy a key is, it has at most one change and one version per
+    day. Closed versions are not shuffled, and while the deltas are small, neither are those of untouched keys.
     """
     keys, tracked = list(keys), _attributes(deltas, [*keys, day])
-    values, by_day = F.struct(*tracked), Window.partitionBy(*keys).orderBy(day)
+    passed_on, active = dimension.where(~is_active()), dimension.where(is_active())
+    if fits_broadcast(changed_keys := deltas.select(*keys)):
+        passed_on = passed_on.unionByName(active.join(F.broadcast(changed_keys), keys, "anti"))
+        active = active.join(F.broadcast(changed_keys), keys, "semi")
+
+    values, of_key = F.struct(*tracked), Window.partitionBy(*keys)
     chain = (
-        deltas.withColumn("_before", F.lag(values).over(by_day))
+        deltas.withColumnRenamed(day, START)
+        .withColumn("_before", F.lag(values).over(of_key.orderBy(START)))
         .where(~values.eqNullSafe(F.col("_before")))
-        .select(*keys, F.struct(F.col(day).alias("day"), values.alias("values")).alias("_change"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_change")).alias("_changes"))
+        .withColumns({"_until": F.lead(START).over(of_key.orderBy(START)), "_is_first": F.isnull("_before")})
     )
-    version_columns = [*tracked, *VALIDITY]
-    active = dimension.where(is_active()).groupBy(*keys).agg(F.collect_list(F.struct(*version_columns)).alias("_open"))
-    merged = active.join(chain, keys, "full").select(*keys, F.inline(_versions_after(tracked)))
-    return dimension.where(~is_active()).unionByName(merged)
-
-
-def _versions_after(tracked: Sequence[str]) -> Column:
-    """A key's versions, given its active ones in ``_open`` and its chain of changes in ``_changes``."""
-    active, changes = F.col("_open"), F.col("_changes")
-    first, second = F.get(changes, 0), F.get(changes, 1)
-
-    def version(values: Column, start: Column, closed_on: Column, open_end: Column) -> Column:
-        return F.struct(
-            *(values[column].alias(column) for column in tracked),
-            start.alias(START),
-            F.coalesce(closed_on, open_end).alias(END),
-            F.when(closed_on.isNull(), "Y").otherwise("N").alias(ACTIVE),
-        )
-
-    def confirmed(row: Column) -> Column:
-        return F.struct(*(row[column].alias(column) for column in tracked)) == first["values"]
-
-    def carried_on(row: Column) -> Column:
-        return version(row, row[START], F.when(confirmed(row), second["day"]).otherwise(first["day"]), row[END])
-
-    def opened(change: Column, index: Column) -> Column:
-        return version(change["values"], change["day"], F.get(changes, index + 1)["day"], F.lit(OPEN_END))
-
-    first_new = F.when(F.exists(active, confirmed), 2).otherwise(1)
-    kept, added = F.transform(active, carried_on), F.slice(F.transform(changes, opened), first_new, F.size(changes))
-    return F.flatten(F.array_compact(F.array(kept, added)))
+    is_first, is_stored, first = F.col("_is_first"), F.isnull("_is_first"), F.col("_first")
+    # A stored version that the first change confirms takes that change's place in the chain.
+    is_confirmed = is_stored & (values == first["values"])
+    versions = (
+        active.unionByName(chain, allowMissingColumns=True)
+        .withColumn("_first", F.max(F.when(is_first, F.struct(values.alias("values"), START, "_until"))).over(of_key))
+        .withColumn("_has_confirmed", F.bool_or(is_confirmed).over(of_key))
+        .where(is_stored | ~(is_first & F.col("_has_confirmed")))
+    )
+    closed_on = F.when(is_confirmed, first["_until"]).when(is_stored, first[START]).otherwise(F.col("_until"))
+    validity = {END: F.coalesce(closed_on, END, F.lit(OPEN_END)), ACTIVE: F.nvl2(closed_on, F.lit("N"), F.lit("Y"))}
+    return passed_on.unionByName(versions.withColumns(validity).select(*dimension.columns))
 
 
 def _attributes(rows: DataFrame, keys: Sequence[str]) -> list[str]:

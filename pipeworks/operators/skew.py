@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType, VariantType
@@ -81,14 +82,14 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def row_hash(rows: DataFrame) -> Column:
     """A number that scatters rows, and that a task computes alike when it is run again after a failure.
 
-    In a batch, the input partition is mixed in to scatter identical rows too.
+    To scatter identical rows too, their origin is mixed in.
     """
     parts = [
         rows[field.name]
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    return F.xxhash64(F.lit(0) if rows.isStreaming else F.spark_partition_id(), *parts)
+    return F.xxhash64(_origin(rows), *parts)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -101,6 +102,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _origin(rows: DataFrame) -> Column:
+    """The input partition. A stream may be partitioned differently after a restart, so there it is the file, if any."""
+    if not rows.isStreaming:
+        return F.spark_partition_id()
+    try:
+        return rows.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return F.lit(0)
+
+
 def _piece_count(spark: SparkSession) -> int:
     return min(2 * shuffle_width(spark), MAX_PIECES)
 

@@ -14,7 +14,7 @@ from pipeworks.plans.phones.feeds import actions, is_action
 from pipeworks.sources.keyed import KeyedTable
 from pipeworks.sources.tables import read_table
 from pipeworks.sources.versioned import VersionedTable
-from pipeworks.streaming.aggregates import append_and_count, keep_sessions
+from pipeworks.streaming.aggregates import append_and_count, drop_repeats, keep_sessions
 from pipeworks.streaming.progress import progress_report
 from pipeworks.streaming.replay import drain, replay
 from pipeworks.streaming.runs import Run
@@ -55,7 +55,7 @@ def start_deduplication(events: DataFrame, output: str, run: Run) -> StreamingQu
     """
     timed = actions(events).dropna(subset="ts").withWatermark("ts", RESEND_HORIZON)
     log, counts = (VersionedTable(events.sparkSession, f"{output}/{name}") for name in ("actions", "counts"))
-    return append_and_count(timed.dropDuplicates(["phone_id", "ts"]), log, counts, ["action"], run)
+    return append_and_count(drop_repeats(timed, ["phone_id", "ts"]), log, counts, ["action"], run)
 
 
 def start_sessions(events: DataFrame, output: str, run: Run) -> StreamingQuery:

@@ -6,12 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pipeworks.functions.text import cut_at
-from pipeworks.operators.aggregates import named
 from pipeworks.operators.custom import Combiner, fold
 from pipeworks.plans import job
 from pipeworks.sources.keyed import KeyedTable
@@ -39,17 +38,21 @@ def start_word_count(texts: DataFrame, output: str, run: Run, *, changes_only: b
 
 def fold_texts(
     texts: DataFrame,
-    split: Callable[[Column], Column],
-    describe: Callable[[Column], Mapping[str, Column]],
+    split: Callable[[pa.Array], pa.Array],
+    describe: Callable[[pa.Array], Mapping[str, pa.Array]],
     combine: Combiner,
     keys: Sequence[str],
+    schema: str,
 ) -> DataFrame:
-    """Split each ``text`` into pieces, describe each piece by some columns, and combine those per key and overall.
+    """Split every ``text`` into pieces, describe those by the columns of ``schema``, and combine per key and overall.
 
     The overall row has null keys. It is folded from the keyed results, so the texts are read once.
     """
-    pieces = texts.select(F.explode(split(F.col("text"))).alias("piece"))
-    keyed = cut_lineage(fold(pieces.select(*named(describe(F.col("piece")))), keys, combine))
+
+    def described_pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(dict(describe(split(batch["text"]))))
+
+    keyed = cut_lineage(fold(texts.select("text"), keys, combine, flat_map=described_pieces, schema=schema))
     overall = fold(keyed.drop(*keys), [], combine)
     always_one_row = overall.agg(*(F.first(column).alias(column) for column in overall.columns))
     return keyed.unionByName(always_one_row, allowMissingColumns=True)
@@ -66,13 +69,18 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_length_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of words, their characters and the greatest word, for each word length and over all."""
 
-    def words(text: Column) -> Column:
-        return F.array_remove(cut_at(text, " ", "\n"), "")
+    def split(texts: pa.Array) -> pa.Array:
+        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ").flatten()
+        return pieces.filter(pc.not_equal(pieces, ""))
 
-    def describe(word: Column) -> dict[str, Column]:
-        length, one = F.length(word), F.lit(1)
-        counts = {"n_words": one.cast("bigint"), "n_chars": length.cast("bigint")}
-        return {"word_length": length, **counts, "last_word": word}
+    def describe(words: pa.Array) -> dict[str, pa.Array]:
+        lengths = pc.utf8_length(words)
+        return {
+            "word_length": lengths.cast(pa.int32()),
+            "n_words": pa.repeat(1, len(words)),
+            "n_chars": lengths.cast(pa.int64()),
+            "last_word": words,
+        }
 
     def combine(left: pa.Table, right: pa.Table) -> dict[str, pa.ChunkedArray]:
         return {
@@ -82,4 +90,5 @@ def word_length_fold(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     texts = on_all_cores(read_table(spark, data_dir, "documents").select("text"), data_dir, "documents")
-    return fold_texts(texts, words, describe, combine, ["word_length"]).fillna(0, ["n_words", "n_chars"])
+    schema = "word_length int, n_words bigint, n_chars bigint, last_word string"
+    return fold_texts(texts, split, describe, combine, ["word_length"], schema).fillna(0, ["n_words", "n_chars"])

@@ -1,4 +1,4 @@
-"""Totals that a stream keeps up to date in a stored table."""
+"""Sessions, totals and distinct rows that a stream keeps up to date in a stored table."""
 
 from __future__ import annotations
 
@@ -73,6 +73,18 @@ def keep_trailing_totals(amounts: DataFrame, table: KeyedTable, days: int, run:
     return commit_batches(amounts.select(*keys, "day", "amount").dropna(), table.versions, handle, run)
 
 
+def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, from the first batch that holds it; to be run in update mode.
+
+    A watermarked time among the ``keys`` bounds the state. Unlike ``dropDuplicates``, this removes copies before the
+    shuffle too, so a sender that repeats one row without end does not swamp a task.
+    """
+    values = [F.first(column).alias(column) for column in rows.columns if column not in keys]
+    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
+    groups = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return groups.agg(*values, in_one_batch.alias("_is_new")).where("_is_new").select(*rows.columns)
+
+
 def append_and_count(
     rows: DataFrame, log: VersionedTable, counts: VersionedTable, by: Sequence[str], run: Run
 ) -> StreamingQuery:
@@ -87,4 +99,4 @@ def append_and_count(
         so_far = added.unionByName(counts.read()) if counts.newest() else added
         counts.overwrite(so_far.groupBy(*by).agg(F.sum("n").alias("n")), marks)
 
-    return commit_batches(rows, counts, handle, run)
+    return commit_batches(rows, counts, handle, run, "update")

@@ -56,7 +56,10 @@ def test_a_rerun_writes_nothing(spark, tmp_path, current, delta):
     assert len(run(current)) == 6
 
 
-def test_catching_up_in_any_steps_equals_merging_day_by_day(spark, table, tmp_path):
+@pytest.mark.parametrize("large_deltas", [False, True])
+def test_catching_up_in_any_steps_equals_merging_day_by_day(spark, table, tmp_path, request, large_deltas):
+    if large_deltas:
+        request.getfixturevalue("without_broadcast")
     generator = random.Random(2)
 
     def values() -> tuple:
