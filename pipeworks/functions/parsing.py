@@ -47,10 +47,10 @@ def is_json(text: Column, opening: str = "{") -> Column:
     """Whether ``text`` is exactly one JSON object (or array, for ``[``), in single or double quotes.
 
     ``from_json`` cannot tell: it ignores trailing text and keeps the fields it met before a nested syntax error.
-    Counting the text and a second element as an array makes Spark's JSON scanner walk all of it.
+    Listing the keys of an object around the text makes Spark's JSON scanner walk all of it.
     """
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(text.rlike(rf"^\s*{re.escape(opening)}") & (elements == 2), F.lit(False))
+    keys = F.json_object_keys(F.concat(F.lit('{"_text":'), text, F.lit(',"_end":0}')))
+    return F.coalesce(text.rlike(rf"^\s*{re.escape(opening)}") & (keys == F.lit(["_text", "_end"])), F.lit(False))
 
 
 def _date(text: Column, pattern: str) -> Column:

@@ -86,7 +86,7 @@ def decode_json_arrays(
     """Replace documents that each hold a JSON array of objects by one row per element.
 
     A blank document or empty array gives no row. A broken one gives a single row of nulls with ``flag`` set.
-    Without a ``schema``, it is inferred from all documents.
+    A lone object counts as an array of one. Without a ``schema``, it is inferred from all documents.
     """
     schema = infer_element_schema(documents, column) if schema is None else as_schema(schema)
     text = F.col(column)

@@ -67,7 +67,7 @@ PAY_FILES_MULTILINE_LOAD = f"""
 SELECT file_name, {json_text("element", "name")} AS name, {json_text("element", "age")} AS age,
        {json_text("element", "salary")} AS salary, doc IS NULL AS corrupt
 FROM (
-    SELECT *, unnest(coalesce(json_extract(doc, '$[*]'), [NULL])) AS element
+    SELECT *, unnest(if(json_type(doc) = 'OBJECT', [doc], coalesce(json_extract(doc, '$[*]'), [NULL]))) AS element
     FROM (
         SELECT file_name, {as_json("raw_text")} AS doc FROM person_records
         WHERE file_format = 'json_array' AND NOT {is_blank("raw_text")}

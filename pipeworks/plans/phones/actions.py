@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -99,12 +101,9 @@ def phone_open_actions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the actions through a windowed count and return what the job reported about each batch."""
-
-    def start(events: DataFrame, output: str, run: Run) -> StreamingQuery:
-        return start_action_counts(events, output, run, size=MONITORED_WINDOW)
-
-    runs = replay(start, _stored_actions(spark, data_dir), F.col("batch_no")).runs
-    report = recode(progress_report(spark, list(runs.values())), "batch_id", dict(enumerate(runs)), "batch_no")
+    start = partial(start_action_counts, size=MONITORED_WINDOW)
+    _, query, progress = replay(start, _stored_actions(spark, data_dir), F.col("batch_no"))
+    report = recode(progress_report(spark, query, progress.values()), "batch_id", dict(enumerate(progress)), "batch_no")
     figures = ("input_rows", "updated_rows", "state_rows", "input_rate", "processing_rate", "falling_behind")
     return report.select(F.col("batch_no").cast("int"), *figures)
 

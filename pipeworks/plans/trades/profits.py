@@ -94,7 +94,7 @@ def trade_profit_window_updates(spark: SparkSession, data_dir: str) -> DataFrame
     replayed = _replay(spark, data_dir, start_window_updates)
     table = window_table(spark, replayed.output)
     upserts = table.upserts()
-    batch_of_version = {commit.version: batch_no for commit, batch_no in zip(upserts, replayed.runs)}
+    batch_of_version = {commit.version: batch_no for commit, batch_no in zip(upserts, replayed.progress)}
     updates = recode(table.versions.read_written(upserts), VERSION_COLUMN, batch_of_version, "batch_no")
     return updates.select(F.col("batch_no").cast("int"), "window_start", "window_end", "profit")
 

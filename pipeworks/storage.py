@@ -100,6 +100,11 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return _qualified(spark, path).startswith("file:")
 
 
+def moves_folders_atomically(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies on a real file system. An object store moves a folder file by file."""
+    return _qualified(spark, path).startswith(("file:", "hdfs:", "viewfs:", "abfs:", "abfss:"))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

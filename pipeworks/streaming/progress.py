@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pipeworks.sources.records import from_records
 
@@ -17,14 +18,16 @@ PROGRESS_SCHEMA = (
 )
 
 
-def progress_report(spark: SparkSession, runs: Sequence[StreamingQuery]) -> DataFrame:
-    """One row per recent batch with input, over the successive ``runs`` of one job.
+def progress_report(
+    spark: SparkSession, query: StreamingQuery, batches: Iterable[StreamingQueryProgress] | None = None
+) -> DataFrame:
+    """One row for each of a query's ``batches`` that had input; by default for its recent ones.
 
-    ``input_rate`` is the batch's rows per second since the batch before it started, in the same run or the last.
-    The job is ``falling_behind`` while that exceeds ``processing_rate``, and ``is_active`` until its last run ends.
+    ``input_rate`` is the batch's rows per second since the batch before it started. The job is ``falling_behind``
+    while that exceeds ``processing_rate``. ``is_active`` says whether it is still running.
     """
     records, previous_start = [], None
-    for progress in (progress for run in runs for progress in run.recentProgress):
+    for progress in query.recentProgress if batches is None else batches:
         start = datetime.fromisoformat(progress.timestamp)
         waited = (start - previous_start).total_seconds() if previous_start else 0
         input_rate = progress.numInputRows / waited if waited > 0 else _rate(progress.inputRowsPerSecond)
@@ -41,7 +44,7 @@ def progress_report(spark: SparkSession, runs: Sequence[StreamingQuery]) -> Data
                     "input_rate": input_rate,
                     "processing_rate": processing_rate,
                     "falling_behind": input_rate > processing_rate,
-                    "is_active": runs[-1].isActive,
+                    "is_active": query.isActive,
                 }
             )
     return from_records(spark, records, PROGRESS_SCHEMA)

@@ -13,20 +13,24 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pipeworks import storage
 from pipeworks.functions.numbers import floor_quotient
 from pipeworks.operators.skew import estimated_bytes
 from pipeworks.session import core_count
-from pipeworks.streaming.runs import Run, Start
+from pipeworks.streaming.runs import Run, Start, await_batch
 from pipeworks.streaming.sources import BATCH_BYTES_PER_CORE
 
 _DELIVERY = "_delivery"
 
 
 class Replay(NamedTuple):
+    """The path of a job's output, its stopped query, and what that reported about each delivery."""
+
     output: str
-    runs: dict[int, StreamingQuery]
+    query: StreamingQuery
+    progress: dict[int, StreamingQueryProgress]
 
 
 def drain(start: Start, stream: DataFrame) -> str:
@@ -37,37 +41,36 @@ def drain(start: Start, stream: DataFrame) -> str:
 
 
 def replay(start: Start, rows: DataFrame, delivery: Column, *, release_held_rows: bool = False) -> Replay:
-    """Feed ``rows`` to a job, one micro-batch per ascending integer ``delivery``; return its output and its runs.
+    """Feed ``rows`` to a job, one micro-batch per ascending integer ``delivery``.
 
-    For each delivery the job resumes from its checkpoint, catches up and stops, so it never sees half of one, even
-    where moving a folder is not atomic. ``release_held_rows`` ends with an idle batch, in which the final watermark
-    releases closed windows and unmatched rows.
+    ``release_held_rows`` ends with an empty batch, in which the last watermark releases closed windows and unmatched
+    rows. The job runs throughout if a folder can be moved in one step. On an object store it would see half a
+    delivery, so there it is stopped during each move. The watermark of two streams may then lag, as after any
+    restart: Spark saves only their common watermark and not each stream's own.
     """
     spark = rows.sparkSession
     folder = storage.work_folder(spark, "replay")
-    staged, landing, output = (f"{folder}/{name}" for name in ("staged", "landing", "output"))
-    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(staged)
-    prefix = f"{_DELIVERY}="
-    names = storage.list_names(spark, staged)
-    numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    landing, output = f"{folder}/landing", f"{folder}/output"
+    deliveries = _stage(rows, delivery, f"{folder}/staged", end_with_empty=release_held_rows)
 
     storage.make_folder(spark, landing)
     arrivals = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
-
-    def catch_up(idle_batches: bool) -> StreamingQuery:
-        query = start(arrivals, output, Run(f"{folder}/checkpoint", idle_batches=idle_batches))
-        query.awaitTermination()
-        return query
-
-    if not numbers:
-        # One empty batch, so that the job creates its output.
-        rows.write.parquet(landing, "append")
-        catch_up(idle_batches=False)
-    runs = {}
-    for number in numbers:
-        storage.move(spark, f"{staged}/{prefix}{number}", f"{landing}/{number}")
-        runs[number] = catch_up(idle_batches=release_held_rows and number == numbers[-1])
-    return Replay(output, runs)
+    interval = "0 seconds" if storage.moves_folders_atomically(spark, folder) else None
+    run, query, progress = Run(f"{folder}/checkpoint", interval, idle_batches=False), None, {}
+    try:
+        for batch_id, (number, path) in enumerate(deliveries.items()):
+            storage.move(spark, path, f"{landing}/{batch_id}")
+            if query is None or not query.isActive:
+                query = start(arrivals, output, run)
+            reported = await_batch(query, batch_id)
+            if number is not None:
+                progress[number] = reported
+            if interval is None:
+                query.awaitTermination()
+    finally:
+        if query is not None:
+            query.stop()
+    return Replay(output, query, progress)
 
 
 def time_spans(rows: DataFrame, time: str) -> Column:
@@ -78,3 +81,15 @@ def time_spans(rows: DataFrame, time: str) -> Column:
         return F.lit(0)
     spans = max(2, math.ceil(estimated_bytes(rows) / (core_count(rows.sparkSession) * BATCH_BYTES_PER_CORE)))
     return floor_quotient(micros - first, (last - first) // spans + 1)
+
+
+def _stage(rows: DataFrame, delivery: Column, folder: str, end_with_empty: bool) -> dict[int | None, str]:
+    """Write each delivery to a folder and list those in order. An empty one is added if asked or there is no other."""
+    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(folder)
+    prefix, names = f"{_DELIVERY}=", storage.list_names(rows.sparkSession, folder)
+    numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    deliveries = {number: f"{folder}/{prefix}{number}" for number in numbers}
+    if end_with_empty or not deliveries:
+        deliveries[None] = f"{folder}/empty"
+        rows.where(F.lit(False)).write.parquet(deliveries[None])
+    return deliveries

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from pipeworks import storage
 from pipeworks.session import SHUFFLE_PARTITIONS, core_count, is_local, temporary_settings
@@ -80,6 +81,19 @@ class Run:
 Start = Callable[[DataFrame, str, Run], StreamingQuery]
 
 
+def await_batch(query: StreamingQuery, batch_id: int) -> StreamingQueryProgress:
+    """Wait until a query has finished a batch, and return its report on it."""
+    while True:
+        was_active = query.isActive
+        # This can return early, on a look for input that began just before the input arrived.
+        query.processAllAvailable()
+        for progress in query.recentProgress:
+            if progress.batchId == batch_id and "addBatch" in progress.durationMs:
+                return progress
+        if not was_active:
+            raise RuntimeError(f"The query stopped before batch {batch_id}")
+
+
 def wait_for(queries: Sequence[StreamingQuery], stop: threading.Event | None = None) -> None:
     """Wait until all queries have ended or ``stop`` is set. If one fails, stop the others and raise its error."""
     stop = stop or threading.Event()

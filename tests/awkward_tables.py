@@ -85,10 +85,12 @@ CSV_LINES = [
 PAY_FILES = [
     "[{ 'name': 'Ann',\n 'age': 30,\n 'salary': '0100' },\n{ 'name': \"O'Neil\", 'age': '31' },\n{ 'salary': null }]\n",
     "[{ 'name': 'Ann', 'age': 30, 'salary': 12345678901234567890 }, { 'name': 'Ann', 'age': 30, 'salary': 5 }]",
+    "{ 'name': 'Alone' }",
     "[]\n",
     " \n",
     "[{ 'name': 'Cut', 'age': 30 },\n{ 'name': 'Of",
     "[{ 'name': 'Bare', 'salary': none }]",
+    "[{ 'name': 'Closed' }],\n{ 'name': 'Early' }]",
 ]
 
 ROWS = {
@@ -284,6 +286,9 @@ ROWS = {
         health(3, "q", "09:15"),
         health(3, "q", "09:15:01"),
         action(4, "r", None),
+        health(4, "s", "13:00"),
+        action(7, "s", "11:00"),
+        action(7, "s", "11:00:01"),
         action(7, "p", "10:40:01"),
     ],
     "staff": [

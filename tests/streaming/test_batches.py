@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pipeworks import storage
 from pipeworks.operators.joins import TimeBand
 from pipeworks.operators.skew import LEFT_PIECES, RIGHT_PIECES, HotKeys
 from pipeworks.plans.accounts import spending
@@ -38,12 +39,14 @@ def test_word_counts_publish_all_totals_or_the_changed_ones(spark, tmp_path, cha
     assert_same_rows(last_written(VersionedTable(spark, feed.output)), [("a", 2), ("c", 1), *untouched])
 
 
-def test_a_window_is_published_once_and_then_forgotten(spark, table):
+@pytest.mark.parametrize("keeps_running", [True, False])
+def test_a_window_is_published_once_and_then_forgotten(spark, table, monkeypatch, keeps_running):
+    monkeypatch.setattr(storage, "moves_folders_atomically", lambda *_: keeps_running)
     trades = [trade(1, "10-11"), trade(2, "10-12", "18"), trade(3, "10-41", "8", "sell"), trade(4, "10-13", "5")]
     messages = table(SCHEMAS["trade_messages"], *numbered(trades))
     replayed = replay(profits.start_closed_windows, messages, F.col("batch_no"))
     assert rows_of(spark.read.parquet(replayed.output)) == [(at("10:10"), at("10:15"), 28)]
-    progress = progress_report(spark, list(replayed.runs.values()))
+    progress = progress_report(spark, replayed.query, replayed.progress.values())
     assert rows_of(progress.select("state_rows", "late_rows", "is_active"))[2:] == [(2, 0, False), (1, 1, False)]
 
 
@@ -84,7 +87,8 @@ def test_enrichment_can_keep_only_matched_rows(spark, table, tmp_path, without_b
 
 
 @pytest.mark.parametrize("how", ["left", "right", "full"])
-def test_a_salted_outer_join_reports_each_unmatched_row_once(spark, table, how):
+def test_a_salted_outer_join_reports_each_unmatched_row_once_across_restarts(spark, table, monkeypatch, how):
+    monkeypatch.setattr(storage, "moves_folders_atomically", lambda *_: False)
     minutes = {"l": [0, 0, 3, 7, 20, 39, 55], "r": [1, 8, 8, 16, 33, 40, 41, 56, 57]}
     timed = [(side, key, minute) for side in minutes for key in ("hot", "cold") for minute in minutes[side]]
     events = table(
@@ -109,4 +113,4 @@ def test_a_salted_outer_join_reports_each_unmatched_row_once(spark, table, how):
     left, right = sides(events)
     plain = left.join(right.toDF("other", "r"), (F.col("key") == F.col("other")) & band.condition(), how)
     assert_same_rows(VersionedTable(spark, replayed.output).read(), plain.select(F.coalesce("key", "other"), "l", "r"))
-    assert replayed.runs[1].lastProgress.stateOperators[0].numRowsTotal == 2
+    assert replayed.query.lastProgress.stateOperators[0].numRowsTotal == 2
