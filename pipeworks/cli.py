@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -27,6 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in all_jobs().items():
             print(f"{name}: {_summary(job)}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("pipeworks").setLevel(logging.INFO)
         options.handle(build_session(f"pipeworks {options.command}"), options)
 
 

@@ -61,6 +61,8 @@ def salted_join(
 
     A key that needs ``a`` pieces on the left and ``b`` on the right gets a grid of ``a * b`` salts. A left row goes to
     one line of the grid and a right row to one column, so every pair meets exactly once. Other keys are not copied.
+
+    ``hot`` spares the search for hot keys. In an outer join, a key that it calls hot on one side must occur there.
     ``strategy`` is a hint for the right side: ``shuffle_hash`` spares both sorts if its partitions fit in memory.
     """
     _check_join_type(how, ("inner", *OUTER_JOINS, *FILTERING_JOINS))

@@ -8,6 +8,7 @@ The measuring is done on a sample. It only decides where rows are sent: results
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import AtomicType, StructType, VariantType
 
 from pipeworks.session import shuffle_width
 
+log = logging.getLogger(__name__)
+
 SAMPLE_ROWS_PER_PIECE = 100
 MAX_PIECES = 20_000
 MAX_BROADCAST_BYTES = 64 << 20
@@ -35,7 +38,9 @@ class HotKeys:
 
     @classmethod
     def fetch(cls, rows: DataFrame) -> HotKeys:
-        return cls(rows.limit(MAX_PIECES).toArrow(), rows.schema)
+        hot = cls(rows.limit(MAX_PIECES).toArrow(), rows.schema)
+        log.info("Spreading %d hot values of %s", len(hot), rows.columns[0])
+        return hot
 
     def __len__(self) -> int:
         return self.table.num_rows

@@ -10,6 +10,7 @@ One writer at a time is assumed.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -23,6 +24,8 @@ from pipeworks import storage
 from pipeworks.sources.files import list_files
 from pipeworks.sources.records import from_records
 
+log = logging.getLogger(__name__)
+
 CREATE, APPEND, OVERWRITE = "ErrorIfExists", "Append", "Overwrite"
 DEFAULT_RETENTION = timedelta(days=7)
 VERSION_COLUMN = "_version"
@@ -197,6 +200,7 @@ class VersionedTable:
         removed = [commit for commit in expired if commit.version in self._own_folders]
         for commit in removed:
             self._own_folders.pop(commit.version).remove()
+        log.info("Deleted the data of %d of the %d expired commits of %s", len(removed), len(expired), self.path)
         return removed
 
     def _commit(
@@ -236,6 +240,7 @@ class VersionedTable:
         )
         storage.publish(self.spark, self._entry_path(version), json.dumps(asdict(commit), default=str).encode())
         self._entries[version], self._own_folders[version] = commit, folder
+        log.info("%s is at version %d after writing %d rows", self.path, version, commit.rows_written)
         return commit
 
     def _live(self, version: int | None) -> list[Commit]:

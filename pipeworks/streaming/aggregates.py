@@ -34,8 +34,7 @@ def keep_sessions(
 
 
 def keep_trailing_totals(amounts: DataFrame, table: KeyedTable, days: int, run: Run) -> StreamingQuery:
-    """Keep each key's ``total`` over the trailing ``days``, and its ``last_day``, from a stream of keys, ``day`` and
-    ``amount``.
+    """Keep each key's ``total`` of ``amount`` over the trailing ``days``, and the ``last_day`` among its ``day``s.
 
     The current day is the greatest seen so far for any key. The table is the job's state: beside the total, a row has
     at most ``days`` daily sums. A batch within the current day rewrites only the keys it touches. One that starts a
@@ -47,7 +46,8 @@ def keep_trailing_totals(amounts: DataFrame, table: KeyedTable, days: int, run:
         return rows.groupBy(*keys, "day").agg(F.sum("amount").alias("amount"))
 
     def totals(rows: DataFrame) -> DataFrame:
-        return daily(rows.repartition(*keys)).groupBy(*keys).agg(
+        per_key = daily(rows.repartition(*keys)).groupBy(*keys)
+        return per_key.agg(
             F.sum("amount").alias("total"),
             F.max("day").alias("last_day"),
             F.collect_list(F.struct("day", "amount")).alias("days"),

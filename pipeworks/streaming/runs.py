@@ -87,7 +87,8 @@ def await_batch(query: StreamingQuery, batch_id: int) -> StreamingQueryProgress:
         was_active = query.isActive
         # This can return early, on a look for input that began just before the input arrived.
         query.processAllAvailable()
-        for progress in query.recentProgress:
+        last = query.lastProgress
+        for progress in [last] if last and last.batchId <= batch_id else query.recentProgress:
             if progress.batchId == batch_id and "addBatch" in progress.durationMs:
                 return progress
         if not was_active:
