@@ -17,6 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These three shorten the planning of each query and micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -61,12 +62,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
     """Apply session settings inside a ``with`` block and put the earlier values back afterwards."""
     earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        _apply(spark, settings)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        _apply(spark, earlier)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

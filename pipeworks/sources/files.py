@@ -37,9 +37,14 @@ def read_files(
     return spark.read.load(path, provider(file_format), schema, **options)
 
 
-def write_files(rows: DataFrame, path: str, file_format: str = "parquet", mode: str = "error", **options) -> None:
-    """Write a folder. If it exists, ``mode`` says whether to ``append``, ``ignore``, ``overwrite`` or fail."""
-    rows.write.save(path, provider(file_format), mode, **options)
+def write_files(
+    rows: DataFrame, path: str, file_format: str = "parquet", mode: str = "error", files: int | None = None, **options
+) -> None:
+    """Write a folder. If it exists, ``mode`` says whether to ``append``, ``ignore``, ``overwrite`` or fail.
+
+    ``files`` deals the rows evenly into that many files, at the cost of a shuffle.
+    """
+    (rows.repartition(files) if files else rows).write.save(path, provider(file_format), mode, **options)
 
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",", mode: str = "error", **options) -> None:

@@ -103,9 +103,11 @@ class VersionedTable:
 
     def newest(self) -> Commit | None:
         """The latest commit, or ``None`` if the table does not exist yet."""
-        version = max(self._entries or self._numbers_in("history"), default=-1)
-        while storage.exists(self.spark, self._entry_path(version + 1)):
-            version += 1
+        # Versions have no gaps, so the last is found by widening and narrowing steps, without listing them all.
+        version, step = max(self._entries, default=-1), 1
+        while step:
+            found = storage.exists(self.spark, self._entry_path(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
         return self._entry(version) if version >= 0 else None
 
     def commit(self, version: int | None = None) -> Commit:
@@ -196,7 +198,7 @@ class VersionedTable:
         """
         expired = self.expired_commits(retention)
         if len(expired) > self._first_readable():
-            storage.publish(self.spark, f"{self.path}/retained-from/{len(expired):020}.json", b"{}")
+            storage.publish(self.spark, f"{self.path}/retained-from/{len(expired)}", b"")
         removed = [commit for commit in expired if commit.version in self._own_folders]
         for commit in removed:
             self._own_folders.pop(commit.version).remove()
@@ -254,11 +256,8 @@ class VersionedTable:
         return commit
 
     def _first_readable(self) -> int:
-        return max(self._numbers_in("retained-from"), default=0)
-
-    def _numbers_in(self, folder: str) -> list[int]:
-        names = storage.list_names(self.spark, f"{self.path}/{folder}")
-        return [int(name.removesuffix(".json")) for name in names if re.fullmatch(r"\d+\.json", name)]
+        markers = storage.list_names(self.spark, f"{self.path}/retained-from")
+        return max((int(name) for name in markers if name.isdigit()), default=0)
 
     def _entry(self, version: int) -> Commit:
         if version not in self._entries:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pipeworks.operators.aggregates import named
-from pipeworks.session import temporary_settings
 from pipeworks.sources.keyed import KeyedTable
 from pipeworks.sources.versioned import Marks, VersionedTable
 from pipeworks.storage import cached
@@ -29,8 +29,8 @@ def keep_sessions(
     """
     sessions = rows.groupBy(*keys, F.session_window(time, gap)).agg(*named(aggregates))
     bounds = named({"session_start": F.col("session_window.start"), "session_end": F.col("session_window.end")})
-    with temporary_settings(rows.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        return replace_in(sessions.select(*keys, *bounds, *aggregates), table, run)
+    run = replace(run, settings={**_MERGE_BEFORE_SHUFFLE, **run.settings})
+    return replace_in(sessions.select(*keys, *bounds, *aggregates), table, run)
 
 
 def keep_trailing_totals(amounts: DataFrame, table: KeyedTable, days: int, run: Run) -> StreamingQuery:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import signal
 import threading
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,6 +16,8 @@ from pipeworks import storage
 from pipeworks.session import SHUFFLE_PARTITIONS, core_count, is_local, temporary_settings
 
 _POLL_SECONDS = 0.05
+# Two threads must not take each other's temporary settings for the ones to put back.
+_STARTING = threading.Lock()
 
 # By default Spark drops late rows by the watermark of one batch earlier, so that the outcome depends on whether an
 # idle batch happened to run. With one stateful operator per query, the watermark covers all earlier batches.
@@ -44,6 +46,7 @@ class Run:
     Without an ``interval`` the query takes what has arrived and stops. With one, such as ``1 minute``, it starts a
     batch that often; ``0 seconds`` runs batches back to back. With ``continuous`` it handles records one by one and
     saves its progress every ``interval``. ``idle_batches`` lets a watermark release rows although no input came.
+    ``settings`` are Spark settings for this query alone.
     """
 
     checkpoint: str
@@ -51,6 +54,7 @@ class Run:
     continuous: bool = False
     idle_batches: bool = True
     name: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def branch(self, name: str) -> Run:
         """The run of one of an application's several queries, with its own name and checkpoint."""
@@ -64,7 +68,7 @@ class Run:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. It takes a copy of the session's settings, so the session itself is left as it was."""
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**self.trigger())
-        with temporary_settings(spark, self._settings(spark)):
+        with _STARTING, temporary_settings(spark, self._settings(spark)):
             return writer.start(queryName=self.name)
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
@@ -74,6 +78,7 @@ class Run:
             **_PROMPT_WATERMARK,
             SHUFFLE_PARTITIONS: str(_state_partitions(spark)),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.idle_batches).lower(),
+            **self.settings,
         }
 
 

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -13,6 +14,22 @@ def statement_for(job) -> str | None:
     return getattr(import_module(f"{package}.sql"), job.__name__.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected cases side by side, each in a session of its own: on tiny tables one job leaves cores idle."""
+
+    def compare(job, folder: str) -> None:
+        assert_matches_sql(job(spark.newSession(), folder), folder, statement_for(job))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+
+
+@pytest.mark.parametrize("tables", ["generated_dir", "awkward_dir"])
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_for(job)])
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement_for(job))
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

@@ -129,3 +129,9 @@ def test_pay_files_are_read_whole(spark, tmp_path):
 def test_an_empty_partitioned_folder_keeps_its_columns(spark, table, tmp_path):
     files.write_partitioned(table("id int, day date"), f"{tmp_path}/empty", ["day"], "orc")
     assert spark.sql(f"FROM {files.files_in_sql(f'{tmp_path}/empty', 'orc')} SELECT *").columns == ["id", "day"]
+
+
+def test_the_number_of_files_can_be_set(spark, tmp_path):
+    files.write_files(spark.range(0, 100, 1, 7), f"{tmp_path}/three", "json", files=3)
+    assert len(data_files(tmp_path / "three")) == 3
+    assert_same_rows(files.read_files(spark, f"{tmp_path}/three", "json", samplingRatio=0.5), spark.range(100))

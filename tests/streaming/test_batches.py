@@ -42,10 +42,10 @@ def test_word_counts_publish_all_totals_or_the_changed_ones(spark, tmp_path, cha
 @pytest.mark.parametrize("keeps_running", [True, False])
 def test_a_window_is_published_once_and_then_forgotten(spark, table, monkeypatch, keeps_running):
     monkeypatch.setattr(storage, "moves_folders_atomically", lambda *_: keeps_running)
-    trades = [trade(1, "10-11"), trade(2, "10-12", "18"), trade(3, "10-41", "8", "sell"), trade(4, "10-13", "5")]
+    trades = [trade(1, "07-55", "1"), trade(2, "07-59", "2"), trade(3, "08-15", "4"), trade(4, "07-57", "8")]
     messages = table(SCHEMAS["trade_messages"], *numbered(trades))
     replayed = replay(profits.start_closed_windows, messages, F.col("batch_no"))
-    assert rows_of(spark.read.parquet(replayed.output)) == [(at("10:10"), at("10:15"), 28)]
+    assert rows_of(spark.read.parquet(replayed.output)) == [(at("07:55"), at("08:00"), 3)]
     progress = progress_report(spark, replayed.query, replayed.progress.values())
     assert rows_of(progress.select("state_rows", "late_rows", "is_active"))[2:] == [(2, 0, False), (1, 1, False)]
 
@@ -58,12 +58,12 @@ def test_trailing_totals_forget_old_purchases_and_idle_accounts(spark, tmp_path)
         return sorted(rows_of(spending.spending_table(spark, feed.output).read().select("accno", "total")))
 
     assert buy("a", None, 30) == []
-    assert buy("a", 200, 20) == [("a", 200)]
-    assert buy("b", 800, 18) == [("a", 200), ("b", 800)]
-    assert last_written(VersionedTable(spark, feed.output)) == [("b", 800, date(2024, 4, 18))]
-    assert buy("a", 300, 25) == [("a", 500)]
-    assert buy("a", 999, 18) == [("a", 500)]
-    assert buy("c", 100, 27) == [("a", 300), ("c", 100)]
+    assert buy("a", 1, 11) == [("a", 1)]
+    assert buy("b", 2, 10) == [("a", 1), ("b", 2)]
+    assert last_written(VersionedTable(spark, feed.output)) == [("b", 2, date(2024, 4, 10))]
+    assert buy("a", 4, 17) == [("a", 5)]
+    assert buy("a", 8, 10) == [("a", 5)]
+    assert buy("c", 16, 18) == [("a", 4), ("c", 16)]
 
 
 def test_rows_are_logged_and_counted_once_if_the_job_dies_in_between(spark, tmp_path, monkeypatch):
