@@ -12,6 +12,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from pipeworks.operators.decoding import select_once
 
+SchemaFile = str | Path | Traversable
+
 SPARK_TYPES = {"int": "int", "long": "bigint", "string": "string", "bytes": "binary"}
 
 # A number is stored in groups of seven bits, lowest first, one per byte. All but its last byte have the high bit set.
@@ -48,9 +51,10 @@ class AvroField:
         return 2 if self.type == "long" else 1
 
 
-def load_schema(path: str | Path) -> list[AvroField]:
+def load_schema(file: SchemaFile) -> list[AvroField]:
     """The fields of the record described by an ``.avsc`` file."""
-    return [_field(entry["name"], entry["type"]) for entry in json.loads(Path(path).read_text("utf-8"))["fields"]]
+    text = (Path(file) if isinstance(file, str) else file).read_text(encoding="utf-8")
+    return [_field(entry["name"], entry["type"]) for entry in json.loads(text)["fields"]]
 
 
 def encode_avro(rows: DataFrame, message: str, fields: Sequence[AvroField]) -> DataFrame:

@@ -6,14 +6,12 @@ a message that cannot be read is passed on as a person of nulls, so that none is
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pipeworks.functions.text import csv_line, is_blank
-from pipeworks.operators.avro import decode_avro, encode_avro, load_schema
+from pipeworks.operators.avro import SchemaFile, decode_avro, encode_avro, load_schema
 from pipeworks.operators.decoding import decode_csv, decode_json
 from pipeworks.plans import job
 from pipeworks.plans.people.records import PERSON_AVRO_SCHEMA, PERSON_FIELDS, PERSON_SCHEMA, dropped_text
@@ -51,20 +49,20 @@ def start_csv_relay(messages: DataFrame, output: str, run: Run) -> StreamingQuer
 
 
 def start_avro_publisher(
-    messages: DataFrame, output: str, run: Run, *, schema_file: str | Path = PERSON_AVRO_SCHEMA
+    messages: DataFrame, output: str, run: Run, *, schema_file: SchemaFile = PERSON_AVRO_SCHEMA
 ) -> StreamingQuery:
     """Send JSON messages on as Avro."""
     people = encode_avro(_typed_rows(messages), "avro", load_schema(schema_file))
     return topic_at(output).publish(_keyed_by_name(people, F.col("avro")), run)
 
 
-def decode_avro_people(messages: DataFrame, schema_file: str | Path = PERSON_AVRO_SCHEMA) -> DataFrame:
+def decode_avro_people(messages: DataFrame, schema_file: SchemaFile = PERSON_AVRO_SCHEMA) -> DataFrame:
     """A table or stream of Avro messages as typed rows. ``decoded`` is false for a damaged message."""
     return decode_avro(messages.select("msg_id", "value"), "value", load_schema(schema_file))
 
 
 def start_avro_consumer(
-    messages: DataFrame, output: str, run: Run, *, schema_file: str | Path = PERSON_AVRO_SCHEMA
+    messages: DataFrame, output: str, run: Run, *, schema_file: SchemaFile = PERSON_AVRO_SCHEMA
 ) -> StreamingQuery:
     """Append Avro messages to a folder as typed rows."""
     return append_to_folder(decode_avro_people(messages, schema_file), output, run)

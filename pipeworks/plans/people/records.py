@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ PERSON_SCHEMA = "id bigint, name string, city string, country string"
 NAMED_PERSON_SCHEMA = f"{PERSON_SCHEMA}, nameextention struct<middlename: string, suname: string>"
 CAR_OWNER_SCHEMA = f"{NAMED_PERSON_SCHEMA}, cars array<struct<name: string, model: bigint>>"
 
-PERSON_AVRO_SCHEMA = Path(__file__).with_name("person.avsc")
+PERSON_AVRO_SCHEMA = resources.files(__package__) / "person.avsc"
 
 
 def dropped_text(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:

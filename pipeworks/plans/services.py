@@ -46,9 +46,9 @@ def _on_text_messages(start: Start, spark: SparkSession, output: str, run: Run,
 
 
 def _with_avro_schema(
-    start: Callable, spark: SparkSession, output: str, run: Run, *, source: str, schema: str = str(PERSON_AVRO_SCHEMA)
+    start: Callable, spark: SparkSession, output: str, run: Run, *, source: str, schema: str | None = None
 ):
-    return start(topic_at(source).stream(spark), output, run, schema_file=schema)
+    return start(topic_at(source).stream(spark), output, run, schema_file=schema or PERSON_AVRO_SCHEMA)
 
 
 def _with_low_latency(start: Start, spark: SparkSession, output: str, run: Run, *, source: str):
