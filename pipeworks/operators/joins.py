@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipeworks.functions.numbers import floor_quotient
-from pipeworks.operators.skew import LEFT_PIECES, RIGHT_PIECES, HotKeys, attach, find_hot_keys, fits_broadcast, row_hash
+from pipeworks.operators.skew import LEFT_SALTS, RIGHT_SALTS, HotKeys, attach, find_hot_keys, fits_broadcast, row_hash
 
 OUTER_JOINS = ("left", "right", "full")
 FILTERING_JOINS = ("semi", "anti")
@@ -59,7 +59,7 @@ def salted_join(
 ) -> DataFrame:
     """Join two large tables, sharing each hot key among as many tasks as its size calls for.
 
-    A key that needs ``a`` pieces on the left and ``b`` on the right gets a grid of ``a * b`` salts. A left row goes to
+    A key that needs ``a`` salts on the left and ``b`` on the right gets a grid of ``a * b`` of them. A left row goes to
     one line of the grid and a right row to one column, so every pair meets exactly once. Other keys are not copied.
 
     ``hot`` spares the search for hot keys. In an outer join, a key that it calls hot on one side must occur there.
@@ -173,9 +173,9 @@ def _salt(
     left: DataFrame, right: DataFrame, hot: HotKeys, null_safe: bool = False, copy_left: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     grid = hot.frame(left.sparkSession)
-    keys = grid.drop(LEFT_PIECES, RIGHT_PIECES).columns
-    lines = F.coalesce(LEFT_PIECES, F.lit(1))
-    columns = F.coalesce(RIGHT_PIECES, F.lit(1)) if copy_left else F.lit(1)
+    keys = grid.drop(LEFT_SALTS, RIGHT_SALTS).columns
+    lines = F.coalesce(LEFT_SALTS, F.lit(1))
+    columns = F.coalesce(RIGHT_SALTS, F.lit(1)) if copy_left else F.lit(1)
     can_match = F.lit(True) if null_safe else reduce(and_, map(F.isnotnull, keys))
 
     def place(rows: DataFrame, own: Column, other: Column, own_step: Column, other_step: Column, copies: str):
@@ -184,7 +184,7 @@ def _salt(
             .withColumn(copies, F.when(can_match, other).otherwise(1))
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
             .withColumn(_SALT, F.pmod(_SALT, own) * own_step + F.col("_copy") * other_step)
-            .drop("_copy", LEFT_PIECES, RIGHT_PIECES)
+            .drop("_copy", LEFT_SALTS, RIGHT_SALTS)
         )
 
     return (

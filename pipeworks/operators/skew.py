@@ -24,9 +24,11 @@ log = logging.getLogger(__name__)
 
 SAMPLE_ROWS_PER_PIECE = 100
 MAX_PIECES = 20_000
+# Salts land on tasks at random, and several small ones add up more evenly than one large one.
+SALTS_PER_PIECE = 4
 MAX_BROADCAST_BYTES = 64 << 20
 
-LEFT_PIECES, RIGHT_PIECES, CUTS = "_left_pieces", "_right_pieces", "_cuts"
+LEFT_SALTS, RIGHT_SALTS, CUTS = "_left_salts", "_right_salts", "_cuts"
 
 
 @dataclass(frozen=True)
@@ -57,13 +59,13 @@ def load_sample(rows: DataFrame) -> DataFrame:
 
 
 def find_hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> HotKeys:
-    """The hot keys of a join, with the number of pieces that each needs on either side."""
-    return _count_pieces(keys, load_sample(_both_sides(keys, left, right)))
+    """The hot keys of a join, with the number of salts that each needs on either side."""
+    return _count_salts(keys, load_sample(_both_sides(keys, left, right)))
 
 
 def hot_keys_in_sample(keys: Sequence[str], left: DataFrame, right: DataFrame) -> HotKeys:
     """Like ``find_hot_keys``, for sides made from one ``load_sample``. This spares decoding all of the input."""
-    return _count_pieces(keys, _both_sides(keys, left, right))
+    return _count_salts(keys, _both_sides(keys, left, right))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0) -> HotKeys:
@@ -108,13 +110,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _origin(rows: DataFrame) -> Column:
-    """The input partition. A stream may be partitioned differently after a restart, so there it is the file, if any."""
+    """The input partition. A stream's partitions may differ after a restart, so there it is the place in a file."""
     if not rows.isStreaming:
         return F.spark_partition_id()
     try:
-        return rows.metadataColumn("_metadata")["file_name"]
+        file = rows.metadataColumn("_metadata")
     except AnalysisException:
         return F.lit(0)
+    known = rows.select(file).schema[0].dataType.names
+    return F.struct(*(file[name] for name in ("file_name", "row_index") if name in known))
 
 
 def _piece_count(spark: SparkSession) -> int:
@@ -126,14 +130,15 @@ def _both_sides(keys: Sequence[str], left: DataFrame, right: DataFrame | None) -
     return rows if right is None else rows.unionByName(right.select(*keys, F.lit(False).alias("_is_left")))
 
 
-def _count_pieces(keys: Sequence[str], sample: DataFrame) -> HotKeys:
-    def pieces(on_side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(on_side) / SAMPLE_ROWS_PER_PIECE), F.lit(1))
+def _count_salts(keys: Sequence[str], sample: DataFrame) -> HotKeys:
+    def salts(on_side: Column) -> Column:
+        size = F.count_if(on_side) / SAMPLE_ROWS_PER_PIECE
+        return F.when(size > 1, F.ceil(size * SALTS_PER_PIECE)).otherwise(1)
 
-    left, right = pieces(F.col("_is_left")), pieces(~F.col("_is_left"))
-    # A key that is hot on both sides gains nothing from more salts than there are pieces, and would be copied more.
-    excess = F.sqrt(F.greatest(left * right / _piece_count(sample.sparkSession), F.lit(1)))
+    left, right = salts(F.col("_is_left")), salts(~F.col("_is_left"))
+    # A key that is hot on both sides gains nothing from more salts than fill all tasks, and would be copied more.
+    excess = F.sqrt(F.greatest(left * right / (_piece_count(sample.sparkSession) * SALTS_PER_PIECE), F.lit(1)))
     counted = sample.groupBy(*keys).agg(
-        F.ceil(left / excess).alias(LEFT_PIECES), F.ceil(right / excess).alias(RIGHT_PIECES)
+        F.ceil(left / excess).alias(LEFT_SALTS), F.ceil(right / excess).alias(RIGHT_SALTS)
     )
-    return HotKeys.fetch(counted.where(F.greatest(LEFT_PIECES, RIGHT_PIECES) > 1))
+    return HotKeys.fetch(counted.where(F.greatest(LEFT_SALTS, RIGHT_SALTS) > 1))

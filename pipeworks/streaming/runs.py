@@ -88,14 +88,18 @@ Start = Callable[[DataFrame, str, Run], StreamingQuery]
 
 def await_batch(query: StreamingQuery, batch_id: int) -> StreamingQueryProgress:
     """Wait until a query has finished a batch, and return its report on it."""
+
+    def is_report(progress: StreamingQueryProgress | None) -> bool:
+        return progress is not None and progress.batchId == batch_id and "addBatch" in progress.durationMs
+
     while True:
         was_active = query.isActive
         # This can return early, on a look for input that began just before the input arrived.
         query.processAllAvailable()
         last = query.lastProgress
-        for progress in [last] if last and last.batchId <= batch_id else query.recentProgress:
-            if progress.batchId == batch_id and "addBatch" in progress.durationMs:
-                return progress
+        report = last if is_report(last) else next(filter(is_report, query.recentProgress), None)
+        if report is not None:
+            return report
         if not was_active:
             raise RuntimeError(f"The query stopped before batch {batch_id}")
 

@@ -38,6 +38,8 @@ def stream_files(
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of the standard tables as a stream, from where it lies."""
+    if not storage.exists(spark, table_path(folder, name)):
+        raise FileNotFoundError(table_path(folder, name))
     # A plain path would have to be a folder; as a pattern it may also be a single file.
     return stream_files(spark, table_path(folder, f"{{{name}}}"), schema=SCHEMAS[name])
 

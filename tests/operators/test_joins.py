@@ -21,8 +21,8 @@ def sides(spark):
 
 def test_hot_keys_are_found_on_either_side(sides):
     hot = find_hot_keys(["key"], *sides).table.to_pylist()
-    assert {row["key"] for row in hot if row["_left_pieces"] > 1} == {"left", "both", "left only", None}
-    assert {row["key"] for row in hot if row["_right_pieces"] > 1} == {"right", "both", "right only"}
+    assert {row["key"] for row in hot if row["_left_salts"] > 1} == {"left", "both", "left only", None}
+    assert {row["key"] for row in hot if row["_right_salts"] > 1} == {"right", "both", "right only"}
 
 
 @pytest.mark.parametrize("null_safe", [False, True])

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pipeworks import storage
 from pipeworks.operators.joins import TimeBand
-from pipeworks.operators.skew import LEFT_PIECES, RIGHT_PIECES, HotKeys
+from pipeworks.operators.skew import LEFT_SALTS, RIGHT_SALTS, HotKeys, row_hash
 from pipeworks.plans.accounts import spending
 from pipeworks.plans.phones import actions, health
 from pipeworks.plans.trades import profits
@@ -19,7 +19,8 @@ from pipeworks.sources.tables import SCHEMAS
 from pipeworks.sources.versioned import VersionedTable
 from pipeworks.streaming.joins import append_outer_join
 from pipeworks.streaming.progress import progress_report
-from pipeworks.streaming.replay import replay
+from pipeworks.streaming.replay import drain, replay
+from pipeworks.streaming.sinks import append_to_folder
 from tests import awkward_tables
 from tests.awkward_tables import action, numbered, trade
 from tests.building import at
@@ -86,6 +87,15 @@ def test_enrichment_can_keep_only_matched_rows(spark, table, tmp_path, without_b
     assert rows_of(spark.read.parquet(feed.output).groupBy("phone_id", "matched").count()) == [("hot", True, 600)]
 
 
+def test_identical_streamed_rows_are_scattered_alike_in_every_run(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "n int")
+    feed.deliver([(1,)] * 50)
+    stream = feed.stream()
+    hashes = stream.withColumn("n", row_hash(stream))
+    runs = [rows_of(spark.read.parquet(drain(append_to_folder, hashes))) for _ in range(2)]
+    assert len(set(runs[0])) == 50 and runs[0] == runs[1]
+
+
 @pytest.mark.parametrize("how", ["left", "right", "full"])
 def test_a_salted_outer_join_reports_each_unmatched_row_once_across_restarts(spark, table, monkeypatch, how):
     monkeypatch.setattr(storage, "moves_folders_atomically", lambda *_: False)
@@ -97,7 +107,7 @@ def test_a_salted_outer_join_reports_each_unmatched_row_once_across_restarts(spa
         *((side, "flush", at("23:00"), 1) for side in minutes),
     )
     band = TimeBand("l", "r", timedelta(minutes=2))
-    grid = pa.table({"key": ["hot"], LEFT_PIECES: [2], RIGHT_PIECES: [3]})
+    grid = pa.table({"key": ["hot"], LEFT_SALTS: [2], RIGHT_SALTS: [3]})
     answers = [HotKeys(grid, from_arrow_schema(grid.schema))]
 
     def sides(rows):

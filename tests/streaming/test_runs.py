@@ -13,7 +13,7 @@ from pipeworks.sources.versioned import VersionedTable
 from pipeworks.streaming.progress import status_report
 from pipeworks.streaming.runs import Run, stop_gracefully, wait_for
 from pipeworks.streaming.sinks import append_to_folder, commit_batches
-from pipeworks.streaming.sources import start_on_landing_folder, stream_files
+from pipeworks.streaming.sources import start_on_landing_folder, stream_files, stream_table
 from pipeworks.streaming.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, as_text, from_kafka_records, topic_at
 from tests.comparing import assert_same_rows, rows_of
 from tests.streaming.feeding import Feed
@@ -121,6 +121,11 @@ def test_a_stream_can_infer_its_schema_from_waiting_files(spark, tmp_path):
     assert stream_files(spark, str(tmp_path), "json").dtypes == [("id", "bigint"), ("name", "string")]
 
 
+def test_a_missing_table_is_not_taken_for_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="staff.parquet"):
+        stream_table(spark, str(tmp_path), "staff")
+
+
 def test_relaying_a_relayed_batch_changes_nothing(spark, table, tmp_path):
     topic = FolderTopic(str(tmp_path))
     received = table(MESSAGE_SCHEMA, (1, None, '{"x": 1, "name": "é\\u001f\\t", "id": 2}'.encode()))

@@ -11,7 +11,8 @@ from pipeworks.plans import all_jobs
 from pipeworks.plans.services import SERVICES
 from pipeworks.sources.tables import read_table, table_path
 from pipeworks.sources.versioned import VersionedTable, VersionNotFound
-from pipeworks.streaming.topics import as_messages
+from pipeworks.streaming.topics import FolderTopic, as_messages
+from tests.awkward_tables import host, login, numbered
 from tests.comparing import rows_of
 from tests.streaming.test_runs import eventually
 
@@ -86,6 +87,18 @@ def test_every_service_drains_its_input(spark, command, inputs, tmp_path, servic
     assert spark.read.load(list(map(str, written)), written[0].suffix[1:]).count() > 0
 
 
+def test_a_service_spreads_a_hot_host_of_its_backlog(spark, command, table, tmp_path):
+    def send(topic: str, messages: list[tuple]) -> str:
+        rows = table("msg_id bigint, batch_no int, topic string, payload string", *numbered(messages))
+        FolderTopic(f"{tmp_path}/{topic}").send(as_messages(rows, "msg_id", None, F.col("payload")))
+        return f"--{topic}={tmp_path}/{topic}"
+
+    topics = send("hosts", [host(1, "1", "10-00")]), send("logins", [login(1, "1", "10-05")] * 400)
+    command("stream", "host-logins", *topics, f"--output={tmp_path}/out", f"--checkpoint={tmp_path}/state", "--drain")
+    pairs = spark.read.parquet(f"{tmp_path}/out")
+    assert pairs.count() == 400 and pairs.select("_metadata.file_name").distinct().count() > 2
+
+
 def test_a_table_is_inspected_and_restored(spark, command, tmp_path, capsys):
     table = VersionedTable(spark, f"{tmp_path}/table")
     table.create(spark.range(1))

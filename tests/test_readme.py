@@ -1,10 +1,19 @@
 import re
 from pathlib import Path
 
+from pipeworks.plans import all_jobs
+
+ROOT = Path(__file__).parent.parent
+
 
 def test_the_library_example_runs(spark, awkward_dir, tmp_path):
-    readme = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
+    readme = (ROOT / "README.md").read_text("utf-8")
     names = {"spark": spark, "data_dir": awkward_dir, "output_dir": str(tmp_path)}
     exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
     assert names["persons"].read().count() > names["before_the_merge"].count()
     assert names["balances"].where("op_id = 1").first().balance == -1
+
+
+def test_every_job_is_described():
+    described = re.findall(r"^\| `(\w+)` \|", (ROOT / "JOBS.md").read_text("utf-8"), re.MULTILINE)
+    assert sorted(described) == list(all_jobs())
