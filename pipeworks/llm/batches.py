@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import pipeworks
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2 << 20
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 650_000
 
 # This package's functions travel with the task, so that it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(pipeworks)
@@ -76,18 +77,24 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class WorkerMemo:
-    """Remembers a costly function of single words for as long as a Python worker lives, within a bounded size."""
+    """Remembers a costly function of single words for as long as a Python worker lives, within a bounded size.
+
+    Frequent words are met first, so a full memo keeps what it has. After many misses it starts afresh, in case the
+    language has changed.
+    """
 
     def __init__(self, spark: SparkSession):
         # A worker keeps its copy of a broadcast value from one task to the next.
-        self._entries = spark.sparkContext.broadcast({})
+        self._state = spark.sparkContext.broadcast(SimpleNamespace(entries={}, misses=0))
 
     def lookup(self, keys: Sequence[Hashable], compute: Callable[[list], Sequence]) -> list:
-        entries = self._entries.value
-        if len(entries) > MEMO_ENTRIES:
-            entries.clear()
-        values = list(map(entries.get, keys))
-        if missing := [place for place, value in enumerate(values) if value is None]:
-            for place, value in zip(missing, compute([keys[place] for place in missing]), strict=True):
-                values[place] = entries[keys[place]] = value
-        return values
+        state = self._state.value
+        if state.misses > 10 * MEMO_ENTRIES:
+            state.entries, state.misses = {}, 0
+        known = list(map(state.entries.get, keys))
+        missing = [key for key, value in zip(keys, known, strict=True) if value is None]
+        computed = compute(missing)
+        state.misses += len(missing)
+        state.entries.update(islice(zip(missing, computed, strict=True), MEMO_ENTRIES - len(state.entries)))
+        fresh = iter(computed)
+        return [next(fresh) if value is None else value for value in known]

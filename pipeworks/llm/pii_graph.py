@@ -20,13 +20,16 @@ from pipeworks.llm.skip_chain import Graph
 from pipeworks.llm.words import Words
 
 Shape = IntEnum("Shape", "OTHER LOWER NUMBER CAPITALISED UPPER INITIAL MIXED LONG_MIXED ACCESS_KEY", start=0)
-Cue = IntEnum("Cue", "NONE LINK SPEECH GIVEN_NAME TITLE GREETING ROLE NAMING SECRET", start=0)
+Cue = IntEnum("Cue", "NONE COMMON LINK SPEECH GIVEN_NAME TITLE GREETING ROLE NAMING SECRET", start=0)
 # How a word follows its cue: "Dr Okafor", "password: x" or "password=x", "name is Okafor", "Dr Ngozi Okafor".
 Manner = IntEnum("Manner", "DIRECT ASSIGNED LINKED SECOND", start=0)
 Edge = IntEnum("Edge", "CHAIN SAME_WORD SIMILAR_WORD", start=0)
 
 # Words that say something about the words around them, in English, German, French and Spanish.
 CUE_WORDS = {
+    Cue.COMMON: "after also and as at because before but by for from he however i if in it later meanwhile of on or "
+    "she since so that the then they this to today we when while with yesterday you "
+    "aber als dann das der die mit und avec et mais pour quand con cuando para pero",
     Cue.LINK: "is was ist est es",
     Cue.SPEECH: "said says wrote asked replied told sagte schrieb dijo",
     Cue.GIVEN_NAME: "ahmed alice barbara carlos carmen charles david elizabeth fatima francisco hans james jennifer "
@@ -43,10 +46,14 @@ _ACCESS_KEY = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{30,}|xox[abprs
 _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 _ASSIGNMENT = re.compile(r"\W{0,2}(\w{1,24})[\"']?[=:](?=.)")
 _PUNCTUATION = "\"'`()[]{}<>.,;:!?«»„“”‘’¡¿"
+_ACCENTS = re.compile("[\u0300-\u036f]")
 _LONG_WORD = 16
 
 # What is known of a word by itself. ``prefix`` is the cue before its ``=``, and ``ending`` the punctuation after it.
-_TRAITS = np.dtype([(name, "u1") for name in ("shape", "cue", "prefix", "ending")] + [("exact", "<u8"), ("folded", "<u8")])
+_TRAITS = np.dtype(
+    [("shape", "u1"), ("cue", "u1"), ("prefix", "u1"), ("ending", "u1"), ("exact", "<u8"), ("folded", "<u8")]
+)
+_PACKED_TRAITS = "<4B2Q"
 _OPEN, _COLON, _PAUSE, _STOP = range(4)
 
 # The sizes of the feature templates: the word itself, the cue before it, and its neighbours.
@@ -82,8 +89,8 @@ def build_graph(words: Words, traits_of_vocabulary: list[bytes]) -> tuple[Graph,
 
     second_last, last, own, following = map(neighbour, (-2, -1, 0, 1))
     lead, manner = _leading_cue(second_last, last, own)
-    is_node = (own["shape"] != Shape.OTHER) & (stands_out[places] | (lead == Cue.SECRET)) & (own["cue"] <= Cue.GIVEN_NAME)
-    is_node &= own["cue"] != Cue.LINK
+    may_be_entity = np.isin(own["cue"], [Cue.NONE, Cue.GIVEN_NAME]) | (own["prefix"] != Cue.NONE)
+    is_node = may_be_entity & (own["shape"] != Shape.OTHER) & (stands_out[places] | (lead == Cue.SECRET))
     company = _company(last, own, following)
     places, owner, own, lead, manner, company = (part[is_node] for part in (places, owner, own, lead, manner, company))
 
@@ -106,25 +113,25 @@ def _prefix(word: str) -> tuple[int, int]:
 
 
 def _traits(word: str) -> bytes:
-    start, end = core_of(word)
+    start, end = (0, len(word)) if word.isalpha() else core_of(word)
     core, after = word[start:end], word[end:]
     folded = core.casefold()
     cue = Cue.LINK if word in ("=", ":", ":=", "=>") else _CUES.get(folded, Cue.NONE)
     if not folded.isascii():
-        folded = "".join(part for part in unicodedata.normalize("NFKD", folded) if not unicodedata.combining(part))
+        folded = _ACCENTS.sub("", unicodedata.normalize("NFKD", folded))
     if ":" in after or (cue == Cue.LINK and not core.isalpha()):
         ending = _COLON
     elif not after or (cue == Cue.TITLE or len(core) == 1) and after == ".":
         ending = _OPEN
     else:
         ending = _PAUSE if after == "," else _STOP
-    hashes = (xxh3_64_intdigest(form.encode()) for form in (core, folded))
-    return struct.pack("<4B2Q", _shape(core), cue, _prefix(word)[0], ending, *hashes)
+    hashes = xxh3_64_intdigest(core.encode()), xxh3_64_intdigest(folded.encode())
+    return struct.pack(_PACKED_TRAITS, _shape(core), cue, _prefix(word)[0] if start else Cue.NONE, ending, *hashes)
 
 
 def _shape(core: str) -> int:
     letters = core.replace("-", "").replace("'", "").replace("’", "")
-    if _ACCESS_KEY.fullmatch(core):
+    if len(core) >= _LONG_WORD and _ACCESS_KEY.fullmatch(core):
         return Shape.ACCESS_KEY
     if letters.isalpha():
         if not letters[0].isupper():

@@ -41,7 +41,7 @@ IDENTITY_TERMS = (
 
 STEM_LETTERS = 5
 # A feature is considered only if it makes a text at least this much likelier to be toxic.
-MIN_ODDS_RATIO = 6.0
+MIN_ODDS_RATIO = 20.0
 
 _SENTENCE = r"[^.!?\n]{1,400}"
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -50,11 +50,15 @@ _OTHER_PUNCTUATION = "¡¿«»‹›‚‘’„“”–—…"
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on what is fitted in one process, and the weights of the penalties against the summed log loss."""
+    """The bounds on what is fitted in one process, and the weights of the terms of the loss.
+
+    A clean example's log loss weighs 1, and a toxic one's ``toxic_weight``, since those are few.
+    """
 
     max_examples: int = 30_000
     max_features: int = 4_000
     max_sentences: int = 2_000
+    toxic_weight: float = 8.0
     pairing: float = 1.0
     lasso: float = 0.1
     ridge: float = 0.01
@@ -208,9 +212,11 @@ def _sentences_naming_groups(examples: DataFrame, training: Training) -> list[st
 def _fit(
     examples: _Presence, toxic: np.ndarray, originals: _Presence, swapped: _Presence, training: Training
 ) -> tuple[np.ndarray, float]:
+    importance = np.where(toxic, training.toxic_weight, 1)
+
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
-        errors = _sigmoid(bias + examples.times(weights)) - toxic
+        errors = (_sigmoid(bias + examples.times(weights)) - toxic) * importance
         gaps = 2 * training.pairing * (originals.times(weights) - swapped.times(weights))
         pairing = originals.transposed_times(gaps) - swapped.transposed_times(gaps)
         slopes = examples.transposed_times(errors) + pairing + training.lasso + training.ridge * weights
