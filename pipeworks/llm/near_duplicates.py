@@ -8,13 +8,15 @@ The classes are exactly those that verifying every pair in every bucket would gi
 3. In buckets that still hold several classes, each node counts its k-mers that occur in any other class. That bounds its
    overlap with every partner that matters, and rules out texts that merely share boilerplate.
 4. The pairs that this bound cannot rule out are verified too. There is no cap on them.
+
+A summary per bucket, k-mer or class is stored before it is joined back. Only then can Spark split the join's hot keys.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -52,8 +54,7 @@ def _classify(docs: DataFrame, method: OrderMinHash, doc_id: str, text: str) ->
     with Scratch(docs.sparkSession, "near_duplicates") as scratch:
         sketched = scratch.store(_sketch(rows, method))
         nodes = scratch.store(_collapse_copies(sketched))
-        members = scratch.store(_shared_buckets(nodes))
-        members = scratch.store(_with_pivots(members))
+        members = _bucket_members(nodes, scratch)
         words = scratch.store(_words_of(nodes.join(members.select("node").distinct(), "node"), rows))
 
         def connect(pairs: DataFrame) -> DataFrame:
@@ -61,12 +62,11 @@ def _classify(docs: DataFrame, method: OrderMinHash, doc_id: str, text: str) ->
 
         stars = members.where(F.col("node") != F.col("pivot")).select("node", F.col("pivot").alias("other")).distinct()
         families = connect(stars.withColumns({"member": F.col("node"), "pivot": F.col("other")}))
-        unsettled = scratch.store(_unsettled(with_component(members, families)))
-        bounded = scratch.store(unsettled.join(_overlap_bounds(unsettled, words, method), "node"))
-        merged = connect(_possible_pairs(bounded, method))
+        unsettled = _unsettled(with_component(members, families), scratch)
+        merged = connect(_possible_pairs(_with_overlap_bound(unsettled, words, method, scratch), method, scratch))
 
         classed = with_component(with_component(nodes, families, name="family"), merged, "family")
-        return stored(_describe(sketched, scratch.store(classed.select("digest", "first", "copies", "component"))))
+        return _describe(sketched, scratch.store(classed.select("digest", "first", "copies", "component")), scratch)
 
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
@@ -95,16 +95,17 @@ def _collapse_copies(sketched: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    places = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    return places.join(places.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1), "bucket")
-
+def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes of each bucket that has several, with its pivot.
 
-def _with_pivots(members: DataFrame) -> DataFrame:
-    """A bucket's pivot is its node that shares sketches most often, as the original of many near copies does."""
-    centrality = members.groupBy("node").agg(F.sum(F.col("crowd") - 1).alias("centrality"))
-    central = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
-    return members.join(members.join(centrality, "node").groupBy("bucket").agg(central), "bucket").drop("crowd")
+    That is the bucket's node that shares sketches most often, as the original of many near copies does.
+    """
+    places = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    crowds = scratch.store(places.groupBy("bucket").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1))
+    centrality = F.sum(F.col("crowd") - 1).over(Window.partitionBy("node"))
+    members = scratch.store(places.join(crowds, "bucket").withColumn("centrality", centrality).drop("crowd"))
+    pivots = scratch.store(members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot")))
+    return scratch.store(members.drop("centrality").join(pivots, "bucket"))
 
 
 def _words_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -127,27 +128,31 @@ def _verify(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFra
     return both.select("member", "pivot", "words", "other_words").mapInArrow(linked, "member bigint, pivot bigint")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members, pivots aside, of the buckets in which they belong to more than one component."""
     rest = members.where(F.col("node") != F.col("pivot")).drop("pivot")
-    mixed = rest.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    return rest.join(mixed, "bucket", "semi")
+    return scratch.store(_across_components(rest, "bucket", scratch))
+
+
+def _across_components(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one component."""
+    mixed = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+    return rows.join(scratch.store(mixed), key, "semi")
 
 
-def _overlap_bounds(unsettled: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """``shared``: how many of a node's k-mers also occur in an unsettled node of another component."""
+def _with_overlap_bound(unsettled: DataFrame, words: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
+    """Add ``shared``: how many of a node's k-mers also occur in an unsettled node of another component."""
 
     def labelled_kmers(texts: pa.Array) -> list[np.ndarray]:
         return [method.kmers(_hashes_in(value)).view(np.int64) for value in texts]
 
     nodes = unsettled.select("node", "component").distinct().join(words, "node")
     kmer = F.explode_outer(text_function(labelled_kmers, "array<bigint>")("words")).alias("kmer")
-    kmers = nodes.select("node", "component", kmer)
-    common = kmers.groupBy("kmer").agg((F.min("component") != F.max("component")).alias("common")).where("common")
-    return kmers.join(common, "kmer", "semi").groupBy("node").agg(F.count("*").alias("shared"))
+    common = _across_components(scratch.store(nodes.select("node", "component", kmer)), "kmer", scratch)
+    return scratch.store(unsettled.join(common.groupBy("node").agg(F.count("*").alias("shared")), "node"))
 
 
-def _possible_pairs(bounded: DataFrame, method: OrderMinHash) -> DataFrame:
+def _possible_pairs(bounded: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
     """Pairs from different components of a bucket that may overlap enough. Its largest component is not self-joined."""
     size, shared = F.col("size"), F.col("shared")
     able = bounded.where(shared >= method.least_overlap(size, shared))
@@ -155,7 +160,7 @@ def _possible_pairs(bounded: DataFrame, method: OrderMinHash) -> DataFrame:
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("nodes", "component"))["component"].alias("largest"), F.min("smallest").alias("smallest")
     )
-    able = able.join(buckets, "bucket").where(shared >= method.least_overlap(size, F.col("smallest")))
+    able = able.join(scratch.store(buckets), "bucket").where(shared >= method.least_overlap(size, F.col("smallest")))
 
     ones = able.where(F.col("component") != F.col("largest")).withColumnRenamed("component", "member")
     others = able.select("bucket", "node", "component", "size", "shared")
@@ -165,12 +170,12 @@ def _possible_pairs(bounded: DataFrame, method: OrderMinHash) -> DataFrame:
     return ones.join(others, "bucket").where(once & enough).select("node", "other", "member", "pivot").distinct()
 
 
-def _describe(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
+def _describe(sketched: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
     classes = nodes.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
-    rows = sketched.join(nodes.select("digest", "component").join(classes, "component"), "digest")
+    rows = sketched.join(nodes.select("digest", "component").join(scratch.store(classes), "component"), "digest")
     is_first = F.struct(*ROW_KEY) == F.col("first").dropFields("unnamed", "doc_id")
     class_id = F.col("first.doc_id").alias("class_id")
-    return rows.select("doc_id", *ROW_KEY, class_id, "class_size", is_first.alias("is_first"))
+    return stored(rows.select("doc_id", *ROW_KEY, class_id, "class_size", is_first.alias("is_first")))
 
 
 def _hashes_in(value: pa.BinaryScalar) -> np.ndarray:
