@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator, Sequence
-from itertools import islice, pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,28 +20,31 @@ import pipeworks
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2 << 20
-MEMO_ENTRIES = 650_000
+# Texts whose words go through a ``WorkerMemo`` come in larger slices.
+MEMO_SLICE_BYTES, MEMO_BYTES = 6 << 20, 24 << 20
 
 # This package's functions travel with the task, so that it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(pipeworks)
 
 
-def text_function(function: Callable[[pa.Array], Sequence], result_type: str) -> Callable[[Column | str], Column]:
+def text_function(
+    function: Callable[[pa.Array], Sequence], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """Make a column function of one that takes an array of texts, none null, and returns a value for each."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def in_slices(texts):
-        parts = (function(texts[part].fill_null("")) for part in byte_slices(texts))
+        parts = (function(texts[part].fill_null("")) for part in byte_slices(texts, slice_bytes))
         return pa.concat_arrays([pa.array(part, arrow_type) for part in parts] or [pa.array([], arrow_type)])
 
     in_slices.__name__ = getattr(function, "__name__", "text_function")
     return F.arrow_udf(in_slices, result_type)
 
 
-def byte_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts into runs of about ``SLICE_BYTES``. No text is cut, however long it is."""
+def byte_slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut an array of texts into runs of about ``size`` bytes. No text is cut, however long it is."""
     starts = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(values)]))
 
 
@@ -77,24 +80,29 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class WorkerMemo:
-    """Remembers a costly function of single words for as long as a Python worker lives, within a bounded size.
+    """Remembers a costly function from words to bytes for as long as a Python worker lives, within a bounded size.
 
-    Frequent words are met first, so a full memo keeps what it has. After many misses it starts afresh, in case the
-    language has changed.
+    Entries are held as Arrow arrays, the most recently used first. A lookup goes through all of them, so it pays to ask
+    for many words at once.
     """
 
     def __init__(self, spark: SparkSession):
         # A worker keeps its copy of a broadcast value from one task to the next.
-        self._state = spark.sparkContext.broadcast(SimpleNamespace(entries={}, misses=0))
-
-    def lookup(self, keys: Sequence[Hashable], compute: Callable[[list], Sequence]) -> list:
-        state = self._state.value
-        if state.misses > 10 * MEMO_ENTRIES:
-            state.entries, state.misses = {}, 0
-        known = list(map(state.entries.get, keys))
-        missing = [key for key, value in zip(keys, known, strict=True) if value is None]
-        computed = compute(missing)
-        state.misses += len(missing)
-        state.entries.update(islice(zip(missing, computed, strict=True), MEMO_ENTRIES - len(state.entries)))
-        fresh = iter(computed)
-        return [next(fresh) if value is None else value for value in known]
+        nothing = pa.array([], pa.binary())
+        self._state = spark.sparkContext.broadcast(SimpleNamespace(words=nothing, values=nothing))
+
+    def lookup(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        state, keys = self._state.value, words.cast(pa.binary())
+        asked_at = pc.index_in(state.words, keys).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(state.values) + np.arange(len(missing))
+        values = pa.concat_arrays([state.values, compute(words.take(missing))]).take(places)
+
+        unused = np.flatnonzero(asked_at < 0)
+        sizes = sum(pc.binary_length(part).to_numpy()[unused] + 4 for part in (state.words, state.values))
+        kept = unused[np.cumsum(sizes) <= MEMO_BYTES - keys.nbytes - values.nbytes]
+        state.words = pa.concat_arrays([keys, state.words.take(kept)])
+        state.values = pa.concat_arrays([values, state.values.take(kept)])
+        return values

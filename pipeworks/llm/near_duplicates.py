@@ -24,7 +24,7 @@ from pipeworks.llm.batches import Batches, text_function
 from pipeworks.llm.components import connected_components, with_component
 from pipeworks.llm.frames import ROW_KEY, Scratch, packed, row_key, stored, unpacked
 from pipeworks.llm.order_minhash import OrderMinHash
-from pipeworks.llm.words import hash_words, split_words
+from pipeworks.llm.words import decoded, hash_words, split_words
 
 
 def duplicate_classes(
@@ -71,7 +71,7 @@ def _classify(docs: DataFrame, method: OrderMinHash, doc_id: str, text: str) ->
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     words = split_words(texts)
-    return np.split(hash_words(map(str.lower, words.vocabulary))[words.codes], words.bounds[1:-1])
+    return np.split(hash_words(map(str.lower, decoded(words.vocabulary)))[words.codes], words.bounds[1:-1])
 
 
 def _sketch(rows: DataFrame, method: OrderMinHash) -> DataFrame:

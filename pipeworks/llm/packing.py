@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pipeworks.llm.batches import Batches, binary_array, byte_slices, bytes_of, offsets_of, ranges
+from pipeworks.llm.batches import MEMO_SLICE_BYTES, Batches, binary_array, byte_slices, bytes_of, offsets_of, ranges
 from pipeworks.llm.frames import literal_table, stored
 from pipeworks.llm.tokenizing import TokenEncoder
 from pipeworks.operators.skew import attach
@@ -150,7 +150,7 @@ def _encode(rows: DataFrame, encoder: TokenEncoder) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         previous, copy = None, 0
         for batch in batches:
-            for part in (batch[rows] for rows in byte_slices(batch["text"])):
+            for part in (batch[rows] for rows in byte_slices(batch["text"], MEMO_SLICE_BYTES)):
                 copies = []
                 for identity in part["identity"].to_pylist():
                     previous, copy = identity, copy + 1 if identity == previous else 0

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipeworks.llm.batches import WorkerMemo, text_function
+from pipeworks.llm.batches import MEMO_SLICE_BYTES, WorkerMemo, text_function
 from pipeworks.llm.pii_examples import generated_examples
 from pipeworks.llm.pii_graph import FEATURE_COUNT, Edge, build_graph, core_of, word_traits
 from pipeworks.llm.pii_patterns import Span, pattern_spans
@@ -50,7 +50,7 @@ class Tagger:
         def personal_data(texts: pa.Array) -> list[list[Span]]:
             return self.find(texts, traits)
 
-        return docs.withColumn(name, text_function(personal_data, SPANS_TYPE)(text))
+        return docs.withColumn(name, text_function(personal_data, SPANS_TYPE, MEMO_SLICE_BYTES)(text))
 
     def redact(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """Replace each span by its kind, as in ``[EMAIL]``. Null stays null, and all other text stays as it is."""
@@ -60,9 +60,9 @@ class Tagger:
             found = zip(texts, self.find(texts, traits), strict=True)
             return [_replace(_decode(value), spans) if spans else None for value, spans in found]
 
-        return docs.withColumn(text, F.coalesce(text_function(redacted, "string")(text), text))
+        return docs.withColumn(text, F.coalesce(text_function(redacted, "string", MEMO_SLICE_BYTES)(text), text))
 
-    def find(self, texts: pa.Array, traits: Callable[[list[str]], list[bytes]] = word_traits) -> list[list[Span]]:
+    def find(self, texts: pa.Array, traits: Callable[[pa.Array], pa.Array] = word_traits) -> list[list[Span]]:
         words = split_words(texts)
         graph, places = build_graph(words, traits(words.vocabulary))
         labels = marginals(graph, self.potentials)[0].argmax(axis=0)
@@ -104,7 +104,7 @@ def _word_labels(text: str, spans: Sequence[Span]) -> list[int]:
     return [max(marks[slice(*word.span())]) for word in _WORD.finditer(text)]
 
 
-def _remembered_traits(docs: DataFrame) -> Callable[[list[str]], list[bytes]]:
+def _remembered_traits(docs: DataFrame) -> Callable[[pa.Array], pa.Array]:
     memo = WorkerMemo(docs.sparkSession)
     return lambda words: memo.lookup(words, word_traits)
 

@@ -13,11 +13,12 @@ import unicodedata
 from enum import IntEnum
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from pipeworks.llm.batches import scramble
+from pipeworks.llm.batches import bytes_of, scramble
 from pipeworks.llm.skip_chain import Graph
-from pipeworks.llm.words import Words
+from pipeworks.llm.words import Words, decoded
 
 Shape = IntEnum("Shape", "OTHER LOWER NUMBER CAPITALISED UPPER INITIAL MIXED LONG_MIXED ACCESS_KEY", start=0)
 Cue = IntEnum("Cue", "NONE COMMON LINK SPEECH GIVEN_NAME TITLE GREETING ROLE NAMING SECRET", start=0)
@@ -69,15 +70,15 @@ def core_of(word: str) -> tuple[int, int]:
     return start, start + len(word[start:].rstrip(_PUNCTUATION).removesuffix("'s").removesuffix("’s"))
 
 
-def word_traits(words: list[str]) -> list[bytes]:
+def word_traits(words: pa.Array) -> pa.Array:
     """What is known of each word by itself, in a compact form that is cheap to remember."""
-    return [_traits(word) for word in words]
+    return pa.array(map(_traits, decoded(words)), pa.binary())
 
 
-def build_graph(words: Words, traits_of_vocabulary: list[bytes]) -> tuple[Graph, np.ndarray]:
+def build_graph(words: Words, traits_of_vocabulary: pa.Array) -> tuple[Graph, np.ndarray]:
     """The graph, and which of the words each of its nodes is."""
     # One more entry, without any traits, stands for what lies outside a text.
-    table = np.frombuffer(b"".join([*traits_of_vocabulary, bytes(_TRAITS.itemsize)]), _TRAITS)
+    table = np.append(bytes_of(traits_of_vocabulary)[0], np.zeros(_TRAITS.itemsize, np.uint8)).view(_TRAITS)
     is_secret = (table["cue"] == Cue.SECRET)[words.codes]
     stands_out = ((table["shape"] >= Shape.CAPITALISED) | (table["prefix"] != Cue.NONE))[words.codes]
     places = np.flatnonzero(stands_out | np.roll(is_secret, 1) | np.roll(is_secret, 2))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pipeworks.llm.batches import WorkerMemo, binary_array, bytes_of
-from pipeworks.llm.words import split_words
+from pipeworks.llm.batches import WorkerMemo, binary_array, bytes_of, offsets_of
+from pipeworks.llm.words import decoded, split_words
 
 # Each result of the tokenizer takes about a kilobyte, so no more than these are asked for at once.
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 512
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,22 +43,28 @@ class TokenEncoder:
         self._known_words = WorkerMemo(spark)
 
     def token_ids(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array([ids + self._end for ids in self._encode(texts.to_pylist())], pa.binary())
-        words = split_words(texts)
-        ids_of_word = pa.array([*self._known_words.lookup(words.vocabulary, self._encode), self._end], pa.binary())
-        ended = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-        data, offsets = bytes_of(ids_of_word.take(ended))
-        return binary_array(data, offsets[words.bounds + np.arange(len(words.bounds))])
+        if self._by_word:
+            vocabulary, codes, bounds = split_words(texts)
+            parts = self._known_words.lookup(vocabulary, self._encode)
+        else:
+            parts, codes, bounds = self._encode(texts), np.arange(len(texts)), np.arange(len(texts) + 1)
+        with_end = pa.concat_arrays([parts, pa.array([self._end])])
+        data, offsets = bytes_of(with_end.take(np.insert(codes, bounds[1:], len(parts))))
+        return binary_array(data, offsets[bounds + np.arange(len(bounds))])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. Left alone, the library would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _load(self._description.value)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))
-        results = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in calls)
-        return [np.array(encoding.ids, self.dtype).tobytes() for result in results for encoding in result]
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.binary())]
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = decoded(texts[first : first + _TEXTS_PER_CALL])
+            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            parts.append(binary_array(np.fromiter(chain(*ids), self.dtype), offsets_of(list(map(len, ids)))))
+        return pa.concat_arrays(parts)
 
 
 def _load(description: str) -> Tokenizer:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pipeworks.llm.batches import binary_array, bytes_of, scramble, text_function
 from pipeworks.llm.fitting import minimise
 from pipeworks.llm.frames import Scratch
-from pipeworks.llm.words import hash_words, split_words
+from pipeworks.llm.words import decoded, hash_words, split_words
 
 # Names of groups of people. Those on one line can take each other's place in a sentence.
 IDENTITY_TERMS = (
@@ -147,7 +147,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = bytes_of(texts)
     spaced = np.frombuffer(data.tobytes().translate(_PUNCTUATION_TO_SPACE).lower(), np.uint8)
     words = split_words(binary_array(spaced, offsets).view(pa.string()))
-    folded = [word.strip(_OTHER_PUNCTUATION).lower() for word in words.vocabulary]
+    folded = [word.strip(_OTHER_PUNCTUATION).lower() for word in decoded(words.vocabulary)]
     whole = hash_words(folded)[words.codes]
     stems = hash_words(word[:STEM_LETTERS] for word in folded)[words.codes]
     following = np.roll(whole, -1)

@@ -14,7 +14,7 @@ from xxhash import xxh3_64_intdigest
 class Words(NamedTuple):
     """The words of text ``i`` are ``vocabulary[code]`` for the codes from ``bounds[i]`` up to ``bounds[i + 1]``."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -30,9 +30,12 @@ def split_words(texts: pa.Array) -> Words:
     codes, bounds = encoded.indices.to_numpy(), pieces.offsets.to_numpy()
     # White space at either end of a text gives an empty piece.
     blank = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-    raw = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    vocabulary = [word.decode(errors="replace") for word in raw]
-    return Words(vocabulary, np.delete(codes, blank).astype(np.intp), bounds - np.searchsorted(blank, bounds))
+    return Words(encoded.dictionary, np.delete(codes, blank), bounds - np.searchsorted(blank, bounds))
+
+
+def decoded(texts: pa.Array) -> list[str]:
+    """Texts as Python strings. Bytes that are not valid UTF-8 become the replacement character."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 
 
 def hash_words(words: Iterable[str]) -> np.ndarray:
