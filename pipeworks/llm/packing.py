@@ -15,20 +15,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pipeworks.functions.numbers import uniform_draw
 from pipeworks.llm.batches import MEMO_SLICE_BYTES, Batches, binary_array, byte_slices, bytes_of, offsets_of, ranges
-from pipeworks.llm.frames import literal_table, stored
+from pipeworks.llm.frames import literal_array, literal_table, stored
 from pipeworks.llm.tokenizing import TokenEncoder
 from pipeworks.operators.skew import attach
-from pipeworks.operators.windows import SplitWindow
+from pipeworks.session import shuffle_width
 
 # Credit is counted in integers, so many to a token. That leaves room for 10 ** 14 tokens in a queue.
 CREDIT_PER_TOKEN = 1 << 16
 ID_TYPE = np.dtype("<u4")
 
+_BLOCKS_PER_TASK = 16
 _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -132,8 +134,7 @@ def pack_documents(
     records = [{"source": name, "queue": queue} for queue, name in enumerate(tokens)]
     queues = F.broadcast(literal_table(docs.sparkSession, records, "source string, queue int"))
     queued = attach(encoded, queues, ["source"]).fillna(len(tokens), ["queue"])
-    queued = SplitWindow(queued, ["queue"], ["draw", "row"]).running_sum("queue_end", F.col("doc_tokens")).result()
-    return _cut(queued, schedule, encoder.dtype)
+    return _cut(_with_queue_end(queued, queue_tokens), schedule, encoder.dtype)
 
 
 def assemble_sequences(pieces: DataFrame, *, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -165,11 +166,27 @@ def _encode(rows: DataFrame, encoder: TokenEncoder) -> DataFrame:
         "source",
         "ids",
         (F.length("ids") / encoder.dtype.itemsize).cast("bigint").alias("doc_tokens"),
-        F.xxhash64("identity", "copy").alias("draw"),
+        uniform_draw(0, "identity", "copy").alias("draw"),
         F.monotonically_increasing_id().alias("row"),
     )
 
 
+def _with_queue_end(queued: DataFrame, queue_tokens: Sequence[int]) -> DataFrame:
+    """Add the tokens of a queue up to each document's end.
+
+    Draws are uniform, so equal ranges of them cut a queue into equal blocks. There are a few blocks per task and at
+    least one per queue, which bounds the table of their sums.
+    """
+    wanted, total = _BLOCKS_PER_TASK * shuffle_width(queued.sparkSession), max(sum(queue_tokens), 1)
+    blocks = F.get(literal_array([tokens * wanted // total + 1 for tokens in queue_tokens], "int"), "queue")
+    rows = queued.withColumn("block", F.floor(F.col("draw") * blocks))
+    sums = rows.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens"))
+    earlier = F.sum("tokens").over(Window.partitionBy("queue").orderBy("block")) - F.col("tokens")
+    within = F.sum("doc_tokens").over(Window.partitionBy("queue", "block").orderBy("draw", "row"))
+    rows = rows.join(F.broadcast(sums.select("queue", "block", earlier.alias("earlier"))), ["queue", "block"])
+    return rows.withColumn("queue_end", F.col("earlier") + within)
+
+
 def _cut(queued: DataFrame, schedule: RoundRobin, stored_type: np.dtype) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for batch in batches:
