@@ -5,27 +5,37 @@ The classes are exactly those that verifying every pair in every bucket would gi
 
 1. Copies are collapsed into one *node*.
 2. The nodes of a bucket are verified against its most central node only, which settles a family of near copies.
-3. In buckets that still hold several classes, each node counts its k-mers that occur in any other class. That bounds its
-   overlap with every partner that matters, and rules out texts that merely share boilerplate.
-4. The pairs that this bound cannot rule out are verified too. There is no cap on them.
+3. In buckets that still hold several classes, each node counts its k-mers that occur in any other class, and hashes
+   them into a bitmap (Sandes, Teodoro and Melo, 2020). Together these bound the overlap of any pair that matters, which
+   rules out texts that merely share boilerplate or differ in too many places.
+4. The pairs that the bound cannot rule out are verified too. There is no cap on them, but a large bucket offers its
+   nodes in growing waves, so that most strays have joined its main class long before they would meet all of it.
 
 A summary per bucket, k-mer or class is stored before it is joined back. Only then can Spark split the join's hot keys.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from pipeworks.functions.numbers import uniform_draw
 from pipeworks.llm.batches import Batches, text_function
 from pipeworks.llm.components import connected_components, with_component
 from pipeworks.llm.frames import ROW_KEY, Scratch, packed, row_key, stored, unpacked
 from pipeworks.llm.order_minhash import OrderMinHash
 from pipeworks.llm.words import decoded, hash_words, split_words
 
+# About so many of a bucket's nodes are offered as partners at first, and so many times more in each further wave.
+FIRST_WAVE, WAVE_GROWTH = 4096, 16
+
+_BITMAP_LONGS = 16
+
 
 def duplicate_classes(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), *, doc_id: str = "doc_id", text: str = "text"
@@ -61,11 +71,20 @@ def _classify(docs: DataFrame, method: OrderMinHash, doc_id: str, text: str) ->
             return connected_components(scratch.store(_verify(pairs, words, method)), scratch)
 
         stars = members.where(F.col("node") != F.col("pivot")).select("node", F.col("pivot").alias("other")).distinct()
-        families = connect(stars.withColumns({"member": F.col("node"), "pivot": F.col("other")}))
-        unsettled = _unsettled(with_component(members, families), scratch)
-        merged = connect(_possible_pairs(_with_overlap_bound(unsettled, words, method, scratch), method, scratch))
-
-        classed = with_component(with_component(nodes, families, name="family"), merged, "family")
+        mergers = [connect(stars.withColumns({"member": F.col("node"), "pivot": F.col("other")}))]
+        others = with_component(members.where(F.col("node") != F.col("pivot")), mergers[0])
+        unsettled = scratch.store(_across_components(others.drop("pivot"), "bucket", scratch))
+        unsettled, wave = _with_overlap_bound(unsettled, words, method, scratch), FIRST_WAVE
+        while True:
+            buckets = scratch.store(_summarise_buckets(unsettled))
+            mergers.append(connect(_possible_pairs(unsettled.join(buckets, "bucket"), method, wave)))
+            larger = buckets.where(F.col("nodes") > wave)
+            if larger.isEmpty():
+                break
+            unsettled = scratch.store(_merged(unsettled.join(larger, "bucket", "semi"), mergers[-1]))
+            wave *= WAVE_GROWTH
+
+        classed = reduce(_merged, mergers, nodes.withColumn("component", F.col("node")))
         return _describe(sketched, scratch.store(classed.select("digest", "first", "copies", "component")), scratch)
 
 
@@ -128,10 +147,8 @@ def _verify(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFra
     return both.select("member", "pivot", "words", "other_words").mapInArrow(linked, "member bigint, pivot bigint")
 
 
-def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members, pivots aside, of the buckets in which they belong to more than one component."""
-    rest = members.where(F.col("node") != F.col("pivot")).drop("pivot")
-    return scratch.store(_across_components(rest, "bucket", scratch))
+def _merged(rows: DataFrame, merger: DataFrame) -> DataFrame:
+    return with_component(rows.withColumnRenamed("component", "earlier"), merger, "earlier").drop("earlier")
 
 
 def _across_components(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -141,7 +158,11 @@ def _across_components(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame
 
 
 def _with_overlap_bound(unsettled: DataFrame, words: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
-    """Add ``shared``: how many of a node's k-mers also occur in an unsettled node of another component."""
+    """The nodes that can still be linked, with the k-mers that also occur in an unsettled node of another component.
+
+    ``shared`` is their number. In ``bitmap`` each flips one bit, so two nodes differ in at least as many k-mers as
+    bits.
+    """
 
     def labelled_kmers(texts: pa.Array) -> list[np.ndarray]:
         return [method.kmers(_hashes_in(value)).view(np.int64) for value in texts]
@@ -149,25 +170,39 @@ def _with_overlap_bound(unsettled: DataFrame, words: DataFrame, method: OrderMin
     nodes = unsettled.select("node", "component").distinct().join(words, "node")
     kmer = F.explode_outer(text_function(labelled_kmers, "array<bigint>")("words")).alias("kmer")
     common = _across_components(scratch.store(nodes.select("node", "component", kmer)), "kmer", scratch)
-    return scratch.store(unsettled.join(common.groupBy("node").agg(F.count("*").alias("shared")), "node"))
+    bitmap = F.array(*(F.bit_xor(_bit_in_long(F.col("kmer"), index)) for index in range(_BITMAP_LONGS)))
+    bounded = unsettled.join(common.groupBy("node").agg(F.count("*").alias("shared"), bitmap.alias("bitmap")), "node")
+    return scratch.store(bounded.where(F.col("shared") >= method.least_overlap(F.col("size"), F.col("shared"))))
 
 
-def _possible_pairs(bounded: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
-    """Pairs from different components of a bucket that may overlap enough. Its largest component is not self-joined."""
-    size, shared = F.col("size"), F.col("shared")
-    able = bounded.where(shared >= method.least_overlap(size, shared))
-    parts = able.groupBy("bucket", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("smallest"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("nodes", "component"))["component"].alias("largest"), F.min("smallest").alias("smallest")
+def _bit_in_long(kmer: Column, index: int) -> Column:
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(kmer), F.lit(64)))
+    return F.when(F.pmod(F.shiftright(kmer, 32), F.lit(_BITMAP_LONGS)) == index, bit).otherwise(0)
+
+
+def _summarise_buckets(unsettled: DataFrame) -> DataFrame:
+    parts = unsettled.groupBy("bucket", "component").agg(F.count("*").alias("nodes"), F.min("size").alias("smallest"))
+    return parts.groupBy("bucket").agg(
+        F.max(F.struct("nodes", "component"))["component"].alias("main"),
+        F.sum("nodes").alias("nodes"),
+        F.min("smallest").alias("smallest"),
     )
-    able = able.join(scratch.store(buckets), "bucket").where(shared >= method.least_overlap(size, F.col("smallest")))
-
-    ones = able.where(F.col("component") != F.col("largest")).withColumnRenamed("component", "member")
-    others = able.select("bucket", "node", "component", "size", "shared")
-    others = others.toDF("bucket", "other", "pivot", "other_size", "other_shared")
-    once = (F.col("pivot") == F.col("largest")) | (F.col("pivot") < F.col("member"))
-    enough = F.least(shared, "other_shared") >= method.least_overlap(size, F.col("other_size"))
-    return ones.join(others, "bucket").where(once & enough).select("node", "other", "member", "pivot").distinct()
+
+
+def _possible_pairs(members: DataFrame, method: OrderMinHash, wave: int) -> DataFrame:
+    """Pairs from different components of a bucket that may overlap enough. Its main component is not self-joined."""
+    size, shared = F.col("size"), F.col("shared")
+    able = members.where(shared >= method.least_overlap(size, F.col("smallest")))
+    strays = able.where(F.col("component") != F.col("main")).withColumnRenamed("component", "member")
+    offered = able.where(uniform_draw(0, "node") * F.col("nodes") < wave)
+    offered = offered.select("bucket", "node", "component", "size", "shared", "bitmap")
+    offered = offered.toDF("bucket", "other", "pivot", "other_size", "other_shared", "other_bitmap")
+
+    once = (F.col("pivot") == F.col("main")) | (F.col("pivot") < F.col("member"))
+    differing = sum(F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i])) for i in range(_BITMAP_LONGS))
+    most_overlap = F.least(shared, "other_shared", (shared + F.col("other_shared") - differing) / 2)
+    possible = once & (most_overlap >= method.least_overlap(size, F.col("other_size")))
+    return strays.join(offered, "bucket").where(possible).select("node", "other", "member", "pivot").distinct()
 
 
 def _describe(sketched: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pipeworks.llm import near_duplicates
 from pipeworks.llm.components import connected_components
 from pipeworks.llm.frames import Scratch
 from pipeworks.llm.near_duplicates import drop_near_duplicates, duplicate_classes
@@ -60,7 +61,8 @@ def test_sketches_notice_order():
     blocks = [words(300, seed) for seed in range(8)]
     original, reordered = (hash_words(sum(order, [])) for order in (blocks, blocks[::-1]))
     trimmed = original[30:]
-    shared = [sum(METHOD.buckets(METHOD.kmers(original)) == METHOD.buckets(METHOD.kmers(x))) for x in (trimmed, reordered)]
+    own, *others = (METHOD.buckets(METHOD.kmers(text)) for text in (original, trimmed, reordered))
+    shared = [sum(own == other) for other in others]
     assert shared[0] >= 15 and shared[1] <= 2
     assert METHOD.links(original, trimmed) and not METHOD.links(original, reordered)
 
@@ -73,7 +75,8 @@ def test_components_of_a_long_path_and_a_star(spark, table):
     assert len(path) == len(star) == 1 and path != star
 
 
-def test_classes_equal_those_of_comparing_all_pairs(table):
+def test_classes_equal_those_of_comparing_all_pairs(table, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FIRST_WAVE", 3)
     random, texts = Random(5), [words(70, seed) for seed in range(12)]
     for _ in range(70):
         texts.append(with_edit(random.choice(texts[8:]), random))
