@@ -43,7 +43,7 @@ STEM_LETTERS = 5
 # A feature is considered only if it makes a text at least this much likelier to be toxic.
 MIN_ODDS_RATIO = 20.0
 
-_SENTENCE = r"[^.!?\n]{1,400}"
+_SENTENCE = re.compile(r"[^.!?\n]{1,400}")
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "¡¿«»‹›‚‘’„“”–—…"
 
@@ -202,9 +202,20 @@ def _collect_examples(examples: DataFrame, features: np.ndarray) -> tuple[_Prese
 
 
 def _sentences_naming_groups(examples: DataFrame, training: Training) -> list[str]:
-    terms = [term for group in training.identity_terms for term in group]
-    sentences = examples.select(F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("sentence"))
-    naming = sentences.where(F.exists(F.split(F.lower("sentence"), r"\P{L}+"), lambda word: word.isin(terms)))
+    terms = np.unique(hash_words(term for group in training.identity_terms for term in group).view(np.int64))
+
+    def those_naming_a_group(texts: pa.Array) -> np.ndarray:
+        return np.unique(_presence(texts, terms).rows)
+
+    def naming_sentences(texts: pa.Array) -> list[list[str]]:
+        found, places = [[] for _ in texts], those_naming_a_group(texts)
+        for place, text in zip(places, decoded(texts.take(places)), strict=True):
+            sentences = pa.array(_SENTENCE.findall(text), pa.string())
+            found[place] = sentences.take(those_naming_a_group(sentences)).to_pylist()
+        return found
+
+    sentence = F.explode_outer(text_function(naming_sentences, "array<string>")("text")).alias("sentence")
+    naming = examples.select(sentence).dropna()
     chosen = naming.distinct().orderBy(F.xxhash64("sentence")).limit(training.max_sentences)
     return [row.sentence for row in chosen.collect()]
 
