@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +14,8 @@ from pyspark.sql import functions as F
 WIDE_INTEGER = "decimal(28,0)"
 
 _MANTISSA_BITS = 53
-_MAX_POISSON_MEAN = 100
+# Counts further than this many standard deviations from a Poisson mean are rarer than a double can tell.
+_POISSON_REACH = 10
 
 
 def truncated_quotient(dividend: Column, divisor: Column) -> Column:
@@ -42,14 +46,22 @@ def uniform_draw(seed: int, *identity: Column | str, low: float = 0.0, high: flo
 
 def poisson_draw(uniform: Column, mean: float) -> Column:
     """Turn a uniform draw from [0, 1) into a Poisson-distributed count."""
-    if not 0 <= mean <= _MAX_POISSON_MEAN:
-        raise ValueError(f"The mean must lie between 0 and {_MAX_POISSON_MEAN}")
-    count = 0
-    chance = cumulative = math.exp(-mean)
-    drawn = F.when(uniform < cumulative, count)
-    while count < mean or chance > 2**-_MANTISSA_BITS:
-        count += 1
-        chance *= mean / count
-        cumulative += chance
-        drawn = drawn.when(uniform < cumulative, count)
-    return drawn.otherwise(count)
+    if mean < 0:
+        raise ValueError("The mean cannot be negative")
+    if mean == 0:
+        return F.lit(0)
+    reach = _POISSON_REACH * (math.sqrt(mean) + 1)
+    counts = range(max(math.floor(mean - reach), 0), math.ceil(mean + reach))
+    chances = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in counts)
+    return count_below(list(accumulate(chances)), uniform, "double") + counts.start
+
+
+def count_below(ordered: Sequence, value: Column, element_type: str = "bigint") -> Column:
+    """How many of some sorted constants lie below ``value``, by binary search. Null gives 0."""
+    table = F.from_json(F.lit(json.dumps(list(ordered))), f"array<{element_type}>")
+    steps = F.lit([1 << bit for bit in reversed(range(max(len(ordered).bit_length(), 1)))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) < value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

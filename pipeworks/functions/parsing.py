@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pipeworks.functions.times import SECONDS_PER_DAY
 
 ISO_DATE = "yyyy-MM-dd"
 
+# The keys of the JSON that is wrapped around a text. They are random, so that no text can close the wrapper by itself.
+JSON_START, JSON_END = (f"_{uuid.uuid4().hex[:16]}" for _ in range(2))
+
 # The fixed-width fields of a date pattern, and the text that each accepts.
 _FIELD_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
@@ -49,8 +53,9 @@ def is_json(text: Column, opening: str = "{") -> Column:
     ``from_json`` cannot tell: it ignores trailing text and keeps the fields it met before a nested syntax error.
     Listing the keys of an object around the text makes Spark's JSON scanner walk all of it.
     """
-    keys = F.json_object_keys(F.concat(F.lit('{"_text":'), text, F.lit(',"_end":0}')))
-    return F.coalesce(text.rlike(rf"^\s*{re.escape(opening)}") & (keys == F.lit(["_text", "_end"])), F.lit(False))
+    keys = F.json_object_keys(F.concat(F.lit(f'{{"{JSON_START}":'), text, F.lit(f',"{JSON_END}":0}}')))
+    is_one_value = keys == F.lit([JSON_START, JSON_END])
+    return F.coalesce(text.rlike(rf"^\s*{re.escape(opening)}") & is_one_value, F.lit(False))
 
 
 def _date(text: Column, pattern: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,11 +18,12 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from pipeworks.functions.parsing import is_json, parse_integer
+from pipeworks.functions.parsing import JSON_END, JSON_START, is_json, parse_integer
 from pipeworks.functions.text import cut_at, is_blank
 
 MAX_INFERRED_FIELDS = 10_000
 
+_CSV_FIELD = '(?:"(?:[^"]++|"")*+")?+[^,]*+'
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 _INFERRED_TYPES = {"BIGINT": LongType(), "BOOLEAN": BooleanType(), "DECIMAL": DoubleType(), "DOUBLE": DoubleType()}
 
@@ -51,17 +54,18 @@ def decode_json(rows: DataFrame, column: str, schema: StructType | str, flag: st
     """
     text = F.col(column).cast("string")
     # The parser would stop at the object's end. Making it read on to a second element shows that nothing else follows.
-    wrapped = F.concat(F.lit('{"_pair":['), text, F.lit(",null]}"))
-    wrapper = StructType().add("_pair", ArrayType(as_schema(schema))).add("_complaint", "string")
+    wrapped = F.concat(F.lit(f'{{"{JSON_START}":['), text, F.lit(f',{{"{JSON_END}":true}}]}}'))
+    element = StructType([*as_schema(schema), StructField(JSON_END, BooleanType())])
+    wrapper = StructType().add(JSON_START, ArrayType(element)).add("_complaint", "string")
     options = _JSON_OPTIONS | {"columnNameOfCorruptRecord": "_complaint"}
     parsed = with_fields(rows, F.from_json(wrapped, wrapper, options))
 
-    first = F.get("_pair", 0)
-    sound = first.isNotNull() & (F.size("_pair") == 2) & F.isnull("_complaint")
+    first = F.get(JSON_START, 0)
+    sound = first.isNotNull() & F.get(JSON_START, 1)[JSON_END].isNotNull() & F.isnull("_complaint")
     # Only a row that the parser complained about is scanned again, to tell a wrong type from broken syntax.
     record = F.when(sound | (first.isNotNull() & is_json(text)), first)
     flags = [(~sound).alias(flag)] if flag else []
-    return parsed.withColumn("_checked", record).select(*rows.columns, "_checked.*", *flags)
+    return parsed.withColumn("_checked", record).select(*rows.columns, "_checked.*", *flags).drop(JSON_END)
 
 
 def decode_csv(rows: DataFrame, column: str, schema: StructType | str, *, quoted: bool = True) -> DataFrame:
@@ -73,7 +77,9 @@ def decode_csv(rows: DataFrame, column: str, schema: StructType | str, *, quoted
     text, schema = F.col(column).cast("string"), as_schema(schema)
     if quoted:
         as_text = StructType([StructField(field.name, StringType()) for field in schema])
-        fields = with_fields(rows, F.from_csv(text, as_text.toDDL(), {"escape": '"'}))
+        # Spark's parser fails on a line with very many fields, so it is given only the declared ones.
+        declared = F.regexp_extract(text, f"^(?:{_CSV_FIELD},){{0,{len(schema) - 1}}}+{_CSV_FIELD}", 0)
+        fields = with_fields(rows, F.from_csv(declared, as_text.toDDL(), {"escape": '"'}))
     else:
         by_position = F.struct(*(F.get("_pieces", index).alias(name) for index, name in enumerate(schema.names)))
         fields = with_fields(rows.withColumn("_pieces", cut_at(text, ",")), by_position).drop("_pieces")
@@ -99,21 +105,26 @@ def decode_json_arrays(
     return flagged.select(*others, F.inline("_elements"), flag)
 
 
-def infer_element_schema(documents: DataFrame, column: str, share: float = 1.0, seed: int = 0) -> StructType:
-    """The fields of the objects in JSON arrays, by name, found in a ``share`` of the documents.
+def infer_element_schema(
+    documents: DataFrame, column: str, share: float = 1.0, seed: int = 0, names: Sequence[str] | None = None
+) -> StructType:
+    """The fields of the objects in JSON arrays, or only those among ``names``, in a ``share`` of the documents.
 
-    A field whose values are all integers, all fractions or all booleans gets that type. Any other becomes text.
+    A field whose values are all integers, all fractions or all booleans gets that type. Any other becomes text. A type
+    found in a share is a guess: values of another type in the other documents would be read as null.
     """
     looked_at = documents if share >= 1 else documents.sample(fraction=share, seed=seed)
     objects = F.from_json(column, "array<map<string,variant>>", _JSON_OPTIONS)
     fields = looked_at.select(F.explode(objects).alias("object")).select(F.explode("object").alias("name", "value"))
+    if names is not None:
+        fields = fields.where(F.col("name").isin(*names))
     # Integers beyond 64 bits show as DECIMAL(p,0). They keep that name and so become text, with all their digits.
     kind = F.regexp_replace(F.schema_of_variant("value"), r"^DECIMAL\(\d+,[1-9]\d*\)", "DECIMAL")
     kinds = fields.select("name", F.when(~F.is_variant_null("value"), kind).alias("kind")).distinct()
     agreed = kinds.groupBy("name").agg(F.when(F.min("kind") == F.max("kind"), F.min("kind")))
     found = agreed.take(MAX_INFERRED_FIELDS + 1)
     if len(found) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"More than {MAX_INFERRED_FIELDS} different fields; declare a schema")
+        raise ValueError(f"More than {MAX_INFERRED_FIELDS} different fields; name those that are wanted")
     return StructType([StructField(name, _INFERRED_TYPES.get(kind, StringType())) for name, kind in sorted(found)])
 
 

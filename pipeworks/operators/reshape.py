@@ -17,7 +17,7 @@ from pipeworks.session import shuffle_width
 from pipeworks.sources.records import from_records
 from pipeworks.storage import cut_lineage
 
-MAX_PIVOT_COLUMNS = 1_000
+PIVOT_LIMIT_SETTING = "spark.sql.pivotMaxValues"
 # A literal map is searched entry by entry, so longer dictionaries are joined instead.
 MAX_INLINE_ENTRIES = 64
 
@@ -32,20 +32,31 @@ def pivot(
 ) -> DataFrame:
     """One row per key and one column per heading, a combination of values of ``by``. Empty cells are null.
 
-    Columns are named by the heading's values joined with ``_``. Every key keeps its row, even if it fills no cell.
-    Listing the ``headings`` saves the scan that finds them. Unlike ``GroupedData.pivot``, this shuffles only once.
+    Columns are named by the heading's values joined with ``_``; a name that is taken, in any case, gets a number. Every
+    key keeps its row, even if it fills no cell. Listing the ``headings`` saves the scan that finds them, which like
+    Spark's own finds at most ``spark.sql.pivotMaxValues``. Unlike ``GroupedData.pivot``, this shuffles only once.
     """
     if headings is None:
-        headings = rows.select(*by).distinct().orderBy(*by).take(MAX_PIVOT_COLUMNS + 1)
-    if len(headings) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"A pivot may have at most {MAX_PIVOT_COLUMNS} columns")
+        most = int(rows.sparkSession.conf.get(PIVOT_LIMIT_SETTING))
+        headings = rows.select(*by).distinct().orderBy(*by).take(most + 1)
+        if len(headings) > most:
+            raise ValueError(f"A pivot finds at most {most} headings; list them or raise {PIVOT_LIMIT_SETTING}")
     if not headings:
         return rows.select(*keys).distinct()
+    taken = {key.lower() for key in keys}
+
+    def free_name(heading: tuple) -> str:
+        wanted = name = "_".join("null" if part is None else str(part) for part in heading)
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{wanted}_{number}"
+        taken.add(name.lower())
+        return name
 
     def cell(heading: tuple) -> Column:
         belongs = reduce(and_, (F.col(column).eqNullSafe(part) for column, part in zip(by, heading, strict=True)))
-        name = "_".join("null" if part is None else str(part) for part in heading)
-        return aggregate(F.when(belongs, F.col(value))).alias(name)
+        return aggregate(F.when(belongs, F.col(value))).alias(free_name(heading))
 
     return rows.groupBy(*keys).agg(*map(cell, headings))
 

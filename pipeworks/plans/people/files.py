@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -66,13 +68,20 @@ def load_strictly(lines: DataFrame, output: str, *, fail_fast: bool = False) ->
     return report
 
 
-def load_pay_files(files: DataFrame, schema: StructType | None = None, share: float = 1.0) -> DataFrame:
-    """One row of text per element of files that each hold a JSON array, and one ``corrupt`` row per broken file.
+def load_pay_files(
+    files: DataFrame, schema: StructType | None = None, share: float = 1.0, more_fields: Sequence[str] = ()
+) -> DataFrame:
+    """One row per element of files that each hold a JSON array, and one ``corrupt`` row per broken file.
 
-    Without a ``schema``, it is inferred from a ``share`` of the files. A pay field that it lacks is read as text.
+    The pay fields are returned as text, and ``more_fields`` with the types of the ``schema``. Without one, it is
+    inferred from a ``share`` of the files. A field that it lacks is read as text, as are the pay fields whenever some
+    files were not looked at.
     """
-    schema = infer_element_schema(files, "raw_text", share) if schema is None else schema
-    fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in PAY_FIELDS]
+    wanted = [*PAY_FIELDS, *more_fields]
+    if schema is None:
+        inferred = infer_element_schema(files, "raw_text", share, names=wanted)
+        schema = StructType([field for field in inferred if share >= 1 or field.name not in PAY_FIELDS])
+    fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in wanted]
     rows = decode_json_arrays(files.select("file_name", "raw_text"), "raw_text", StructType(fields))
     return rows.withColumns({name: F.col(name).cast("string") for name in PAY_FIELDS})
 

@@ -6,7 +6,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from pipeworks.operators.avro import AvroField, decode_avro, encode_avro, load_schema
-from pipeworks.operators.decoding import decode_csv, decode_json, decode_json_arrays, infer_element_schema
+from pipeworks.operators.decoding import (
+    MAX_INFERRED_FIELDS,
+    decode_csv,
+    decode_json,
+    decode_json_arrays,
+    infer_element_schema,
+)
+from pipeworks.plans.people.files import load_pay_files
 from pipeworks.plans.people.records import PERSON_AVRO_SCHEMA
 from tests import by_hand
 from tests.building import table_of
@@ -26,6 +33,11 @@ def test_a_wrong_type_costs_one_field_and_broken_syntax_all(table):
         '{"id": 1, "name": "a"} x': (None, None, True),
         '{"id": 1, "name": "a"}, "id": 2': (None, None, True),
         '{"id": 1, "name": {"a": b}}': (None, None, True),
+        '{"id": 1, "name": "a"},{"id": 2}]}': (None, None, True),
+        '{"id": 1, "name": "a"},null]} junk': (None, None, True),
+        '{"id": 1, "name": "a"},"_end":0}': (None, None, True),
+        '{"id": 1, "name": "a"},{}],"more":[0': (None, None, True),
+        '{"id": 1, "name": "a"},{}': (None, None, True),
         "null": (None, None, True),
         None: (None, None, True),
     }
@@ -44,6 +56,20 @@ def test_csv_quotes_count_only_when_asked_to(table):
     assert rows_of(decode_csv(lines, "raw", schema, quoted=False).drop("raw")) == [(7, '"a', 'b"', "")]
 
 
+def test_a_csv_line_may_have_any_number_of_extra_fields(table):
+    lines = table("raw string", ('1,"a,""b""",' + "x," * 30_000,), ('2,"' + '""' * 30_000 + '"',))
+    assert rows_of(decode_csv(lines, "raw", "id int, name string").drop("raw")) == [(1, 'a,"b"'), (2, '"' * 30_000)]
+
+
+def test_pay_is_read_whole_whichever_files_the_schema_came_from(table):
+    wide = "[{'age': 0, " + ", ".join(f"'field{number}': 1" for number in range(MAX_INFERRED_FIELDS + 1)) + "}]"
+    texts = ["[{'age': '31'}]", wide, *["[{'age': 30, 'rate': 2}]"] * 100]
+    files = table("file_name string, raw_text string", *(("file", text) for text in texts))
+    for share in (0.2, 1):
+        loaded = load_pay_files(files, share=share, more_fields=["rate"])
+        assert_same_rows(loaded.select("age", "rate").distinct(), [("31", None), ("0", None), ("30", 2)])
+
+
 def test_mixed_types_are_inferred_as_text(table):
     documents = table("raw string", ("[{'n': 1, 'mixed': 1, 'x': 0.5, 'b': true}]",), ("[{'n': null, 'mixed': '01'}]",))
     schema = infer_element_schema(documents, "raw")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pipeworks.functions.masking import redacted
 from pipeworks.operators import aggregates, ranking, reshape, sampling, sets, views
+from pipeworks.session import temporary_settings
 from tests.comparing import assert_same_rows, rows_of
 from tests.inspecting import physical_plan
 
@@ -55,9 +56,16 @@ def test_a_pivot_finds_its_headings_or_keeps_every_key_for_listed_ones(table):
     assert_same_rows(reshape.pivot(rows, ["key"], ["a"], "value", F.max, [("x",)]), [(1, 3), (2, None)])
 
 
-def test_a_pivot_on_too_many_values_is_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        reshape.pivot(spark.range(reshape.MAX_PIVOT_COLUMNS + 1), [], ["id"], "id", F.sum)
+def test_a_pivot_finds_as_many_headings_as_the_session_allows(spark):
+    assert len(reshape.pivot(spark.range(1001), [], ["id"], "id", F.sum).columns) == 1001
+    with temporary_settings(spark, {reshape.PIVOT_LIMIT_SETTING: "5"}), pytest.raises(ValueError, match="at most 5"):
+        reshape.pivot(spark.range(6), [], ["id"], "id", F.sum)
+
+
+def test_pivot_headings_never_clash(table):
+    rows = table("key int, a string, value int", *((1, name, 1) for name in ("F", "f", "f_2", "Key", "null", None)))
+    columns = reshape.pivot(rows, ["key"], ["a"], "value", F.sum).columns
+    assert columns == ["key", "null", "F", "Key_2", "f_2", "f_2_2", "null_2"]
 
 
 def test_unpivot_keeps_nulls_and_signs(table):

@@ -93,6 +93,13 @@ def test_draws_have_the_right_distribution(spark):
     assert moments == pytest.approx([2.5, 2.5], abs=0.05)
 
 
+@pytest.mark.parametrize("mean", [0, 101, 5000])
+def test_a_poisson_mean_may_be_of_any_size(spark, mean):
+    counts = spark.range(50_000).select(numbers.poisson_draw(numbers.uniform_draw(7, "id"), mean).alias("k"))
+    average, variance = counts.agg(F.avg("k"), F.variance("k")).first()
+    assert average == pytest.approx(mean, rel=0.002) and variance == pytest.approx(mean, rel=0.03)
+
+
 def test_separators_have_no_special_meaning(evaluate):
     assert evaluate(lambda value: text.cut_at(value, "]", "^", "\\"), "string", ["a]^b\\"]) == [["a", "", "b", ""]]
     assert evaluate(lambda value: text.piece(value, ".", 1), "string", ["a.b.c", "a.", "abc"]) == ["b", "", None]
