@@ -12,17 +12,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipeworks.functions.numbers import floor_quotient
-from pipeworks.operators.skew import LEFT_SALTS, RIGHT_SALTS, HotKeys, attach, find_hot_keys, fits_broadcast, row_hash
+from pipeworks.operators.skew import (
+    LEFT_SALTS,
+    RIGHT_SALTS,
+    HotKeys,
+    attach,
+    estimated_bytes,
+    find_hot_keys,
+    fits_broadcast,
+    row_hash,
+)
+from pipeworks.session import MAX_SHUFFLE_PARTITIONS, shuffle_width
 
 OUTER_JOINS = ("left", "right", "full")
 FILTERING_JOINS = ("semi", "anti")
 
 # Longer time slots copy fewer rows into a second slot; shorter ones compare fewer rows that do not match.
 BANDS_PER_SLOT = 4
+# A hash table cannot spill, so no task builds one from more than this much stored data.
+HASH_BUILD_BYTES = 32 << 20
 
 _SALT, _SLOT = "_salt", "_slot"
 _LEFT_COPIES, _RIGHT_COPIES, _RIGHT_SLOTS = "_left_copies", "_right_copies", "_right_slots"
-_HELPERS = (_SALT, _SLOT, _LEFT_COPIES, _RIGHT_COPIES, _RIGHT_SLOTS)
+# A row's ``row_hash``, which all its copies share and which chooses its salts. A side may bring its own.
+LEFT_TAG, RIGHT_TAG = "_left_tag", "_right_tag"
+_HELPERS = (_SALT, _SLOT, _LEFT_COPIES, _RIGHT_COPIES, _RIGHT_SLOTS, LEFT_TAG, RIGHT_TAG)
 
 
 def lookup_join(
@@ -63,16 +77,22 @@ def salted_join(
     one line of the grid and a right row to one column, so every pair meets exactly once. Other keys are not copied.
 
     ``hot`` spares the search for hot keys. In an outer join, a key that it calls hot on one side must occur there.
-    ``strategy`` is a hint for the right side: ``shuffle_hash`` spares both sorts if its partitions fit in memory.
+    ``strategy`` is a hint for the right side: ``shuffle_hash`` spares both sorts. The join then gets as many tasks as
+    its hash tables need to fit in memory, or is left to Spark if that would be too many.
     """
     _check_join_type(how, ("inner", *OUTER_JOINS, *FILTERING_JOINS))
     if how in FILTERING_JOINS:
         right = right.select(*on).distinct()
     if hot is None:
         hot = find_hot_keys(on, left, None if how in FILTERING_JOINS else right)
+    builders = estimated_bytes(right) // HASH_BUILD_BYTES + 1 if strategy == "shuffle_hash" else 0
     if hot:
-        left, right = _salt(left, right, hot, null_safe, copy_left=how not in FILTERING_JOINS)
+        left, right = _salt(*_tagged(left, right), hot, null_safe, copy_left=how not in FILTERING_JOINS)
         on = [*on, _SALT]
+    if builders > MAX_SHUFFLE_PARTITIONS:
+        strategy = None
+    elif builders > shuffle_width(left.sparkSession):
+        left, right = left.repartition(builders, *on), right.repartition(builders, *on)
     joined = _equi_join(left, right.hint(strategy) if strategy else right, on, how, null_safe)
     if hot and how in OUTER_JOINS:
         # A row is copied only if its key was seen on the other side, so one of its copies has a partner.
@@ -128,47 +148,66 @@ def unsettled_interval_join(
     """The first half of ``interval_join``, in which every copy of a row reports by itself that it found no partner."""
     _check_join_type(how, ("inner", *OUTER_JOINS))
     own_slot, reachable_slots = band.slots()
-    left = left.withColumns({_SLOT: own_slot, _LEFT_COPIES: F.lit(1)})
-    right = right.withColumn(_SLOT, F.explode(reachable_slots)).withColumn(_RIGHT_COPIES, F.lit(1))
     keys = [*on, _SLOT]
+
+    def in_slots(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            left.withColumns({_SLOT: own_slot, _LEFT_COPIES: F.lit(1)}),
+            right.withColumn(_SLOT, F.explode(reachable_slots)).withColumn(_RIGHT_COPIES, F.lit(1)),
+        )
+
     if hot is None:
-        hot = find_hot_keys(keys, left, right)
+        hot = find_hot_keys(keys, *in_slots(left, right))
     if hot:
-        left, right = _salt(left, right, hot)
+        left, right = _salt(*in_slots(*_tagged(left, right)), hot)
         keys.append(_SALT)
+    else:
+        left, right = in_slots(left, right)
     slots = F.size(reachable_slots)
     right = right.withColumns({_RIGHT_COPIES: F.col(_RIGHT_COPIES) * slots, _RIGHT_SLOTS: slots})
     return _equi_join(left, right, keys, how, condition=band.condition())
 
 
-def needs_settling(joined: DataFrame, how: str) -> bool:
-    """Whether a side whose unmatched rows are kept may have been copied. Settling then reads ``joined`` twice."""
-    return how in ("right", "full") or (how == "left" and _SALT in joined.columns)
-
+def settle_unmatched(joined: DataFrame, how: str, *, read_once: bool = False) -> DataFrame:
+    """The second half: a copied row is unmatched, and kept once, only if none of its copies found a partner.
 
-def settle_unmatched(joined: DataFrame, how: str) -> DataFrame:
-    """The second half: a copied row is unmatched, and kept once, only if none of its copies found a partner."""
-    columns = joined.drop(*_HELPERS).columns
-    if not needs_settling(joined, how):
+    ``joined`` is read twice, so that only the lone copies are shuffled. With ``read_once``, all its rows are.
+    """
+    columns, is_salted = joined.drop(*_HELPERS).columns, _SALT in joined.columns
+    if how == "inner" or (how == "left" and not is_salted):
         return joined.select(*columns)
+    # Identical rows with different tags got different salts, so each tag's copies are counted by themselves.
+    identity = [LEFT_TAG, RIGHT_TAG, *columns] if is_salted else [*columns, F.isnull(_LEFT_COPIES)]
 
     def alone_in_all(rows: DataFrame, place: str, expected: Column, *within: str) -> DataFrame:
-        same_row = Window.partitionBy(*columns, F.isnull(_LEFT_COPIES), *within)
+        same_row = Window.partitionBy(*identity, *within)
         numbered = rows.withColumn("_place_no", F.dense_rank().over(same_row.orderBy(place)))
         counted = numbered.withColumn("_places", F.max("_place_no").over(same_row))
-        return counted.where((F.col("_place_no") == 1) & (F.col("_places") == expected))
+        return counted.where(~_is_lone_copy() | ((F.col("_place_no") == 1) & (F.col("_places") == expected)))
+
+    settled, slots = joined if read_once else joined.where(_is_lone_copy()), F.coalesce(_RIGHT_SLOTS, F.lit(1))
+    if is_salted:
+        settled = alone_in_all(settled, _SALT, F.coalesce(_LEFT_COPIES, _RIGHT_COPIES) / slots, _SLOT)
+    if how != "left":
+        settled = alone_in_all(settled, _SLOT, slots)
+    settled = settled.select(*columns)
+    return settled if read_once else joined.where(~_is_lone_copy()).select(*columns).unionByName(settled)
+
 
-    unmatched, slots = joined.where(_is_lone_copy()), F.coalesce(_RIGHT_SLOTS, F.lit(1))
-    if _SALT in joined.columns:
-        unmatched = alone_in_all(unmatched, _SALT, F.coalesce(_LEFT_COPIES, _RIGHT_COPIES) / slots, _SLOT)
-    unmatched = alone_in_all(unmatched, _SLOT, slots)
-    return joined.where(~_is_lone_copy()).select(*columns).unionByName(unmatched.select(*columns))
+def right_key_names(on: Sequence[str]) -> dict[str, str]:
+    """What the right side's keys are called within a join, and so in the state of a join of streams."""
+    return {key: f"_right_key_{index}" for index, key in enumerate(on)}
 
 
 def _is_lone_copy() -> Column:
     return (F.isnull(_LEFT_COPIES) | F.isnull(_RIGHT_COPIES)) & (F.coalesce(_LEFT_COPIES, _RIGHT_COPIES) > 1)
 
 
+def _tagged(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    sides = ((left, LEFT_TAG), (right, RIGHT_TAG))
+    return [rows if tag in rows.columns else rows.withColumn(tag, row_hash(rows)) for rows, tag in sides]
+
+
 def _salt(
     left: DataFrame, right: DataFrame, hot: HotKeys, null_safe: bool = False, copy_left: bool = True
 ) -> tuple[DataFrame, DataFrame]:
@@ -178,18 +217,18 @@ def _salt(
     columns = F.coalesce(RIGHT_SALTS, F.lit(1)) if copy_left else F.lit(1)
     can_match = F.lit(True) if null_safe else reduce(and_, map(F.isnotnull, keys))
 
-    def place(rows: DataFrame, own: Column, other: Column, own_step: Column, other_step: Column, copies: str):
+    def place(rows: DataFrame, own: Column, other: Column, step: Column, other_step: Column, tag: str, copies: str):
         return (
-            attach(rows.withColumn(_SALT, row_hash(rows)), grid, keys)
+            attach(rows, grid, keys)
             .withColumn(copies, F.when(can_match, other).otherwise(1))
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(copies) - 1)))
-            .withColumn(_SALT, F.pmod(_SALT, own) * own_step + F.col("_copy") * other_step)
+            .withColumn(_SALT, F.pmod(tag, own) * step + F.col("_copy") * other_step)
             .drop("_copy", LEFT_SALTS, RIGHT_SALTS)
         )
 
     return (
-        place(left, lines, columns, columns, F.lit(1), _LEFT_COPIES),
-        place(right, columns, lines, F.lit(1), columns, _RIGHT_COPIES),
+        place(left, lines, columns, columns, F.lit(1), LEFT_TAG, _LEFT_COPIES),
+        place(right, columns, lines, F.lit(1), columns, RIGHT_TAG, _RIGHT_COPIES),
     )
 
 
@@ -202,7 +241,7 @@ def _equi_join(
     condition: Column | None = None,
 ) -> DataFrame:
     """Join on columns of the same name and keep one copy of each."""
-    aliases = {key: f"_right_key_{index}" for index, key in enumerate(on)}
+    aliases = right_key_names(on)
     terms = [
         F.col(key).eqNullSafe(F.col(alias)) if null_safe else F.col(key) == F.col(alias)
         for key, alias in aliases.items()

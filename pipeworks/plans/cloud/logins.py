@@ -22,7 +22,7 @@ from pipeworks.sources.keyed import KeyedTable
 from pipeworks.sources.tables import read_table
 from pipeworks.sources.versioned import Marks, VersionedTable
 from pipeworks.storage import staged
-from pipeworks.streaming.joins import append_outer_join, join_streams
+from pipeworks.streaming.joins import TimedStream, append_outer_join, join_streams
 from pipeworks.streaming.replay import drain, replay
 from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import append_to_folder, commit_batches
@@ -79,7 +79,7 @@ def employee_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_host_logins(messages: DataFrame, output: str, run: Run, *, backlog: DataFrame) -> StreamingQuery:
     """Append every pair of a host start and a login to that host."""
-    pairs = join_streams(*_watermarked_sides(messages), ["host_id"], run, partial(_hot_hosts, backlog))
+    pairs = join_streams(*_timed_sides(messages), ["host_id"], run, partial(_hot_hosts, backlog))
     return append_to_folder(pairs.select(*_PAIR_COLUMNS), output, run)
 
 
@@ -90,7 +90,7 @@ def start_first_logins(
 
     A ``right`` join reports the logins that followed no start instead, and a ``full`` one reports both.
     """
-    table, sides = VersionedTable(messages.sparkSession, output), _watermarked_sides(messages)
+    table, sides = VersionedTable(messages.sparkSession, output), _timed_sides(messages)
     return append_outer_join(*sides, ["host_id"], AFTER_START, how, table, run, partial(_hot_hosts, backlog))
 
 
@@ -150,8 +150,8 @@ def _decode(messages: DataFrame, topic: str, schema: str) -> DataFrame:
     return decode_json(messages.where(F.col("topic") == topic).select("msg_id", "payload"), "payload", schema)
 
 
-def _watermarked_sides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _timed_sides(messages: DataFrame) -> tuple[TimedStream, TimedStream]:
     return (
-        decode_hosts(messages).dropna(subset="host_id").withWatermark("start_time", LATENESS),
-        decode_logins(messages).dropna(subset="host_id").withWatermark("login_time", LATENESS),
+        TimedStream(decode_hosts(messages).dropna(subset="host_id"), "start_time", LATENESS),
+        TimedStream(decode_logins(messages).dropna(subset="host_id"), "login_time", LATENESS),
     )

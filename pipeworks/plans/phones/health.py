@@ -14,7 +14,7 @@ from pipeworks.operators.skew import HotKeys, find_hot_keys
 from pipeworks.plans import job
 from pipeworks.plans.phones.feeds import actions, health_reports
 from pipeworks.sources.tables import read_table
-from pipeworks.streaming.joins import join_stream_to_table, join_streams
+from pipeworks.streaming.joins import TimedStream, join_stream_to_table, join_streams
 from pipeworks.streaming.replay import drain, replay
 from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import append_to_folder
@@ -27,8 +27,8 @@ AFTER_ACTION = TimeBand("action_ts", "health_ts", latest=timedelta(minutes=15))
 def start_pairing(events: DataFrame, output: str, run: Run, *, backlog: DataFrame) -> StreamingQuery:
     """Append every pair of a streamed action and report of one phone. The ``backlog`` shows which are hot."""
     identified = events.dropna(subset=["phone_id", "ts"])
-    left = actions(identified, "action_ts").withWatermark("action_ts", LATENESS)
-    right = health_reports(identified, "health_ts").withWatermark("health_ts", LATENESS)
+    left = TimedStream(actions(identified, "action_ts"), "action_ts", LATENESS)
+    right = TimedStream(health_reports(identified, "health_ts"), "health_ts", LATENESS)
     return append_to_folder(join_streams(left, right, ["phone_id"], run, partial(_hot_phones, backlog)), output, run)
 
 

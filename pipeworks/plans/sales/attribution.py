@@ -13,7 +13,7 @@ from pipeworks.operators.joins import TimeBand
 from pipeworks.operators.skew import HotKeys, find_hot_keys
 from pipeworks.plans import job
 from pipeworks.sources.tables import read_table
-from pipeworks.streaming.joins import join_streams
+from pipeworks.streaming.joins import TimedStream, join_streams
 from pipeworks.streaming.replay import replay, time_spans
 from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import append_to_folder
@@ -31,7 +31,7 @@ def start_attribution(events: DataFrame, output: str, run: Run, *, backlog: Data
     def hot_users() -> HotKeys:
         return find_hot_keys(["user_id"], _of_kind(backlog, "view"), _of_kind(backlog, "click"))
 
-    sides = (_of_kind(events, kind).withWatermark(f"{kind}_ts", lateness) for kind, lateness in LATENESS.items())
+    sides = (TimedStream(_of_kind(events, kind), f"{kind}_ts", lateness) for kind, lateness in LATENESS.items())
     return append_to_folder(join_streams(*sides, ["user_id"], run, hot_users, AFTER_VIEW), output, run)
 
 

@@ -1,4 +1,4 @@
-"""Joins of streams. Two streams need a watermark each; rows at or before the smaller one are dropped.
+"""Joins of streams. Two streams have a watermark each; rows at or before the smaller one are dropped.
 
 Streams get no help from adaptive execution, and a key's state stays in the partition it was first put in. Hot keys
 therefore have to be spread by the plan itself. ``find_hot_keys`` names them, typically from a backlog. For two
@@ -7,32 +7,45 @@ streams it is asked at the first start only, and its answer is kept with the che
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from pipeworks import storage
 from pipeworks.operators.joins import (
+    LEFT_TAG,
+    RIGHT_TAG,
     TimeBand,
     interval_join,
     lookup_join,
-    needs_settling,
+    right_key_names,
     salted_join,
     settle_unmatched,
     unsettled_interval_join,
 )
-from pipeworks.operators.skew import HotKeys, fits_broadcast
+from pipeworks.operators.skew import HotKeys, fits_broadcast, row_hash
 from pipeworks.sources.versioned import Marks, VersionedTable
 from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import commit_batches
+from pipeworks.streaming.sources import stream_files
+from pipeworks.streaming.watermarks import with_real_times, with_watermark
 
 HotKeyFinder = Callable[[], HotKeys]
 
 
+class TimedStream(NamedTuple):
+    """A stream, its column of event time, and how long to wait for its late rows."""
+
+    rows: DataFrame
+    time: str
+    lateness: str
+
+
 def join_stream_to_table(
     stream: DataFrame, table: DataFrame, on: Sequence[str], how: str, find_hot_keys: HotKeyFinder
 ) -> DataFrame:
@@ -43,21 +56,22 @@ def join_stream_to_table(
 
 
 def join_streams(
-    left: DataFrame,
-    right: DataFrame,
+    left: TimedStream,
+    right: TimedStream,
     on: Sequence[str],
     run: Run,
     find_hot_keys: HotKeyFinder,
     band: TimeBand | None = None,
 ) -> DataFrame:
     """Pair rows with equal keys. Only a time ``band`` lets rows be forgotten, once they can no longer match."""
-    hot = _pinned(left.sparkSession, run, find_hot_keys)
-    return interval_join(left, right, on, band, hot=hot) if band else salted_join(left, right, on, hot=hot)
+    hot, sides = _pinned(left.rows.sparkSession, run, find_hot_keys), _watermarked(left, right, on, run)
+    joined = interval_join(*sides, on, band, hot=hot) if band else salted_join(*sides, on, hot=hot)
+    return with_real_times(joined, left.time, right.time)
 
 
 def append_outer_join(
-    left: DataFrame,
-    right: DataFrame,
+    left: TimedStream,
+    right: TimedStream,
     on: Sequence[str],
     band: TimeBand,
     how: str,
@@ -69,14 +83,42 @@ def append_outer_join(
 
     All copies of a row have its time and so expire in the same batch, where they can be settled.
     """
-    joined = unsettled_interval_join(left, right, on, band, how, _pinned(left.sparkSession, run, find_hot_keys))
+    hot = _pinned(left.rows.sparkSession, run, find_hot_keys)
+    joined = unsettled_interval_join(*_watermarked(left, right, on, run), on, band, how, hot)
 
     def append(batch: DataFrame, marks: Marks) -> None:
-        # Caching is not enough here: Spark misses the cache for one of the two reads and runs the join again.
-        with storage.staged(batch) if needs_settling(batch, how) else nullcontext(batch) as rows:
-            table.append(settle_unmatched(rows, how), marks)
+        table.append(settle_unmatched(batch, how, read_once=True), marks)
+
+    return commit_batches(with_real_times(joined, left.time, right.time), table, append, run)
 
-    return commit_batches(joined, table, append, run)
+
+def _watermarked(left: TimedStream, right: TimedStream, on: Sequence[str], run: Run) -> list[DataFrame]:
+    """Both sides with watermarks that go on after a restart as if there had been none.
+
+    Spark saves only the smaller watermark, and forgets how far the other side had come. But a side's latest row is
+    still in the join's state. A restart reads it from there and sends it once more, as far as the watermark and no
+    further.
+    """
+    spark = left.rows.sparkSession
+    is_restart = any(name.isdigit() for name in storage.list_names(spark, f"{run.checkpoint}/commits"))
+
+    def resumed(side: TimedStream, name: str, tag: str, keys_in_state: Iterable[str]) -> DataFrame:
+        folder, in_micros = f"{run.checkpoint}/latest-{name}", F.unix_micros(side.time).alias(side.time)
+        if is_restart:
+            state = spark.read.load(run.checkpoint, "statestore", joinSide=name).select("value.*")
+            latest = with_real_times(state.orderBy(F.desc(side.time)).limit(1), side.time)
+            latest.select(*keys_in_state, in_micros).toDF(*on, side.time).write.json(folder, "append")
+        elif not storage.exists(spark, folder):
+            # The first batch fixes which columns of the state may be null, so it has to read this folder too.
+            storage.publish(spark, f"{folder}/none.json", b"\n")
+        reminders = stream_files(spark, folder, "json", side.rows.select(*on, in_micros).schema)
+        reminders = reminders.withColumn(side.time, F.timestamp_micros(side.time))
+        rows = side.rows.withColumn(tag, row_hash(side.rows)).unionByName(reminders, allowMissingColumns=True)
+        # Spark would move a filter that does not involve the time to before the watermark.
+        is_real = F.isnotnull(F.when(F.isnotnull(tag), F.col(side.time)))
+        return with_watermark(rows, side.time, side.lateness).where(is_real)
+
+    return [resumed(left, "left", LEFT_TAG, on), resumed(right, "right", RIGHT_TAG, right_key_names(on).values())]
 
 
 def _pinned(spark: SparkSession, run: Run, find_hot_keys: HotKeyFinder) -> HotKeys:

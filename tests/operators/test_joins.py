@@ -4,6 +4,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from pipeworks.operators import joins
 from pipeworks.operators.joins import TimeBand, interval_join, lookup_join, salted_join
 from pipeworks.operators.skew import find_hot_keys
 from tests.building import at, table_of
@@ -53,6 +54,13 @@ def test_the_join_strategy_can_be_chosen(sides, without_broadcast):
     assert "ShuffledHashJoin" in physical_plan(salted_join(*sides, ["key"], strategy="shuffle_hash"))
 
 
+def test_a_hash_join_gets_as_many_tasks_as_its_build_side_needs(spark, without_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "HASH_BUILD_BYTES", 200)
+    keys = spark.range(1000)
+    joined = salted_join(keys, keys, ["id"], strategy="shuffle_hash")
+    assert "ShuffledHashJoin" in physical_plan(joined) and largest_share(joined) < 0.05
+
+
 def test_unknown_join_types_are_refused(sides):
     with pytest.raises(ValueError, match="full"):
         lookup_join(*sides, ["key"], "full")
@@ -76,3 +84,16 @@ def test_interval_join_equals_the_plain_join(table, without_broadcast, how, earl
     plain = left.join(right, (left.key == right.key) & band.condition(), how)
     expected = plain.select(F.coalesce(left.key, right.key), "sent", "l", "seen", "r")
     assert_same_rows(interval_join(left, right, ["key"], band, how), expected)
+
+
+@pytest.mark.parametrize("how", ["left", "right", "full"])
+def test_identical_unmatched_rows_in_several_files_all_stay(spark, table, tmp_path, how):
+    def in_four_files(name: str, minute: int):
+        rows = [("hot", at(f"10:{minute:02}:{second:02}")) for second in range(50)] * 2
+        for _ in range(4):
+            table(f"key string, {name} timestamp", *rows).coalesce(1).write.parquet(f"{tmp_path}/{name}", "append")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    left, right = in_four_files("sent", 50), in_four_files("seen", 4)
+    joined = interval_join(left, right, ["key"], TimeBand("sent", "seen", timedelta(minutes=15)), how)
+    assert_same_rows(joined, left.join(right, F.lit(False), how).select(F.lit("hot"), "sent", "seen"))

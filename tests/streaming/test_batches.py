@@ -17,7 +17,7 @@ from pipeworks.plans.trades import profits
 from pipeworks.plans.words import counts
 from pipeworks.sources.tables import SCHEMAS
 from pipeworks.sources.versioned import VersionedTable
-from pipeworks.streaming.joins import append_outer_join
+from pipeworks.streaming.joins import TimedStream, append_outer_join
 from pipeworks.streaming.progress import progress_report
 from pipeworks.streaming.replay import drain, replay
 from pipeworks.streaming.sinks import append_to_folder
@@ -40,9 +40,9 @@ def test_word_counts_publish_all_totals_or_the_changed_ones(spark, tmp_path, cha
     assert_same_rows(last_written(VersionedTable(spark, feed.output)), [("a", 2), ("c", 1), *untouched])
 
 
-@pytest.mark.parametrize("keeps_running", [True, False])
-def test_a_window_is_published_once_and_then_forgotten(spark, table, monkeypatch, keeps_running):
-    monkeypatch.setattr(storage, "moves_folders_atomically", lambda *_: keeps_running)
+@pytest.mark.parametrize("moves_atomically", [True, False])
+def test_a_window_is_published_once_and_then_forgotten(spark, table, monkeypatch, moves_atomically):
+    monkeypatch.setattr(storage, "moves_folders_atomically", lambda *_: moves_atomically)
     trades = [trade(1, "07-55", "1"), trade(2, "07-59", "2"), trade(3, "08-15", "4"), trade(4, "07-57", "8")]
     messages = table(SCHEMAS["trade_messages"], *numbered(trades))
     replayed = replay(profits.start_closed_windows, messages, F.col("batch_no"))
@@ -97,30 +97,31 @@ def test_identical_streamed_rows_are_scattered_alike_in_every_run(spark, tmp_pat
 
 
 @pytest.mark.parametrize("how", ["left", "right", "full"])
-def test_a_salted_outer_join_reports_each_unmatched_row_once_across_restarts(spark, table, monkeypatch, how):
-    monkeypatch.setattr(storage, "moves_folders_atomically", lambda *_: False)
+def test_a_salted_outer_join_reports_each_unmatched_row_once_across_restarts(spark, tmp_path, how):
     minutes = {"l": [0, 0, 3, 7, 20, 39, 55], "r": [1, 8, 8, 16, 33, 40, 41, 56, 57]}
     timed = [(side, key, minute) for side in minutes for key in ("hot", "cold") for minute in minutes[side]]
-    events = table(
-        "side string, key string, ts timestamp, delivery int",
-        *((side, key, at("10:00") + timedelta(minutes=minute), minute // 40) for side, key, minute in timed),
-        *((side, "flush", at("23:00"), 1) for side in minutes),
-    )
+    events = [(side, key, at("10:00") + timedelta(minutes=minute)) for side, key, minute in timed]
     band = TimeBand("l", "r", timedelta(minutes=2))
     grid = pa.table({"key": ["hot"], LEFT_SALTS: [2], RIGHT_SALTS: [3]})
-    answers = [HotKeys(grid, from_arrow_schema(grid.schema))]
+    answers, queries = [HotKeys(grid, from_arrow_schema(grid.schema))], []
 
-    def sides(rows):
-        return [
-            rows.where(rows.side == side).select("key", rows.ts.alias(side)).withWatermark(side, "0 seconds")
-            for side in minutes
-        ]
+    def side_of(rows, side):
+        return rows.where(rows.side == side).select("key", rows.ts.alias(side))
 
     def start(stream, output, run):
-        return append_outer_join(*sides(stream), ["key"], band, how, VersionedTable(spark, output), run, answers.pop)
-
-    replayed = replay(start, events, F.col("delivery"), release_held_rows=True)
-    left, right = sides(events)
+        sides = (TimedStream(side_of(stream, side), side, "0 seconds") for side in minutes)
+        queries.append(append_outer_join(*sides, ["key"], band, how, VersionedTable(spark, output), run, answers.pop))
+        return queries[-1]
+
+    # Each row comes three times, in different files.
+    feed = Feed(spark, tmp_path, "side string, key string, ts timestamp")
+    for is_later, flush in ((False, []), (True, [(side, "flush", at("23:00")) for side in minutes])):
+        delivery = [row for row in events if (row[2] >= at("10:40")) == is_later]
+        feed.deliver(delivery)
+        feed.deliver(delivery)
+        feed.run(start, delivery + flush)
+
+    left, right = (side_of(spark.read.parquet(str(feed.landing)), side) for side in minutes)
     plain = left.join(right.toDF("other", "r"), (F.col("key") == F.col("other")) & band.condition(), how)
-    assert_same_rows(VersionedTable(spark, replayed.output).read(), plain.select(F.coalesce("key", "other"), "l", "r"))
-    assert replayed.query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert_same_rows(VersionedTable(spark, feed.output).read(), plain.select(F.coalesce("key", "other"), "l", "r"))
+    assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 2
