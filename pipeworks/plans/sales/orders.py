@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pipeworks.operators.joins import lookup_join, salted_join
 from pipeworks.operators.reshape import pivot
 from pipeworks.plans import job
-from pipeworks.sources.catalog import bucket_count, create_work_database, read_bucketed, save_bucketed
+from pipeworks.sources.catalog import bucket_count, create_work_database, save_bucketed
 from pipeworks.sources.tables import read_table
 
 
@@ -46,7 +46,7 @@ def bucketed_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     day = F.col("o_orderdate").cast("date")
     per_customer = (
-        read_bucketed(spark, f"{database}.orders")
+        spark.table(f"{database}.orders")
         .groupBy(F.col("o_custkey").alias("c_custkey"))
         .agg(F.count("*").alias("n_orders"), F.min(day).alias("first_order"), F.max(day).alias("last_order"))
     )

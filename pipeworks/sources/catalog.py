@@ -6,18 +6,14 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pipeworks import storage
 from pipeworks.operators.skew import estimated_bytes
 from pipeworks.session import core_count
-from pipeworks.sources.files import list_files
 
 BUCKET_BYTES = 256 << 20
 MAX_BUCKETS = 100_000
-# A bucket this many times the average size would hold up a scan that gives each bucket to one task.
-UNEVEN_BUCKET_FACTOR = 2.0
 
 
 def create_work_database(spark: SparkSession, label: str) -> str:
@@ -60,20 +56,11 @@ def save_bucketed(rows: DataFrame, name: str, key: str, buckets: int) -> None:
     """Save a new table bucketed and sorted by ``key``, so that later joins and groupings on it need no shuffle.
 
     Rows are sent to their bucket's task first, which gives one file per bucket; Spark splits an oversized one.
+    A scan gives each bucket to one task. To read a swollen bucket in even pieces instead, at the price of a shuffle,
+    set ``spark.sql.sources.bucketing.enabled`` to false for that query.
     """
     rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet")
 
 
-def read_bucketed(spark: SparkSession, name: str) -> DataFrame:
-    """Read a bucketed table. If a hot key has swollen one bucket, its files are read in even pieces instead."""
-    table = spark.table(name)
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    location = [row.data_type for row in details if row.col_name == "Location"][-1]
-    bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
-    sizes = list_files(spark, [location]).groupBy(bucket).agg(F.sum("length").alias("bytes"))
-    uneven = sizes.agg(F.max("bytes") > UNEVEN_BUCKET_FACTOR * F.avg("bytes")).first()[0]
-    return spark.read.schema(table.schema).parquet(location) if uneven else table
-
-
 def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

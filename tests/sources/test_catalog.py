@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from pipeworks.plans.staff.exports import refresh_high_earners
 from pipeworks.session import temporary_settings
-from pipeworks.sources.catalog import create_work_database, read_bucketed, save_bucketed
+from pipeworks.sources.catalog import create_work_database, save_bucketed
 from tests.comparing import assert_same_rows
 from tests.inspecting import physical_plan
 
@@ -26,16 +26,18 @@ def test_even_buckets_are_joined_without_a_shuffle(spark, without_broadcast):
     names = [f"{create_work_database(spark, 'test')}.numbers" for _ in range(2)]
     for name in names:
         save_bucketed(spark.range(0, 4000, 1, 3), name, "id", 4)
-    left, right = (read_bucketed(spark, name) for name in names)
+    left, right = (spark.table(name) for name in names)
     assert len(left.inputFiles()) == 4
     assert left.join(right, "id").count() == 4000 and "Exchange" not in physical_plan(left.join(right, "id"))
 
 
-def test_a_swollen_bucket_is_written_and_read_in_pieces(spark):
+def test_a_swollen_bucket_is_written_in_pieces_and_read_so_on_request(spark):
     name = f"{create_work_database(spark, 'test')}.skewed"
     rows = spark.range(0, 90_000, 1, 9).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "80k"}):
         save_bucketed(rows, name, "key", 8)
-    stored = read_bucketed(spark, name)
+    stored = spark.table(name)
     assert stored.where("key = 0").select("_metadata.file_name").distinct().count() > 1
-    assert stored.count() == 90_000 and "Bucketed: true" not in physical_plan(stored.groupBy("key").count())
+    assert stored.count() == 90_000 and "Bucketed: true" in physical_plan(stored.groupBy("key").count())
+    with temporary_settings(spark, {"spark.sql.sources.bucketing.enabled": "false"}):
+        assert stored.count() == 90_000 and "Bucketed: true" not in physical_plan(stored.groupBy("key").count())
