@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pipeworks.operators.aggregates import last_per_key
 from pipeworks.sources.versioned import APPEND, VERSION_COLUMN, Commit, Marks, VersionedTable
 
+# Reading this few upserts is cheap, whatever they weigh.
+MIN_UPSERTS = 8
+
 
 class KeyedTable:
     """An upsert writes only the rows it is given, so its cost follows the change and not the size of the table.
 
-    Reading picks the newest row of each key. After ``max_upserts`` of them, the table is rewritten in one piece to
-    keep reads cheap. With a ``sequence`` column, its greatest value wins, whichever upsert came last.
+    Reading picks the newest row of each key. With a ``sequence`` column, its greatest value wins, whichever upsert
+    came last. To keep reads cheap, the table is rewritten in one piece once the upserts weigh as much as what they
+    started from, so that this cost too follows the change, or once there are ``max_upserts`` of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str | None = None, max_upserts: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str | None = None, max_upserts: int = 512
     ):
         self.versions = VersionedTable(spark, path)
         self.keys, self._max_upserts = list(keys), max_upserts
@@ -34,8 +38,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once, as a new version."""
-        commit = self.versions.append(rows, marks)
-        if commit.version - commit.base_version >= self._max_upserts:
+        base, *upserts = self.versions.commits(since=self.versions.append(rows, marks).base_version)
+        outweigh_base = len(upserts) >= MIN_UPSERTS and sum(commit.num_bytes for commit in upserts) >= base.num_bytes
+        if outweigh_base or len(upserts) >= self._max_upserts:
             self.versions.overwrite(self.read(), operation="COMPACT")
 
     def read(self, version: int | None = None, *, only: DataFrame | None = None) -> DataFrame:

@@ -12,11 +12,12 @@ from __future__ import annotations
 import json
 import logging
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,7 @@ class VersionedTable:
         self.spark, self.path, self.clock = spark, path.rstrip("/"), clock
         self._entries: dict[int, Commit] = {}
         self._own_folders: dict[int, storage.OwnFolder] = {}
+        self._last_closed = -1
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = (), marks: Marks | None = None) -> Commit:
         """Write version 0. In a partition column, empty text is stored as null."""
@@ -103,11 +105,7 @@ class VersionedTable:
 
     def newest(self) -> Commit | None:
         """The latest commit, or ``None`` if the table does not exist yet."""
-        # Versions have no gaps, so the last is found by widening and narrowing steps, without listing them all.
-        version, step = max(self._entries, default=-1), 1
-        while step:
-            found = storage.exists(self.spark, self._entry_path(version + step))
-            version, step = (version + step, step * 2) if found else (version, step // 2)
+        version = self._last_present(self._entry_path, max(self._entries, default=-1))
         return self._entry(version) if version >= 0 else None
 
     def commit(self, version: int | None = None) -> Commit:
@@ -181,9 +179,7 @@ class VersionedTable:
 
     def expired_commits(self, retention: timedelta = DEFAULT_RETENTION) -> list[Commit]:
         """The commits whose rows an overwrite replaced longer ago than ``retention``."""
-        commits, cutoff = self.commits(), self.clock() - retention
-        first_kept = max((commit.base_version for commit in commits if commit.committed_at < cutoff), default=0)
-        return commits[:first_kept]
+        return [self._entry(version) for version in range(self._first_kept(retention))]
 
     def expired_files(self, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
         """``path`` and ``length`` of the expired files that are still stored. This is a dry run of ``vacuum``."""
@@ -196,15 +192,20 @@ class VersionedTable:
         Only folders that this handle wrote are deleted, never a path found in the stored history. Expired data of
         earlier runs stays listed by ``expired_files``, for the storage's own clean-up to remove.
         """
-        expired = self.expired_commits(retention)
-        if len(expired) > self._first_readable():
-            storage.publish(self.spark, f"{self.path}/retained-from/{len(expired)}", b"")
-        removed = [commit for commit in expired if commit.version in self._own_folders]
+        first_kept = self._first_kept(retention)
+        for version in range(self.first_readable(), first_kept):
+            storage.publish(self.spark, self._closing_path(version), b"")
+        removed = [self._entry(version) for version in self._own_folders if version < first_kept]
         for commit in removed:
             self._own_folders.pop(commit.version).remove()
-        log.info("Deleted the data of %d of the %d expired commits of %s", len(removed), len(expired), self.path)
+            log.info("Deleted the data of version %d of %s", commit.version, self.path)
         return removed
 
+    def first_readable(self) -> int:
+        """The oldest version that has not been closed to readers."""
+        self._last_closed = self._last_present(self._closing_path, self._last_closed)
+        return self._last_closed + 1
+
     def _commit(
         self,
         rows: DataFrame,
@@ -222,7 +223,9 @@ class VersionedTable:
         version = previous.version + 1 if previous else 0
 
         folder = storage.OwnFolder(self.spark, f"{self.path}/data", f"{_FOLDER_COLUMN}={version}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        clustered, written = rows.hint("rebalance", *partition_by) if partition_by else rows, Observation()
+        writer = clustered.observe(written, F.count("*").alias("rows")).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(folder.path, "append", list(partition_by))
         stored, now = storage.usage(self.spark, folder.path), self.clock()
         commit = Commit(
@@ -230,7 +233,7 @@ class VersionedTable:
             operation=operation,
             save_mode=save_mode,
             read_version=previous.version if previous else None,
-            rows_written=self.spark.read.schema(rows.schema).parquet(folder.path).count(),
+            rows_written=written.get["rows"],
             num_files=stored.files,
             num_bytes=stored.bytes,
             committed_at=max(now, previous.committed_at) if previous else now,
@@ -251,13 +254,15 @@ class VersionedTable:
 
     def _readable(self, version: int | None) -> Commit:
         commit = self.commit(version)
-        if version is not None and version < self._first_readable():
+        if version is not None and version < self.first_readable():
             raise VersionNotFound(f"Version {version} of {self.path} has expired")
         return commit
 
-    def _first_readable(self) -> int:
-        markers = storage.list_names(self.spark, f"{self.path}/retained-from")
-        return max((int(name) for name in markers if name.isdigit()), default=0)
+    def _first_kept(self, retention: timedelta) -> int:
+        """The oldest commit that was still live at any time within ``retention``. Commit times never go back."""
+        versions, cutoff = range(self.commit().version + 1), self.clock() - retention
+        older = bisect_left(versions, cutoff, key=lambda version: self._entry(version).committed_at)
+        return self._entry(older - 1).base_version if older else 0
 
     def _entry(self, version: int) -> Commit:
         if version not in self._entries:
@@ -268,6 +273,17 @@ class VersionedTable:
     def _entry_path(self, version: int) -> str:
         return f"{self.path}/history/{version:020}.json"
 
+    def _closing_path(self, version: int) -> str:
+        return f"{self.path}/closed/{version:020}"
+
+    def _last_present(self, path_of: Callable[[int], str], known: int) -> int:
+        """Versions have no gaps, so the last is found by widening and narrowing steps, without listing them all."""
+        step = 1
+        while step:
+            found = storage.exists(self.spark, path_of(known + step))
+            known, step = (known + step, step * 2) if found else (known, step // 2)
+        return known
+
     def _paths(self, commits: Sequence[Commit]) -> list[str]:
         return [f"{self.path}/data/{commit.folder}" for commit in commits]
 

@@ -7,6 +7,7 @@ import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,7 +47,8 @@ class Run:
     Without an ``interval`` the query takes what has arrived and stops. With one, such as ``1 minute``, it starts a
     batch that often; ``0 seconds`` runs batches back to back. With ``continuous`` it handles records one by one and
     saves its progress every ``interval``. ``idle_batches`` lets a watermark release rows although no input came.
-    ``settings`` are Spark settings for this query alone.
+    ``settings`` are Spark settings for this query alone. A sink that writes a versioned table deletes the versions
+    that it wrote once they have been replaced for longer than ``retention``, which should outlast the slowest reader.
     """
 
     checkpoint: str
@@ -55,6 +57,7 @@ class Run:
     idle_batches: bool = True
     name: str | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
+    retention: timedelta = timedelta(hours=1)
 
     def branch(self, name: str) -> Run:
         """The run of one of an application's several queries, with its own name and checkpoint."""
@@ -144,8 +147,11 @@ def stop_gracefully(query: StreamingQuery, patience_seconds: float = 600) -> Non
 
 def _state_partitions(spark: SparkSession) -> int:
     """One per core, as each saves its state in every batch. The number is fixed by the first start, so a cluster that
-    is going to grow can ask for more with ``spark.sql.shuffle.partitions``.
+    is going to grow can ask for more with ``spark.sql.shuffle.partitions``, and one that sizes itself has to.
     """
+    sizes_itself = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true" and not is_local(spark)
+    if sizes_itself and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        raise RuntimeError(f"Under dynamic allocation, set {SHUFFLE_PARTITIONS}: it fixes a stream's state for good")
     cores = core_count(spark)
     asked = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or cores)
     return min(asked, cores) if is_local(spark) else asked

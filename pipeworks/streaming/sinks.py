@@ -40,14 +40,17 @@ def commit_batches(
     """Hand each batch to ``write``, whose last act must be a commit to ``table`` with the marks it is given.
 
     The marks record the batch's number under the query's id, so a batch that Spark repeats is recognised and skipped.
+    What the run wrote is deleted once it has been replaced for longer than the run's retention.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marks = {batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY): batch_id}
         if is_committed(table, marks):
             discard(batch)
-        else:
-            write(batch, marks)
+            return
+        write(batch, marks)
+        if table.newest():
+            table.vacuum(run.retention)
 
     return write_batches(rows, handle, run, output_mode)
 

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipeworks import storage
-from pipeworks.sources.keyed import KeyedTable
+from pipeworks.sources.keyed import MIN_UPSERTS, KeyedTable
 from pipeworks.sources.loads import load_increment
+from pipeworks.sources.names import TableNames
 from pipeworks.sources.versioned import VersionedTable, VersionNotFound, read_manifest
 from tests.comparing import assert_same_rows, rows_of
 from tests.inspecting import physical_plan
@@ -140,3 +141,34 @@ def test_a_keyed_table_keeps_the_greatest_sequence_across_compactions(spark, tab
     assert_same_rows(keyed.read(1), [("a", 9), (None, 5), ("c", None)])
     assert [commit.operation for commit in keyed.versions.commits()] == ["WRITE"] * 3 + ["COMPACT", "WRITE"]
     assert keyed.versions.mark("batch") == 1 and keyed.versions.read_written(keyed.upserts()).count() == 5
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    def rows(count: int):
+        return spark.range(0, count, 1, 1).withColumn("value", F.xxhash64("id"))
+
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    keyed.start_with(rows(20_000))
+    for count in [1] * (MIN_UPSERTS + 1) + [20_000]:
+        assert keyed.versions.commit().base_version == 0
+        keyed.upsert(rows(count))
+    assert keyed.versions.commit().operation == "COMPACT"
+
+
+def test_a_partition_is_written_in_one_file_whatever_the_tasks(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 8).withColumn("dept", F.col("id") % 3)
+    commit = VersionedTable(spark, str(tmp_path)).create(rows, ["dept"])
+    assert (commit.num_files, commit.rows_written) == (3, 1000)
+
+
+def test_names_in_sql_follow_the_newest_version_or_stay_on_one(spark, table, versioned):
+    names = TableNames()
+    names.register("now", versioned)
+    names.register("at_first", versioned, 0)
+    VersionedTable(spark, versioned.path).append(table(SCHEMA, *SECOND))
+    assert_same_rows(names.sql("SELECT * FROM now"), THIRD + SECOND)
+    names.overwrite("now", "SELECT * FROM at_first")
+    assert_same_rows(names.sql("SELECT * FROM now"), FIRST)
+    assert names.history("now").count() == 5
+    with pytest.raises(ValueError, match="cannot change"):
+        names.overwrite("at_first", "SELECT * FROM now")
