@@ -22,6 +22,7 @@ from pipeworks.streaming.replay import drain, replay
 from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import append_to_folder, upsert_into
 from pipeworks.streaming.sources import stream_table
+from pipeworks.streaming.watermarks import with_real_times, with_watermark
 
 COUNT_WINDOW, SLIDING_WINDOW, MONITORED_WINDOW = "5 minutes", "10 minutes", "10 minutes"
 RESEND_HORIZON = "6 hours"
@@ -55,9 +56,9 @@ def start_deduplication(events: DataFrame, output: str, run: Run) -> StreamingQu
 
     Pairs are remembered for six hours of event time; an older row is dropped, as it could no longer be recognised.
     """
-    timed = actions(events).dropna(subset="ts").withWatermark("ts", RESEND_HORIZON)
+    passed = drop_repeats(with_watermark(actions(events).dropna(subset="ts"), "ts", RESEND_HORIZON), ["phone_id", "ts"])
     log, counts = (VersionedTable(events.sparkSession, f"{output}/{name}") for name in ("actions", "counts"))
-    return append_and_count(drop_repeats(timed, ["phone_id", "ts"]), log, counts, ["action"], run)
+    return append_and_count(with_real_times(passed, "ts"), log, counts, ["action"], run)
 
 
 def start_sessions(events: DataFrame, output: str, run: Run) -> StreamingQuery:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,12 +16,14 @@ from pipeworks.operators.reshape import recode
 from pipeworks.operators.windows import SplitWindow
 from pipeworks.plans import job
 from pipeworks.sources.keyed import KeyedTable
-from pipeworks.sources.tables import on_all_cores, read_table
+from pipeworks.sources.tables import read_table
 from pipeworks.sources.versioned import VERSION_COLUMN
+from pipeworks.storage import cut_lineage
 from pipeworks.streaming.replay import Replay, drain, replay
 from pipeworks.streaming.runs import Run, Start
 from pipeworks.streaming.sinks import append_to_folder, upsert_into
 from pipeworks.streaming.sources import stream_table
+from pipeworks.streaming.watermarks import with_real_times, with_watermark
 
 TRADE_SCHEMA = "id string, type string, amount int, time string"
 TIME_PATTERN = "dd-MM-yyyy-HH-mm"
@@ -26,6 +31,10 @@ TIME_PATTERN = "dd-MM-yyyy-HH-mm"
 PROFIT_WINDOW, PROFIT_LATENESS = "5 minutes", "15 minutes"
 LARGEST_WINDOW, LARGEST_SLIDE, LARGEST_LATENESS = "15 minutes", "5 minutes", "30 minutes"
 
+_WINDOW_BOUNDS = ("window_start", "window_end")
+# The log of updates is read when its replay has ended, so none of it may expire before.
+_WHOLE_REPLAY = timedelta(days=36_500)
+
 
 def decode_trades(messages: DataFrame) -> DataFrame:
     """``symbol``, ``type``, ``amount`` and ``time`` of the messages that are valid JSON with a valid time."""
@@ -41,13 +50,12 @@ def window_table(spark: SparkSession, path: str, *keys: str) -> KeyedTable:
 
 def start_closed_windows(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Append each five-minute profit to a folder once, when the watermark has passed its end."""
-    return append_to_folder(_profits(decode_trades(messages).withWatermark("time", PROFIT_LATENESS)), output, run)
+    return append_to_folder(_profits_in_time(messages), output, run)
 
 
 def start_window_updates(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Store the five-minute profits that each batch touches, dropping trades whose window has expired."""
-    profits = _profits(decode_trades(messages).withWatermark("time", PROFIT_LATENESS))
-    return upsert_into(profits, window_table(messages.sparkSession, output), run)
+    return upsert_into(_profits_in_time(messages), window_table(messages.sparkSession, output), run)
 
 
 def start_all_profits(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
@@ -63,21 +71,16 @@ def start_profits_by_symbol(messages: DataFrame, output: str, run: Run) -> Strea
 
 def start_largest_trades(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Keep the largest trade of each 15 minutes, in windows that start every 5, until the window expires."""
-    trades = decode_trades(messages).withWatermark("time", LARGEST_LATENESS)
+    trades = with_watermark(decode_trades(messages), "time", LARGEST_LATENESS)
     largest = time_windows(trades, "time", LARGEST_WINDOW, slide=LARGEST_SLIDE, max_trade=F.max("amount"))
-    return upsert_into(largest, window_table(messages.sparkSession, output), run)
+    return upsert_into(with_real_times(largest, *_WINDOW_BOUNDS), window_table(messages.sparkSession, output), run)
 
 
 def with_running_profit_and_rank(profits: DataFrame) -> DataFrame:
     """Add to stored windows their running total in time order, and their rank from the greatest profit down."""
     running = SplitWindow(profits, [], ["window_start"]).running_sum("running_profit", F.col("profit")).result()
     descending = {"unranked": F.col("profit").isNull(), "reversed": F.bitwise_not("profit")}
-    by_profit = SplitWindow(
-        running.withColumns(descending),
-        ["unranked"],
-        ["reversed", "window_start"],
-        measure=profits.withColumns(descending),
-    )
+    by_profit = SplitWindow(cut_lineage(running.withColumns(descending)), ["unranked"], ["reversed", "window_start"])
     ranked = by_profit.rank("profit_rank", by=["reversed"]).result()
     return ranked.withColumn("profit_rank", F.when(~F.col("unranked"), F.col("profit_rank"))).drop(*descending)
 
@@ -91,7 +94,11 @@ def trade_profit_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def trade_profit_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic and return, for each batch, the new values of the five-minute profits that it touched."""
-    replayed = _replay(spark, data_dir, start_window_updates)
+
+    def start_keeping_all(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
+        return start_window_updates(messages, output, replace(run, retention=_WHOLE_REPLAY))
+
+    replayed = _replay(spark, data_dir, start_keeping_all)
     table = window_table(spark, replayed.output)
     upserts = table.upserts()
     batch_of_version = {commit.version: batch_no for commit, batch_no in zip(upserts, replayed.progress)}
@@ -108,13 +115,15 @@ def trade_max_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def trade_profit_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and return the complete table of profit per symbol and five minutes."""
-    return window_table(spark, drain(start_profits_by_symbol, _stream(spark, data_dir)), "symbol").read()
+    messages = stream_table(spark, data_dir, "trade_messages")
+    return window_table(spark, drain(start_profits_by_symbol, messages), "symbol").read()
 
 
 @job
 def trade_profit_running_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream five-minute profits into a table, then total and rank them there, which a stream itself cannot do."""
-    stored = window_table(spark, drain(start_all_profits, _stream(spark, data_dir))).read()
+    messages = stream_table(spark, data_dir, "trade_messages")
+    stored = window_table(spark, drain(start_all_profits, messages)).read()
     return with_running_profit_and_rank(stored.select("window_start", "profit"))
 
 
@@ -127,11 +136,10 @@ def _profits(trades: DataFrame, *keys: str) -> DataFrame:
     return time_windows(trades, "time", PROFIT_WINDOW, keys=keys, profit=F.sum(_signed_amount()))
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(stream_table(spark, data_dir, "trade_messages"), data_dir, "trade_messages")
+def _profits_in_time(messages: DataFrame) -> DataFrame:
+    return with_real_times(_profits(with_watermark(decode_trades(messages), "time", PROFIT_LATENESS)), *_WINDOW_BOUNDS)
 
 
 def _replay(spark: SparkSession, data_dir: str, start: Start, release_held_rows: bool = False) -> Replay:
     messages = read_table(spark, data_dir, "trade_messages").select("batch_no", "payload")
-    messages = on_all_cores(messages, data_dir, "trade_messages")
     return replay(start, messages, F.col("batch_no"), release_held_rows=release_held_rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +15,7 @@ from pipeworks.functions.text import cut_at
 from pipeworks.operators.custom import Combiner, fold
 from pipeworks.plans import job
 from pipeworks.sources.keyed import KeyedTable
-from pipeworks.sources.tables import on_all_cores, read_table
+from pipeworks.sources.tables import read_table
 from pipeworks.storage import cut_lineage
 from pipeworks.streaming.replay import drain
 from pipeworks.streaming.runs import Run
@@ -61,8 +62,8 @@ def fold_texts(
 @job
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all documents and return how often each word occurs."""
-    texts = on_all_cores(stream_table(spark, data_dir, "documents").select("text"), data_dir, "documents")
-    return word_table(spark, drain(start_word_count, texts)).read()
+    texts = stream_table(spark, data_dir, "documents")
+    return word_table(spark, drain(partial(start_word_count, changes_only=True), texts)).read()
 
 
 @job
@@ -89,6 +90,6 @@ def word_length_fold(spark: SparkSession, data_dir: str) -> DataFrame:
             "last_word": pc.max_element_wise(left["last_word"], right["last_word"]),
         }
 
-    texts = on_all_cores(read_table(spark, data_dir, "documents").select("text"), data_dir, "documents")
+    texts = read_table(spark, data_dir, "documents")
     schema = "word_length int, n_words bigint, n_chars bigint, last_word string"
     return fold_texts(texts, split, describe, combine, ["word_length"], schema).fillna(0, ["n_words", "n_chars"])

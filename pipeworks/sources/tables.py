@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipeworks import storage
-from pipeworks.session import core_count
-
 SCHEMAS = {
     "account_ops": "op_id bigint, accno string, holder_id bigint, operation string, amount bigint, op_time timestamp, "
     "posted_on date",
@@ -36,9 +33,6 @@ SCHEMAS = {
     "trade_messages": "msg_id bigint, batch_no int, msg_key string, payload string",
 }
 
-# Spark does not cut a file into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -51,13 +45,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def with_row_tag(rows: DataFrame, name: str) -> DataFrame:
     """Add a number that tells identical rows of a Parquet table apart, and that is the same in every scan."""
     return rows.withColumn(name, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-
-
-def on_all_cores(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Deal out the rows of a table too small to give every core a piece, ahead of costly work on each row.
-
-    A larger table is left as it is, so this never shuffles more than a few megabytes per core.
-    """
-    cores = core_count(rows.sparkSession)
-    stored = storage.usage(rows.sparkSession, table_path(folder, name))
-    return rows.repartition(cores) if stored.bytes < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pipeworks.operators.aggregates import named
+from pipeworks.operators.skew import row_hash
 from pipeworks.sources.keyed import KeyedTable
 from pipeworks.sources.versioned import Marks, VersionedTable
 from pipeworks.storage import cached
@@ -17,6 +18,7 @@ from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import commit_batches, discard, is_committed, replace_in
 
 _CURRENT_DAY = "current_day"
+_REPEAT_SHARES = 256
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
@@ -74,15 +76,12 @@ def keep_trailing_totals(amounts: DataFrame, table: KeyedTable, days: int, run:
 
 
 def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, from the first batch that holds it; to be run in update mode.
+    """One row per key, from the first batch that holds it. A watermarked time among the ``keys`` bounds the state.
 
-    A watermarked time among the ``keys`` bounds the state. Unlike ``dropDuplicates``, this removes copies before the
-    shuffle too, so a sender that repeats one row without end does not swamp a task.
+    Copies are first thinned out within several shares, so a sender that repeats one row without end swamps no task.
     """
-    values = [F.first(column).alias(column) for column in rows.columns if column not in keys]
-    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
-    groups = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    return groups.agg(*values, in_one_batch.alias("_is_new")).where("_is_new").select(*rows.columns)
+    shares = rows.withColumn("_share", F.pmod(row_hash(rows), F.lit(_REPEAT_SHARES)))
+    return shares.dropDuplicates([*keys, "_share"]).drop("_share").dropDuplicates(list(keys))
 
 
 def append_and_count(
@@ -99,4 +98,4 @@ def append_and_count(
         so_far = added.unionByName(counts.read()) if counts.newest() else added
         counts.overwrite(so_far.groupBy(*by).agg(F.sum("n").alias("n")), marks)
 
-    return commit_batches(rows, counts, handle, run, "update")
+    return commit_batches(rows, counts, handle, run)

@@ -20,6 +20,7 @@ from pipeworks.functions.numbers import floor_quotient
 from pipeworks.operators.skew import estimated_bytes
 from pipeworks.session import core_count
 from pipeworks.streaming.runs import Run, Start, await_batch
+from pipeworks.streaming.sinks import append_to_folder
 from pipeworks.streaming.sources import BATCH_BYTES_PER_CORE
 
 _DELIVERY = "_delivery"
@@ -44,29 +45,28 @@ def replay(start: Start, rows: DataFrame, delivery: Column, *, release_held_rows
     """Feed ``rows`` to a job, one micro-batch per ascending integer ``delivery``.
 
     ``release_held_rows`` ends with an empty batch, in which the last watermark releases closed windows and unmatched
-    rows. The job runs throughout if a folder can be moved in one step. On an object store it would see half a
-    delivery, so there it is stopped during each move. The watermark of two streams may then lag, as after any
-    restart: Spark saves only their common watermark and not each stream's own.
+    rows. The job runs throughout, and never sees half a delivery.
     """
     spark = rows.sparkSession
     folder = storage.work_folder(spark, "replay")
-    landing, output = f"{folder}/landing", f"{folder}/output"
+    landing, whole, output = (f"{folder}/{name}" for name in ("landing", "whole", "output"))
     deliveries = _stage(rows, delivery, f"{folder}/staged", end_with_empty=release_held_rows)
 
     storage.make_folder(spark, landing)
-    arrivals = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
-    interval = "0 seconds" if storage.moves_folders_atomically(spark, folder) else None
-    run, query, progress = Run(f"{folder}/checkpoint", interval, idle_batches=False), None, {}
+    landed = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
+    is_atomic = storage.moves_folders_atomically(spark, folder)
+    run, query, progress = Run(f"{folder}/checkpoint", "0 seconds", idle_batches=False), None, {}
     try:
         for batch_id, (number, path) in enumerate(deliveries.items()):
             storage.move(spark, path, f"{landing}/{batch_id}")
-            if query is None or not query.isActive:
-                query = start(arrivals, output, run)
+            if not is_atomic:
+                # An object store moves file by file. What a file sink writes appears all at once.
+                append_to_folder(landed, whole, Run(f"{folder}/forwarding")).awaitTermination()
+            if query is None:
+                query = start(landed if is_atomic else spark.readStream.schema(rows.schema).parquet(whole), output, run)
             reported = await_batch(query, batch_id)
             if number is not None:
                 progress[number] = reported
-            if interval is None:
-                query.awaitTermination()
     finally:
         if query is not None:
             query.stop()
@@ -85,7 +85,7 @@ def time_spans(rows: DataFrame, time: str) -> Column:
 
 def _stage(rows: DataFrame, delivery: Column, folder: str, end_with_empty: bool) -> dict[int | None, str]:
     """Write each delivery to a folder and list those in order. An empty one is added if asked or there is no other."""
-    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(folder)
+    rows.withColumn(_DELIVERY, delivery).hint("rebalance", _DELIVERY).write.partitionBy(_DELIVERY).parquet(folder)
     prefix, names = f"{_DELIVERY}=", storage.list_names(rows.sparkSession, folder)
     numbers = sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
     deliveries = {number: f"{folder}/{prefix}{number}" for number in numbers}
