@@ -28,7 +28,8 @@ MAX_PIECES = 20_000
 SALTS_PER_PIECE = 4
 MAX_BROADCAST_BYTES = 64 << 20
 
-LEFT_SALTS, RIGHT_SALTS, CUTS = "_left_salts", "_right_salts", "_cuts"
+LEFT_SALTS, RIGHT_SALTS = "_left_salts", "_right_salts"
+CUTS, BEFORE_CUTS, AFTER_CUTS = "_cuts", "_before_cuts", "_after_cuts"
 
 
 @dataclass(frozen=True)
@@ -68,15 +69,23 @@ def hot_keys_in_sample(keys: Sequence[str], left: DataFrame, right: DataFrame) -
     return _count_salts(keys, _both_sides(keys, left, right))
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0) -> HotKeys:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], margin: int = 0) -> HotKeys:
     """For each hot key, the sorted values of ``order`` that cut its rows into pieces.
 
-    At least ``min_rows`` distinct values lie between two neighbouring cuts.
+    With a ``margin``, each cut comes with a value at least so many rows before it, and one at least so many after it
+    unless the rows end first. Neither lies beyond the neighbouring cut.
     """
-    stride = max(SAMPLE_ROWS_PER_PIECE, min_rows)
+    stride = max(SAMPLE_ROWS_PER_PIECE, margin + 1)
+    distances = {CUTS: 0, BEFORE_CUTS: -margin, AFTER_CUTS: margin} if margin else {CUTS: 0}
+
+    def values_at(distance: int) -> Column:
+        cut = F.col("_place") - distance
+        return F.sort_array(F.collect_set(F.when((cut > 0) & (cut % stride == 0), F.struct(*order))))
+
     place = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order))
-    chosen = load_sample(rows.select(*keys, *order)).withColumn("_place", place).where(F.col("_place") % stride == 0)
-    return HotKeys.fetch(chosen.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct(*order))).alias(CUTS)))
+    groups = load_sample(rows.select(*keys, *order)).withColumn("_place", place).groupBy(*keys)
+    chosen = groups.agg(*(values_at(distance).alias(name) for name, distance in distances.items()))
+    return HotKeys.fetch(chosen.where(F.size(CUTS) > 0))
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

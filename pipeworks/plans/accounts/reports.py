@@ -14,7 +14,7 @@ from pipeworks.functions.times import SECONDS_PER_HOUR, WEEKEND, epoch_seconds,
 from pipeworks.operators.aggregates import last_per_key, subtotals
 from pipeworks.operators.custom import register_function
 from pipeworks.operators.dimensions import current_versions, is_active
-from pipeworks.operators.joins import salted_join
+from pipeworks.operators.joins import lookup_join, salted_join
 from pipeworks.operators.reshape import pivot, recode
 from pipeworks.operators.windows import SplitWindow
 from pipeworks.plans import job
@@ -101,9 +101,10 @@ def busy_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """All operations of the accounts that have at least 50, each with its account's number of operations."""
     logged = read_table(spark, data_dir, "account_ops").select("op_id", "accno", "operation", "amount", "op_time")
     logged = logged.where(F.col("accno").isNotNull())
-    accounts = SplitWindow(logged.distinct(), ["accno"], ["op_id"], measure=logged)
-    counted = accounts.whole_group("n_operations", F.sum, F.lit(1)).result()
-    return counted.where(F.col("n_operations") >= BUSY_OPERATIONS)
+    operations = logged.distinct()
+    counts = logged.groupBy("accno").agg(F.count_distinct("op_id").alias("n_operations"))
+    busy = counts.where(F.col("n_operations") >= BUSY_OPERATIONS)
+    return lookup_join(operations, busy, ["accno"], "inner", measure=logged)
 
 
 @job
@@ -135,7 +136,9 @@ def daily_active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFram
 @job
 def pay_gap_to_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each incoming payment lies below its account's largest."""
-    payments = _payments_by_account(spark, data_dir).whole_group("largest", F.max, F.col("amount")).result()
+    logged = _logged_payments(spark, data_dir)
+    largest = logged.groupBy("accno").agg(F.max("amount").alias("largest"))
+    payments = lookup_join(logged.distinct(), largest, ["accno"], "inner", measure=logged)
     return payments.withColumn("gap_to_max", F.col("largest") - F.col("amount")).drop("largest")
 
 
@@ -147,11 +150,12 @@ def pay_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
         frame = window.rowsBetween(-1, 1)
         return {"total": F.sum(F.col("amount").cast(WIDE_INTEGER)).over(frame), "n": F.count("amount").over(frame)}
 
-    payments = _payments_by_account(spark, data_dir).nearby(1, centred_mean).result()
+    logged = _logged_payments(spark, data_dir)
+    accounts = SplitWindow(logged.distinct(), ["accno"], ["op_time", "op_id"], measure=logged)
+    payments = accounts.nearby(1, centred_mean).result()
     return payments.withColumn("moving_avg", rounded_quotient(F.col("total"), F.col("n"))).drop("total", "n")
 
 
-def _payments_by_account(spark: SparkSession, data_dir: str) -> SplitWindow:
+def _logged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     is_payment = (F.col("operation") == "credit") & F.col("accno").isNotNull()
-    logged = read_table(spark, data_dir, "account_ops").where(is_payment).select("op_id", "accno", "op_time", "amount")
-    return SplitWindow(logged.distinct(), ["accno"], ["op_time", "op_id"], measure=logged)
+    return read_table(spark, data_dir, "account_ops").where(is_payment).select("op_id", "accno", "op_time", "amount")
