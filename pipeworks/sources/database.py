@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pipeworks.session import is_local
 from pipeworks.storage import unique_name
@@ -34,15 +35,42 @@ class Database:
         self.spark, self.url, self.connections = spark, url, connections
         self.properties = {"batchsize": "10000", "fetchsize": "10000", **(properties or {})}
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
+        self._sql_error = spark._jvm.java.lang.Class.forName("java.sql.SQLException")
 
     def execute(self, statement: str) -> None:
         with self._connection() as connection, closing(connection.createStatement()) as command:
             command.execute(statement)
 
+    @contextmanager
+    def prepared(self, statement: str) -> Iterator[Callable[..., str | None]]:
+        """A function that runs ``statement``, a transaction each time, and returns the reason if it was refused."""
+        with self._connection() as connection, closing(connection.prepareStatement(statement)) as command:
+
+            def attempt(*parameters) -> str | None:
+                for place, parameter in enumerate(parameters, start=1):
+                    command.setObject(place, parameter)
+                try:
+                    command.executeUpdate()
+                except Py4JJavaError as error:
+                    if refusal := self._refusal_behind(error.java_exception):
+                        return refusal
+                    raise
+                return None
+
+            yield attempt
+
+    def quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
+
+    def create_plain_table(self, table: str, columns: StructType | str, key: str) -> None:
+        """Create a table with the types that Spark picks for ``columns``, and no rule but the primary ``key``."""
+        self.spark.createDataFrame([], columns).limit(0).write.jdbc(self.url, table, properties=self.properties)
+        self.execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({self.quoted(key)})")
+
     def create_table(self, table: str, key: str, key_type: str, max_lengths: Mapping[str, int]) -> None:
         """Create a table of a primary key and nullable text columns, each of at most so many characters."""
-        texts = (self._text_column(self._quoted(column), length) for column, length in max_lengths.items())
-        self.execute(f"CREATE TABLE {table} ({self._quoted(key)} {key_type} NOT NULL PRIMARY KEY, {', '.join(texts)})")
+        texts = (self._text_column(self.quoted(column), length) for column, length in max_lengths.items())
+        self.execute(f"CREATE TABLE {table} ({self.quoted(key)} {key_type} NOT NULL PRIMARY KEY, {', '.join(texts)})")
 
     def primary_key(self, table: str) -> list[str]:
         with self._connection() as connection:
@@ -53,7 +81,7 @@ class Database:
 
     def read(self, table: str, key: str | None = None) -> DataFrame:
         """Scan a table with its own schema. Given its primary ``key``, a large table is read in parallel ranges."""
-        ranges = self._key_ranges(table, self._quoted(key)) if key else None
+        ranges = self._key_ranges(table, self.quoted(key)) if key else None
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self.properties)
 
     def count(self, table: str) -> int:
@@ -92,9 +120,6 @@ class Database:
     def _text_column(self, column: str, length: int) -> str:
         return f"{column} VARCHAR({length})"
 
-    def _quoted(self, column: str) -> str:
-        return self._dialect.quoteIdentifier(column)
-
     def _key_ranges(self, table: str, key: str) -> list[str] | None:
         """Conditions that cut a table into equal parts. The database picks the cuts, so they follow its collation."""
         total = self.count(table)
@@ -122,9 +147,8 @@ class Database:
         return closing(self._dialect.createConnectionFactory(options).apply(-1))
 
     def _refusal_behind(self, error) -> str | None:
-        sql_error = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
         while error is not None:
-            if sql_error.isInstance(error) and (error.getSQLState() or "").startswith(_REFUSAL_STATES):
+            if self._sql_error.isInstance(error) and (error.getSQLState() or "").startswith(_REFUSAL_STATES):
                 return error.getMessage()
             error = error.getCause()
         return None
