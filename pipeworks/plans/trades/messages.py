@@ -16,7 +16,6 @@ from pipeworks.plans import job
 from pipeworks.sources.tables import read_table
 from pipeworks.storage import work_folder
 from pipeworks.streaming.runs import Run, stop_gracefully
-from pipeworks.streaming.sources import stream_table
 from pipeworks.streaming.topics import FolderTopic, Topic, as_messages, as_text, topic_at
 
 PROGRESS_INTERVAL = "1 second"
@@ -25,7 +24,7 @@ PROGRESS_INTERVAL = "1 second"
 def low_latency(run: Run, source: Topic, sink: Topic) -> Run:
     """The run changed to go record by record, saving progress at its interval, where both topics allow it.
 
-    Spark cannot treat files that way, so they get batches back to back, each of which saves its progress.
+    Spark cannot treat files that way, so they get small batches back to back, each of which saves its progress.
     """
     if source.supports_continuous and sink.supports_continuous:
         return replace(run, continuous=True)
@@ -41,11 +40,11 @@ def start_relay(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
 def continuous_message_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay every trade with the lowest latency that its topics allow, and return the messages that arrived."""
     folder = work_folder(spark, "trade_relay")
-    sink = FolderTopic(f"{folder}/output")
-    trades = stream_table(spark, data_dir, "trade_messages")
-    messages = as_messages(trades, "msg_id", F.col("msg_key"), F.col("payload"))
-    run = low_latency(Run(f"{folder}/checkpoint", PROGRESS_INTERVAL), FolderTopic(data_dir), sink)
-    query = start_relay(messages, sink.path, run)
+    source, sink = FolderTopic(f"{folder}/input", low_latency=True), FolderTopic(f"{folder}/output")
+    trades = read_table(spark, data_dir, "trade_messages")
+    source.send(as_messages(trades, "msg_id", F.col("msg_key"), F.col("payload")))
+    run = low_latency(Run(f"{folder}/checkpoint", PROGRESS_INTERVAL), source, sink)
+    query = start_relay(source.stream(spark), sink.path, run)
     try:
         query.processAllAvailable()
     finally:

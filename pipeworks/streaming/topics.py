@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pipeworks.session import core_count
 from pipeworks.sources.files import read_files, write_files
 from pipeworks.streaming.runs import Run
 from pipeworks.streaming.sinks import append_to_folder
 from pipeworks.streaming.sources import stream_files
 
 MESSAGE_SCHEMA = "msg_id bigint, key binary, value binary"
+SMALL_FILE_ROWS = 1_000
 
 _KAFKA_SCHEME = "kafka://"
 _OFFSET_BITS = 47
@@ -39,19 +41,24 @@ def as_text(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. Feed a folder either by one streaming query or by ``send``, not by both."""
+    """Messages in Parquet files. Feed a folder either by one streaming query or by ``send``, not by both.
+
+    Spark reads whole files. For ``low_latency``, ``send`` writes small ones and a stream takes one per core at a time.
+    """
 
     path: str
+    low_latency: bool = False
     supports_continuous: ClassVar[bool] = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_files(spark, self.path, schema=MESSAGE_SCHEMA)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, schema=MESSAGE_SCHEMA)
+        limit = {"maxFilesPerTrigger": core_count(spark)} if self.low_latency else {}
+        return stream_files(spark, self.path, schema=MESSAGE_SCHEMA, **limit)
 
     def send(self, messages: DataFrame) -> None:
-        write_files(messages, self.path, mode="append")
+        write_files(messages, self.path, mode="append", maxRecordsPerFile=SMALL_FILE_ROWS if self.low_latency else 0)
 
     def publish(self, messages: DataFrame, run: Run) -> StreamingQuery:
         return append_to_folder(messages, self.path, run)
@@ -93,10 +100,10 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def topic_at(address: str) -> Topic:
+def topic_at(address: str, *, low_latency: bool = False) -> Topic:
     """The topic at ``kafka://host:port,host:port/name``, or else the folder at that path."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
+        return FolderTopic(address, low_latency)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_SCHEME}servers/topic, not {address}")

@@ -2,14 +2,18 @@ import os
 import threading
 import time
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pipeworks.plans.people import messages
-from pipeworks.plans.trades.messages import low_latency
+from pipeworks.plans.trades.messages import continuous_message_relay, low_latency
+from pipeworks.session import core_count
 from pipeworks.sources.versioned import VersionedTable
+from pipeworks.streaming import topics
 from pipeworks.streaming.progress import status_report
 from pipeworks.streaming.runs import Run, stop_gracefully, wait_for
 from pipeworks.streaming.sinks import append_to_folder, commit_batches
@@ -153,6 +157,16 @@ def test_only_kafka_is_relayed_record_by_record():
     assert replace(run, interval=None).trigger() == {"availableNow": True}
 
 
+def test_files_are_relayed_in_small_batches_that_each_save_their_progress(spark, generated_dir, monkeypatch):
+    monkeypatch.setattr(topics, "SMALL_FILE_ROWS", max(400 // core_count(spark), 1))
+    relayed = continuous_message_relay(spark, generated_dir)
+    sink = Path(urlparse(relayed.inputFiles()[0]).path).parent
+    saved = sorted(int(entry.name) for entry in sink.parent.glob("checkpoint/commits/[0-9]*"))
+    first_published, last_read = sink / "_spark_metadata/0", sink.parent / f"checkpoint/offsets/{saved[-1]}"
+    assert len(saved) >= relayed.count() / 400 > 4
+    assert first_published.stat().st_mtime_ns < last_read.stat().st_mtime_ns
+
+
 def test_a_continuous_run_passes_records_and_saves_progress(spark, tmp_path):
     ticks = spark.readStream.load(format="rate", rowsPerSecond=20, numPartitions=1)
     run = Run(str(tmp_path), "1 second", continuous=True, name="ticks")
