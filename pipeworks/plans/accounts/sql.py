@@ -106,3 +106,26 @@ WITH dated AS (SELECT accno, amount, CAST(op_time AS DATE) AS day FROM {_PURCHAS
 SELECT accno, CAST(sum(amount) AS BIGINT) AS total, max(day) AS last_shopped
 FROM dated WHERE day > (SELECT max(day) - 7 FROM dated) GROUP BY accno
 """
+
+ACCOUNT_BALANCE_STREAM_RETENTION = f"""
+WITH versions AS (
+    SELECT CAST(row_number() OVER by_day - 1 AS INT) AS version, posted_on
+    FROM (SELECT DISTINCT posted_on FROM account_ops) WINDOW by_day AS (ORDER BY posted_on)
+    QUALIFY coalesce(max(posted_on) OVER () - lead(posted_on) OVER by_day, 0) <= 7
+)
+SELECT version, versions.posted_on, accno, CAST(sum(if(operation = 'credit', amount, -amount)) AS BIGINT) AS balance
+FROM versions JOIN {_OPERATIONS} AS posted ON posted.posted_on <= versions.posted_on
+WHERE operation IN ('credit', 'debit') AND accno IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+"""
+
+ACCOUNT_OPS_FACT_LOAD = f"""
+SELECT op_id, holder_id, amount, op_time, person_key, s_dt, name, city
+FROM {_OPERATIONS} LEFT JOIN (SELECT *, row_number() OVER (ORDER BY id, s_dt) AS person_key FROM person_dim)
+  ON id = holder_id AND s_dt <= CAST(op_time AS DATE) AND CAST(op_time AS DATE) < e_dt
+QUALIFY row_number() OVER (PARTITION BY op_id ORDER BY s_dt DESC) = 1
+"""
+
+DATABASE_LOAD_UNKNOWN_RULE = """
+SELECT DISTINCT op_id, accno, amount, if(amount NOT BETWEEN 0 AND 1000000, 'rejected', 'written') AS status
+FROM account_ops
+"""

@@ -59,3 +59,13 @@ FROM staff LEFT JOIN (
     SELECT {json_text("doc", "id")} AS id, max(sent_at) AS latest FROM timed WHERE topic = 'logins' GROUP BY 1
 ) USING (id)
 """
+
+SERVICE_USAGE_STREAM_REPORT = f"""{_WITH_MESSAGES}, per_start AS (
+    SELECT hosts.host_id, service, start_time, count(login_time) AS n_logins
+    FROM (SELECT DISTINCT host_id, service, start_time FROM hosts) hosts
+    LEFT JOIN (SELECT DISTINCT host_id, user_id, login_time FROM logins) logins ON {_SOON_AFTER_START} GROUP BY ALL
+)
+SELECT date_trunc('hour', start_time) AS window_start, service, count(*) AS n_starts,
+       count(*) FILTER (per_start.n_logins = 0) AS n_unused, CAST(sum(per_start.n_logins) AS BIGINT) AS n_logins
+FROM per_start WHERE date_trunc('hour', start_time) + INTERVAL 75 MINUTE < (FROM last_watermark) GROUP BY 1, 2
+"""

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pipeworks.operators.sets import labelled_union
-from pipeworks.plans.accounts import spending
+from pipeworks.plans.accounts import balances, spending
 from pipeworks.plans.cloud import logins as cloud
+from pipeworks.plans.cloud.usage import start_service_usage
 from pipeworks.plans.people import dimension as persons
 from pipeworks.plans.people import messages as people
 from pipeworks.plans.people.records import PERSON_AVRO_SCHEMA
@@ -54,7 +55,7 @@ def _with_avro_schema(
 def _with_low_latency(start: Start, spark: SparkSession, output: str, run: Run, *, source: str):
     if run.interval:
         run = relay.low_latency(run, topic_at(source), topic_at(output))
-    return _on_messages(start, spark, output, run, source=source)
+    return start(topic_at(source, low_latency=True).stream(spark), output, run)
 
 
 def _on_text_files(
@@ -107,14 +108,20 @@ def _with_cloud_backlog(start: Callable, spark: SparkSession, output: str, run:
     return start(_cloud_messages(*(topic.stream(spark) for topic in topics)), output, run, backlog=backlog)
 
 
+def _on_cloud_topics(start: Start, spark: SparkSession, output: str, run: Run, *, hosts: str, logins: str):
+    return start(_cloud_messages(topic_at(hosts).stream(spark), topic_at(logins).stream(spark)), output, run)
+
+
 def _cloud_messages(hosts: DataFrame, logins: DataFrame) -> DataFrame:
     return labelled_union("topic", {cloud.HOSTS: as_text(hosts), cloud.LOGINS: as_text(logins)})
 
 
 SERVICES = {
+    "account-balances": Service(balances.start_balances, _on_files_of("account_ops")),
     "click-attribution": Service(start_attribution, _with_backlog_of("events")),
     "host-first-logins": Service(cloud.start_first_logins, _with_cloud_backlog),
     "host-logins": Service(cloud.start_host_logins, _with_cloud_backlog),
+    "host-usage": Service(start_service_usage, _on_cloud_topics),
     "last-logins": Service(cloud.start_last_logins, _with_staff),
     "message-relay": Service(relay.start_relay, _with_low_latency, relay.PROGRESS_INTERVAL),
     "people-avro-consume": Service(people.start_avro_consumer, _with_avro_schema),

@@ -145,3 +145,13 @@ SELECT unnest([0, 1, 2, 3]) AS version, unnest([true, true, false, false]) AS ex
        unnest([early, later, 0, 0]) AS rows_removed, unnest([NULL, NULL, later, early + later]) AS rows_readable
 FROM (SELECT count(*) FILTER ({_IS_EARLY}) AS early, count(*) FILTER (NOT {_IS_EARLY}) AS later FROM staff)
 """
+
+VERSIONED_STAFF_SQL_AUDIT = f"""
+WITH presence AS (
+    SELECT version, nullif(dept, '') AS dept, {_IS_EARLY} AS is_then, [true, NOT is_then, is_then][version] AS is_now
+    FROM staff, (VALUES (1), (2), (3)) versions(version)
+)
+SELECT version, dept, count(*) FILTER (is_now) AS n_rows, count(*) FILTER (NOT is_then) AS n_added,
+       count(*) FILTER (NOT is_now) AS n_removed
+FROM presence WHERE is_now OR is_then GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ later staff alone (2), unless a job says otherwise.
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pipeworks.operators.sets import labelled_union
 from pipeworks.plans import job
 from pipeworks.plans.staff.payroll import early_staff, later_staff, payroll
 from pipeworks.sources.files import write_files
+from pipeworks.sources.names import TableNames
 from pipeworks.sources.records import from_records
 from pipeworks.sources.tables import read_table
 from pipeworks.sources.versioned import VersionedTable, VersionNotFound, read_manifest
@@ -25,9 +27,19 @@ COMMIT_TIMES = tuple(datetime(2024, 3, day, tzinfo=UTC) for day in (1, 2, 3, 10)
 CLEAN_UP_TIME, RETENTION = datetime(2024, 3, 12, tzinfo=UTC), timedelta(hours=200)
 
 _ALL_VERSIONS = """
-SELECT 0 AS version, * FROM {created}
-UNION ALL SELECT 1, * FROM {appended}
-UNION ALL SELECT 2, * FROM {newest}
+SELECT 0 AS version, * FROM created
+UNION ALL SELECT 1, * FROM appended
+UNION ALL SELECT 2, * FROM newest
+"""
+
+_CHANGES_SINCE_CREATION = """
+WITH presence AS (
+    SELECT dept, id, count_if(is_now) AS n_now, count_if(NOT is_now) AS n_then
+    FROM (SELECT dept, id, true AS is_now FROM payroll UNION ALL SELECT dept, id, false FROM payroll_as_created)
+    GROUP BY dept, id
+)
+SELECT dept, sum(n_now) AS n_rows, count_if(n_then = 0) AS n_added, count_if(n_now = 0) AS n_removed
+FROM presence GROUP BY dept
 """
 
 
@@ -35,7 +47,32 @@ UNION ALL SELECT 2, * FROM {newest}
 def versioned_staff_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all three versions, read by SQL after the last commit."""
     table = _overwritten(_new_table(spark), read_table(spark, data_dir, "staff"))
-    return spark.sql(_ALL_VERSIONS, created=table.read(0), appended=table.read(1), newest=table.read())
+    names = TableNames()
+    for name, version in {"created": 0, "appended": 1, "newest": None}.items():
+        names.register(name, table, version)
+    return names.sql(_ALL_VERSIONS)
+
+
+@job
+def versioned_staff_sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the table and its first version in SQL, and report per department how each later version differs from it.
+
+    The last commit puts the first version back, by name.
+    """
+    staff, table, names = read_table(spark, data_dir, "staff"), _new_table(spark), TableNames()
+    table.create(payroll(early_staff(staff)), partition_by=["dept"])
+    names.register("payroll", table)
+    names.register("payroll_as_created", table, version=0)
+    commits = (
+        partial(table.append, payroll(later_staff(staff))),
+        partial(table.overwrite, payroll(later_staff(staff))),
+        partial(names.overwrite, "payroll", "SELECT * FROM payroll_as_created"),
+    )
+    audits = {}
+    for commit in commits:
+        version = commit().version
+        audits[version] = names.sql(_CHANGES_SINCE_CREATION)
+    return labelled_union("version", audits)
 
 
 @job

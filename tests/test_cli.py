@@ -18,6 +18,7 @@ from tests.streaming.test_runs import eventually
 
 # The options of each service, with the names of the input folders that the fixture below prepares.
 SERVICE_INPUTS = {
+    "account-balances": {"source": "account_ops"},
     "click-attribution": {"source": "events"},
     "host-": {"hosts": "hosts", "logins": "logins"},
     "last-logins": {"logins": "logins", "staff": "staff"},
