@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pipeworks.session import build_session, temporary_settings
 from tests.awkward_tables import write_awkward_tables
 from tests.building import table_of
+from tests.scattered_tables import write_scattered_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,13 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(spark, generated_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("scattered")
+    write_scattered_tables(Path(generated_dir), folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["generated_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

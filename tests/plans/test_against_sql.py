@@ -29,7 +29,7 @@ def comparisons(spark, request):
         }
 
 
-@pytest.mark.parametrize("tables", ["generated_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", ["generated_dir", "awkward_dir", "scattered_dir"])
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if statement_for(job)])
 def test_job_matches_its_sql(comparisons, job, tables):
     comparisons[job, tables].result()

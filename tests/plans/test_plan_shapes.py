@@ -40,6 +40,23 @@ def test_shuffles_are_few_and_python_is_not_needed(plan_of, name):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles", "has_window"),
+    [
+        ("pay_moving_average", 1, 2, True),
+        ("temperature_lag_lead", 2, 3, True),
+        ("trade_profit_running_ranks", 2, 3, True),
+        ("pay_gap_to_max", 2, 4, False),
+        ("busy_account_statements", 2, 5, False),
+    ],
+)
+def test_hot_groups_cost_few_steps(spark, scattered_dir, without_broadcast, name, scans, shuffles, has_window):
+    plan = physical_plan(all_jobs()[name](spark, scattered_dir))
+    steps = re.findall(r"^\(\d+\) (Scan parquet|\w+)", plan, re.MULTILINE)
+    assert steps.count("Scan parquet") <= scans and steps.count("Exchange") <= shuffles
+    assert ("Window" in steps) == has_window
+
+
 @pytest.mark.parametrize("name", ["dept_country_grid", "phone_health_after_action", "temperature_range_counts"])
 def test_no_join_compares_all_pairs(plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))

@@ -32,6 +32,8 @@ JOBS = {
     "last logins": ("cloud_messages", logins.start_last_logins, {"staff": "staff"}, logins.employee_table),
     "upsert": ("person_changes", dimension.start_change_upsert, {"dimension": "person_dim"}, dimension.person_table),
     "relay": ("person_records", on_lines(messages.start_json_relay), {}, None),
+    "csv relay": ("person_records", on_lines(messages.start_csv_relay), {}, None),
+    "avro": ("person_records", on_lines(messages.start_avro_publisher), {}, None),
     "window counts": ("phone_events", actions.start_action_counts, {}, actions.count_table),
     "sessions": ("phone_events", actions.start_sessions, {}, VersionedTable),
     "sql": ("phone_events", actions.start_action_query, {}, None),
