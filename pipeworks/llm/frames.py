@@ -71,16 +71,6 @@ def literal_table(spark: SparkSession, records: Sequence[Mapping], fields: str)
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, f"struct<{fields}>")))
 
 
-def with_interval(rows: DataFrame, name: str, value: str, cuts: Sequence[int]) -> DataFrame:
-    """Add how many of the sorted ``cuts`` lie below the column ``value``, by binary search. Null gives 0."""
-    table = literal_array(cuts, "bigint")
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col(name) + (1 << bit)
-        rows = rows.withColumn(name, F.when(F.get(table, further - 1) < F.col(value), further).otherwise(F.col(name)))
-    return rows
-
-
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's place in ``order``, gapless from 0. The rows are sorted by ranges and stored.
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from pipeworks.llm.frames import ROW, literal_table, numbered, packed, unpacked, with_interval
+from pipeworks.functions.numbers import count_below
+from pipeworks.llm.frames import ROW, literal_table, numbered, packed, unpacked
 
 
 def assign_shards(
@@ -35,8 +36,9 @@ def assign_shards(
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be at least one shard and one virtual node, and slack cannot be negative")
     points, owners = zip(*ring(shards, virtual_nodes), strict=True)
-    keyed = packed(rows, position=F.xxhash64(key)).withColumn("tie", _content_hash(rows))
-    ranked = with_interval(numbered(keyed, ["position", "tie"], "rank"), "arc", "position", points)
+    keyed = packed(rows, position=F.xxhash64(key))
+    keyed = keyed.withColumns({"arc": count_below(points, F.col("position")), "tie": _content_hash(rows)})
+    ranked = numbered(keyed, ["position", "tie"], "rank")
 
     loads = dict(ranked.groupBy("arc").count().collect())
     runs = list(_walk_clockwise(loads, owners, _capacities(sum(loads.values()), shards, slack)))
