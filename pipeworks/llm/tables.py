@@ -9,8 +9,8 @@ from pipeworks.sources import tables
 SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "documents": tables.SCHEMAS["documents"],
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "labels": "doc_id bigint, toxic int",
+    "embeddings": "vec_id bigint, embedding array<double>",
+    "labels": "doc_id bigint, toxic bigint",
 }
 
 

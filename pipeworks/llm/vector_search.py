@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with a vector-approximation file (Weber, Schek and Blott, 1998).
 
 Every dimension is cut into cells that hold equally many vectors, and a vector is approximated by its cell numbers. The
-cells alone bound a query's score from below and above. Exact vectors are then read from the most promising bound on, and
-only until no unread vector can displace the k-th result. With the negated score as the distance, that is the order of
-its lower bound.
+cells alone bound a query's score from below and above. Exact vectors are then read from the most promising bound on,
+and only until no unread vector can displace the k-th result. With the negated score as the distance, that is the order
+of its lower bound.
 
 Spark shares the work out in tiles of one block of the file and one block of queries, and merges the tiles' results.
 """
@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pipeworks.llm.batches import binary_array, bytes_of, ranges
@@ -26,8 +26,8 @@ from pipeworks.session import core_count
 # The components in a block of vectors or of queries, and the bounds worked out at once. They bound a task's memory.
 BLOCK_COMPONENTS, BOUNDS_AT_ONCE = 1 << 21, 1 << 20
 
-# With squared lengths below this, no score or partial sum can overflow 64 bits.
-_MAX_SQUARED_LENGTH = float(1 << 62)
+# Components and scores beyond this are taken as this, so that both fit in 64 bits.
+LARGEST = 1 << 62
 # Bounds are computed in doubles, and widened by this share of their terms so that rounding cannot break them.
 _ROUNDING = 1e-10
 
@@ -47,7 +47,8 @@ class ApproximationFile:
     def search(self, queries: DataFrame, k: int, *, query_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """Each query's ``k`` highest scores, or all if there are fewer: query_id, rank from 1, vec_id and score.
 
-        Ties go to the smaller id. Queries are quantised and screened like the vectors; a repeated one is answered twice.
+        Ties go to the smaller id. Queries are quantised and screened like the vectors; a repeated one is answered
+        twice.
         """
         apart = -1 - F.monotonically_increasing_id()
         return self._top_k(stored(_quantise(queries, query_id, vector, self.scale).withColumn("row", apart)), k)
@@ -59,8 +60,9 @@ class ApproximationFile:
         query_blocks = max(ceil(queries.count() / block_rows), 1)
         blocks = max(ceil(self.rows.count() / block_rows), ceil(2 * core_count(queries.sparkSession) / query_blocks))
 
-        def tiles(rows: DataFrame, block: Column, query_block: Column):
-            return rows.withColumn("block", block).withColumn("query_block", query_block).groupBy("block", "query_block")
+        def tiles(rows: DataFrame, block: Column, query_block: Column) -> GroupedData:
+            placed = rows.withColumn("block", block).withColumn("query_block", query_block)
+            return placed.groupBy("block", "query_block")
 
         def one_of(count: int) -> Column:
             return F.pmod(F.xxhash64("row"), count).cast("int")
@@ -85,9 +87,9 @@ def build_approximation_file(
 ) -> ApproximationFile:
     """Index all vectors, each component ``x`` taken as the integer ``floor(scale * x)``, in ``2 ** bits`` cells.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if its scores could exceed
-    64 bits. A shorter vector, or an empty one, counts as filled up with zeros. Repeated rows are separate candidates.
-    Other columns are ignored, and an empty table gives a file in which nothing is found.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. A shorter vector, or an
+    empty one, counts as filled up with zeros. Components and scores stop at plus or minus ``LARGEST``. Repeated rows
+    are separate candidates. Other columns are ignored, and an empty table gives a file in which nothing is found.
     """
     if not 1 <= bits <= 8:
         raise ValueError("A cell number has 1 to 8 bits")
@@ -106,13 +108,13 @@ def build_approximation_file(
 def score_bounds(queries: np.ndarray, cells: np.ndarray, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query, the least and the greatest score of anything that lies in each vector's cells."""
     dimensions = np.arange(len(marks))
-    centres = ((marks[:, 1:] + marks[:, :-1]) / 2)[dimensions, cells]
-    radii = (np.diff(marks) / 2 + _ROUNDING * np.abs(marks).max(axis=1, keepdims=True))[dimensions, cells]
+    low, high = (marks.astype(np.float64)[:, side:][dimensions, cells] for side in (0, 1))
+    centres, radii = (low + high) / 2, (high - low) / 2 + _ROUNDING * np.maximum(-low, high)
     at_once = max(BOUNDS_AT_ONCE // len(cells), 1)
     for first in range(0, len(queries), at_once):
         some = queries[first : first + at_once].astype(np.float64)
         middle, spread = some @ centres.T, np.abs(some) @ radii.T
-        yield from zip(middle - spread, middle + spread, strict=True)
+        yield from zip(*np.clip([middle - spread, middle + spread], -LARGEST, LARGEST), strict=True)
 
 
 def best_in_bound_order(
@@ -125,19 +127,26 @@ def best_in_bound_order(
     best, scores, read = candidates[:0], np.empty(0, np.int64), 0
     while read < len(candidates) and (len(best) < k or upper[candidates[read]] >= scores[-1]):
         visited = candidates[read : read + max(k, read // 2)]
-        best, scores = np.concatenate([best, visited]), np.concatenate([scores, vectors[visited] @ query])
+        best, scores = np.concatenate([best, visited]), np.concatenate([scores, _scores(vectors[visited], query)])
         order = np.lexsort((ids[best], -scores))[:k]
         best, scores, read = best[order], scores[order], read + len(visited)
     return best, scores, read
 
 
+def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    if float(np.abs(vectors).max()) * np.abs(query).sum(dtype=np.float64) < LARGEST / 2:
+        return vectors @ query
+    return np.clip(vectors.astype(object) @ query.astype(object), -LARGEST, LARGEST).astype(np.int64)
+
+
 def _quantise(rows: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    rows = rows.select(F.col(id_column).cast("bigint").alias("id"), scaled.alias("vector"))
-    # Null and NaN carry through the sum, and neither is less than the limit.
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.isnotnull("id") & (squared_length < _MAX_SQUARED_LENGTH))
-    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+    def whole(component: Column) -> Column:
+        return F.floor(F.greatest(F.least(component * scale, F.lit(float(LARGEST))), F.lit(-float(LARGEST))))
+
+    rows = rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    # To Spark, NaN is greater than infinity.
+    usable = rows.where(F.isnotnull("id") & F.forall("vector", lambda component: F.abs(component) < inf))
+    return usable.withColumn("vector", F.transform("vector", whole))
 
 
 def _cell_marks(rows: DataFrame, cells: int) -> np.ndarray:

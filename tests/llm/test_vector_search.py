@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pipeworks.llm import vector_search
-from pipeworks.llm.vector_search import best_in_bound_order, build_approximation_file, score_bounds
+from pipeworks.llm.vector_search import LARGEST, best_in_bound_order, build_approximation_file, score_bounds
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -35,7 +35,7 @@ def test_bounds_hold_and_spare_most_reads(table):
 
 
 def test_odd_rows(table):
-    unusable = [(None, [9, 9]), (20, None), (21, [None, 1]), (22, [nan, 1]), (23, [-inf, 1]), (24, [1e30, 1])]
+    unusable = [(None, [9, 9]), (20, None), (21, [None, 1]), (22, [nan, 1]), (23, [-inf, 1])]
     rows = [(1, [1, 1]), (1, [1, 1]), (2, [2]), (3, []), (4, [-0.0001, 0]), *unusable]
     index = build_approximation_file(with_clashing_columns(table(VECTORS, *rows)).selectExpr("*", "0 AS id"))
     twice = 2 * 1024**2
@@ -45,6 +45,12 @@ def test_odd_rows(table):
     assert_same_rows(index.search(asked, 2), [(1, 1, 1, 1024**2), (1, 2, 1, 1024**2)])
 
 
+def test_huge_components_are_scored_exactly_until_they_saturate(table):
+    index = build_approximation_file(table(VECTORS, (1, [2.0**40, 1]), (2, [1, 3]), (3, [1e30, 0]), (4, [-1e30, 0])))
+    expected = [(1, 1, 3, LARGEST), (1, 2, 2, 2**60 + 3 * 1024**2), (1, 3, 4, -LARGEST)]
+    assert_same_rows(index.neighbours(F.col("id") == 1, 5), expected)
+
+
 def test_nothing_is_found_in_an_empty_table(table):
     index = build_approximation_file(table(VECTORS))
     assert index.search(table(VECTORS, (1, [1.0])), 3).collect() == index.neighbours(F.lit(True), 3).collect() == []
