@@ -98,11 +98,12 @@ def plan_mix(
     """Find the thresholds of one or more nested mixes, each with a budget of ``share`` times the size of ``docs``.
 
     The budget is split by weight. No source gives more than ``max_passes`` times its size; the excess goes to the
-    others, by weight. ``size`` defaults to the words of ``text``. A source misses its target by at most half a document.
+    others, by weight. ``size`` defaults to the words of ``text``. A source misses its target by at most half a
+    document.
 
     Null is a source like any other. A null or empty text has size 0 and is drawn like any document, but a source of
-    size 0 gives nothing. The draw is a hash of ``identity``, so reruns agree, and rows that are equal in it are taken or
-    left together, as one document. An empty table gives an empty plan.
+    size 0 gives nothing. The draw is a hash of ``identity``, so reruns agree, and rows that are equal in it are taken
+    or left together, as one document. An empty table gives an empty plan.
     """
     if not shares or min(shares) < 0 or max_passes <= 0:
         raise ValueError("A mix needs at least one share, none negative, and a positive number of passes")

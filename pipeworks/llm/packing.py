@@ -1,8 +1,9 @@
 """Packing documents into sequences that each hold the sources in their target proportions, by deficit round-robin.
 
-Every source is a queue of tokens. In each round a queue earns its quantum, a share of one window; it sends as many whole
-tokens as it can pay for, and carries the rest to the next round as its deficit (Shreedhar and Varghese, 1996). What is
-sent fills one window after another, so only the last has padding. When a queue runs dry, the others share its quantum.
+Every source is a queue of tokens. In each round a queue earns its quantum, a share of one window; it sends as many
+whole tokens as it can pay for, and carries the rest to the next round as its deficit (Shreedhar and Varghese, 1996).
+What is sent fills one window after another, so only the last has padding. When a queue runs dry, the others share its
+quantum.
 
 Until that happens, a queue's credit after ``r`` rounds is ``r`` quanta. Any task can therefore take up the deficits at
 the round where its documents begin, and the result is that of one sequential pass over the whole corpus.
@@ -35,7 +36,7 @@ _PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bi
 
 
 class Pieces(NamedTuple):
-    """For each piece: the run of tokens it comes from, its place in that run, its length and its place in the output."""
+    """For each piece: its run of tokens, its place in that run, its length and its place in the output."""
 
     owner: np.ndarray
     start: np.ndarray
@@ -108,16 +109,16 @@ def pack_documents(
 ) -> DataFrame:
     """Cut every document's ids, with ``end_id`` after them, into pieces of sequences of ``window`` tokens.
 
-    Returns per piece: doc_id; source; start, its place in the document; length; doc_tokens; sequence_id and offset, both
-    gapless from 0; and ids, as little-endian 32-bit integers. Each id lies in exactly one piece.
+    Returns per piece: doc_id; source; start, its place in the document; length; doc_tokens; sequence_id and offset,
+    both gapless from 0; and ids, as little-endian 32-bit integers. Each id lies in exactly one piece.
 
     Without ``weights``, a source's target is its share of all tokens, so every window has the same mixture. With them,
     sources not named weigh 1. The ``max_queues`` largest sources have a queue each, and all others share one more. A
     queue holds its documents in the order of a hash, and is cut into blocks for as many tasks as its size calls for.
 
-    A null or empty text is ``end_id`` alone, and a long one spans as many windows as it needs. Null is an id and a source
-    like any other. Repeated rows are separate documents; those that follow each other, as the copies of a mix do, are
-    scattered over their queue. Other columns are ignored, and an empty table gives no pieces.
+    A null or empty text is ``end_id`` alone, and a long one spans as many windows as it needs. Null is an id and a
+    source like any other. Repeated rows are separate documents; those that follow each other, as the copies of a mix
+    do, are scattered over their queue. Other columns are ignored, and an empty table gives no pieces.
     """
     if window < 1 or max_queues < 1 or min((weights or {}).values(), default=1) <= 0:
         raise ValueError("The window, the number of queues and all weights must be positive")

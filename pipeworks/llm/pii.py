@@ -85,7 +85,7 @@ def fit_tagger(annotated: DataFrame, *, max_examples: int = 2_000, text: str = "
 
 @cache
 def default_tagger() -> Tagger:
-    """A tagger trained on generated examples. It knows the usual cues; train on annotated texts to learn others' weight."""
+    """A tagger trained on generated examples. ``fit_tagger`` learns from annotated texts instead."""
     return _fit(generated_examples())
 
 

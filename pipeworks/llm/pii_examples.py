@@ -83,7 +83,7 @@ def _example(random: Random) -> tuple[str, list[Span]]:
 
 
 def _values(random: Random) -> dict[str, str]:
-    """The fillers of one text. A field's own case says whether it is written in lower case, capitalised or in capitals."""
+    """The fillers of one text. Each is written in lower case, capitalised or in capitals, like its field."""
 
     def cue(kind: int) -> str:
         return random.choice(CUE_WORDS[kind].split())

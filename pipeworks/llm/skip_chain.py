@@ -13,7 +13,7 @@ MESSAGE_ROUNDS, DAMPING = 8, 0.25
 
 
 class Graph(NamedTuple):
-    """``features`` and ``values`` have a row per feature template and a column per node. The others have one per edge."""
+    """``features`` and ``values`` have a row per feature template and a column per node. The rest are edges."""
 
     features: np.ndarray
     values: np.ndarray

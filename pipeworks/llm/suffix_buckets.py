@@ -51,9 +51,9 @@ def sort_suffixes(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray, shi
 
     A suffix's column is its place in its segment plus the segment's shift, which lines the anchors up. This is
     bucket-pointer refinement (Schürmann and Stoye, 2007): suffixes are first put into buckets by their q-gram, each
-    pointing at its bucket's start. A bucket is then sorted by the pointers of the suffixes ``q`` bytes later, and its own
-    pointers are updated at once. Going through the columns from the right, those later pointers are already final, so
-    each refinement reuses all earlier ones and no bucket is sorted twice.
+    pointing at its bucket's start. A bucket is then sorted by the pointers of the suffixes ``q`` bytes later, and its
+    own pointers are updated at once. Going through the columns from the right, those later pointers are already final,
+    so each refinement reuses all earlier ones and no bucket is sorted twice.
     """
     size, lengths, group_count = len(data), np.diff(offsets), int(groups.max()) + 1
     remaining = np.repeat(offsets[1:], lengths) - np.arange(size)

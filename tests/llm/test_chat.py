@@ -67,8 +67,8 @@ def test_control_strings_survive_a_round_trip(table):
 
 def test_odd_rows(table):
     long = prose(50_000, 1)
-    rows = [(None, 0, None, None), (1, None, "assistant", "last"), (1, -3, "system", "rules"), (2, 0, "assistant", long)]
-    rows += [(1, 0, "user", "b"), (1, 0, "assistant", "a"), (1, 0, "assistant", "a")]
+    rows = [(None, 0, None, None), (1, None, "assistant", "last"), (1, -3, "system", "rules")]
+    rows += [(2, 0, "assistant", long), (1, 0, "user", "b"), (1, 0, "assistant", "a"), (1, 0, "assistant", "a")]
     turns = with_clashing_columns(table(TURNS, *rows)).selectExpr("*", "1 AS chapter", "2 AS turns")
     found = read_back(budgeted_windows(turns))
     assert [(row.conv_id, [turn.text for turn in row.turns], row.learnt, row.over_budget) for row in found] == [

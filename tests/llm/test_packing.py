@@ -12,6 +12,8 @@ from pipeworks.llm.tokenizing import TokenEncoder, tokenizer_file
 from tests.llm.corpus import DOCUMENTS, prose, with_clashing_columns
 
 VOCABULARY = "word_bpe_49k.json"
+# Each queue's document lengths and weight.
+QUEUES = st.lists(st.tuples(st.lists(st.integers(1, 60), max_size=5), st.integers(1, 30)), max_size=5)
 
 
 def serve_in_turn(tokens: list[int], weights: list[int], window: int) -> list[tuple[int, int]]:
@@ -41,7 +43,7 @@ def assert_gapless(pieces, window: int) -> None:
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.lists(st.integers(1, 60), max_size=5), st.integers(1, 30)), max_size=5), st.integers(1, 40))
+@given(QUEUES, st.integers(1, 40))
 def test_any_task_cuts_as_one_sequential_pass_would(queues, window):
     tokens, weights = [sum(lengths) for lengths, _ in queues], [weight for _, weight in queues]
     schedule, output = RoundRobin(tokens, weights, window), {}

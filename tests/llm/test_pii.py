@@ -84,7 +84,8 @@ def test_cues_stay_within_their_document():
     ("text", "expected"),
     [
         ("Dear Ngozi Adeyemi, John Smith called. Smith is out.", ["Ngozi Adeyemi", "John Smith", "Smith"]),
-        ('password=s3cr3t9 and token = "ab12cd34ef56ab78cd90"; retype s3cr3t9', ["s3cr3t9", "ab12cd34ef56ab78cd90", "s3cr3t9"]),
+        ("Set password=s3cr3t9, then retype s3cr3t9.", ["s3cr3t9", "s3cr3t9"]),
+        ('token = "ab12cd34ef56ab78cd90";', ["ab12cd34ef56ab78cd90"]),
         ("The password is wrong. See the Apache License, commit 9f8e7d6c5b4a39281706.", []),
         ("Contact: Ann.Lee@example.org", ["Ann.Lee@example.org"]),
     ],

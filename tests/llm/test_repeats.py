@@ -65,7 +65,8 @@ def test_segments_of_equal_anchors_hold_every_repeat(texts, anchor, slack):
 
 def test_crowded_anchors_are_split_without_changing_the_result(table):
     random, boilerplate = Random(1), prose(12, 0)
-    texts = ["".join([*random.choices("ab", k=30), boilerplate[: 40 + n % 50], *random.choices("é ", k=30)]) for n in range(150)]
+    middles = [boilerplate[: 40 + number % 50] for number in range(150)]
+    texts = ["".join([*random.choices("ab", k=30), middle, *random.choices("é ", k=30)]) for middle in middles]
     docs = table(DOCUMENTS, *((doc_id, text, "a") for doc_id, text in enumerate(texts))).repartition(4)
     assert_removed_as_by_hand(remove_repeats(docs, window=60, max_variants=3).collect(), 60)
 
