@@ -45,17 +45,17 @@ class Database:
     def prepared(self, statement: str) -> Iterator[Callable[..., str | None]]:
         """A function that runs ``statement``, a transaction each time, and returns the reason if it was refused."""
         with self._connection() as connection, closing(connection.prepareStatement(statement)) as command:
+            execute = self._returning_its_error(command)
 
             def attempt(*parameters) -> str | None:
                 for place, parameter in enumerate(parameters, start=1):
                     command.setObject(place, parameter)
-                try:
-                    command.executeUpdate()
-                except Py4JJavaError as error:
-                    if refusal := self._refusal_behind(error.java_exception):
-                        return refusal
-                    raise
-                return None
+                error = execute()
+                refusal = self._refusal_behind(error)
+                if error is not None and refusal is None:
+                    stack_trace = getattr(self.spark._jvm, "org.apache.spark.util.Utils").exceptionString(error)
+                    raise RuntimeError(f"{statement} failed: {stack_trace}")
+                return refusal
 
             yield attempt
 
@@ -146,6 +146,17 @@ class Database:
         options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
         return closing(self._dialect.createConnectionFactory(options).apply(-1))
 
+    def _returning_its_error(self, command) -> Callable:
+        """Runs a prepared statement and catches its error in the JVM. Raising one in Python takes about 30 ms."""
+        java = self.spark._jvm.java
+        invoke, class_named = java.lang.invoke, java.lang.Class.forName
+        returns_int = invoke.MethodType.fromMethodDescriptorString("()I", None)
+        statement_class = class_named("java.sql.PreparedStatement")
+        update = invoke.MethodHandles.publicLookup().findVirtual(statement_class, "executeUpdate", returns_int)
+        task = invoke.MethodHandleProxies.asInterfaceInstance(class_named("java.lang.Runnable"), update.bindTo(command))
+        start, the_error = java.util.concurrent.CompletableFuture.runAsync, java.util.function.Function.identity()
+        return lambda: start(task).exceptionally(the_error).join()
+
     def _refusal_behind(self, error) -> str | None:
         while error is not None:
             if self._sql_error.isInstance(error) and (error.getSQLState() or "").startswith(_REFUSAL_STATES):
