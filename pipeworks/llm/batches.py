@@ -19,33 +19,47 @@ import pipeworks
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 2 << 20
-# Texts whose words go through a ``WorkerMemo`` come in larger slices.
-MEMO_SLICE_BYTES, MEMO_BYTES = 6 << 20, 24 << 20
+# The text that a Python worker handles at once, and what it may remember about words.
+SLICE_BYTES, MEMO_BYTES = 3 << 20, 20 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # This package's functions travel with the task, so that it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(pipeworks)
 
 
-def text_function(
-    function: Callable[[pa.Array], Sequence], result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[[Column | str], Column]:
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the size of Arrow batches has been chosen, keep them small for the rest of the session.
+
+    By default one may hold 64 MB of text, and both the executor and its workers keep several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
+
+def text_function(function: Callable[[pa.Array], Sequence], result_type: str) -> Callable[[Column | str], Column]:
     """Make a column function of one that takes an array of texts, none null, and returns a value for each."""
+    limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def in_slices(texts):
-        parts = (function(texts[part].fill_null("")) for part in byte_slices(texts, slice_bytes))
+        parts = (function(texts[part].fill_null("")) for part in byte_slices(texts))
         return pa.concat_arrays([pa.array(part, arrow_type) for part in parts] or [pa.array([], arrow_type)])
 
     in_slices.__name__ = getattr(function, "__name__", "text_function")
     return F.arrow_udf(in_slices, result_type)
 
 
-def byte_slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut an array of texts into runs of about ``size`` bytes. No text is cut, however long it is."""
+def byte_slices(values: pa.Array) -> Iterator[slice]:
+    """Cut an array of texts into runs of about ``SLICE_BYTES``. No text is cut, however long it is.
+
+    A worker serves many tasks, so after the last run the memory that it has freed is handed back to the system.
+    """
     starts = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(values)]))
+    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
+    yield from (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(values)]))
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pipeworks.functions.numbers import uniform_draw
-from pipeworks.llm.batches import MEMO_SLICE_BYTES, Batches, binary_array, byte_slices, bytes_of, offsets_of, ranges
+from pipeworks.llm.batches import Batches, binary_array, byte_slices, bytes_of, limit_batches, offsets_of, ranges
 from pipeworks.llm.frames import literal_array, literal_table, stored
 from pipeworks.llm.tokenizing import TokenEncoder
 from pipeworks.operators.skew import attach
@@ -122,6 +122,7 @@ def pack_documents(
     """
     if window < 1 or max_queues < 1 or min((weights or {}).values(), default=1) <= 0:
         raise ValueError("The window, the number of queues and all weights must be positive")
+    limit_batches(docs.sparkSession)
     encoder = TokenEncoder(docs.sparkSession, tokenizer_path, end_id)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.col(text))
     encoded = stored(_encode(rows.toDF("doc_id", "source", "text"), encoder))
@@ -152,7 +153,7 @@ def _encode(rows: DataFrame, encoder: TokenEncoder) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         previous, copy = None, 0
         for batch in batches:
-            for part in (batch[rows] for rows in byte_slices(batch["text"], MEMO_SLICE_BYTES)):
+            for part in (batch[rows] for rows in byte_slices(batch["text"])):
                 copies = []
                 for identity in part["identity"].to_pylist():
                     previous, copy = identity, copy + 1 if identity == previous else 0

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pipeworks.llm.batches import Batches, binary_array, byte_slices, bytes_of, offsets_of
+from pipeworks.llm.batches import Batches, binary_array, byte_slices, bytes_of, limit_batches, offsets_of
 from pipeworks.llm.frames import ROW, ROW_KEY, Scratch, packed, row_key, stored, unpacked
 from pipeworks.llm.suffix_buckets import cut_segments, repeated_windows
 
@@ -50,6 +50,7 @@ def remove_repeats(
     """
     if not 1 <= window <= 1 << 14 or max_variants < 1:
         raise ValueError("The window must have 1 to 16,384 bytes, and max_variants must be positive")
+    limit_batches(docs.sparkSession)
     rows = packed(docs, **row_key(doc_id, text))
     data = F.coalesce(F.col(ROW)[text].cast("binary"), F.lit(b""))
     texts = rows.select(*_TEXT, data.alias("data"), F.lit(1).cast("bigint").alias("copies"))
