@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,8 +20,9 @@ import pipeworks
 Batches = Iterator[pa.RecordBatch]
 
 # The text that a Python worker handles at once, and what it may remember about words.
-SLICE_BYTES, MEMO_BYTES = 3 << 20, 20 << 20
+SLICE_BYTES, MEMO_BYTES = 3 << 20, 24 << 20
 
+_SLICES_PER_RUN = 3
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # This package's functions travel with the task, so that it need not be installed on the executors.
@@ -50,18 +51,24 @@ def text_function(function: Callable[[pa.Array], Sequence], result_type: str) ->
     return F.arrow_udf(in_slices, result_type)
 
 
-def byte_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts into runs of about ``SLICE_BYTES``. No text is cut, however long it is.
+def byte_slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut an array of texts into runs of about ``size`` bytes. No text is cut, however long it is.
 
     A worker serves many tasks, so after the last run the memory that it has freed is handed back to the system.
     """
     starts = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
+    cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
     yield from (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(values)]))
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
 
+def large_slices(batches: Batches, column: str) -> Batches:
+    """Recut batches into runs of several slices' worth of ``column``, which share each pass through a memo."""
+    for batch in map(pa.concat_batches, batched(batches, _SLICES_PER_RUN)):
+        yield from (batch[rows] for rows in byte_slices(batch[column], (_SLICES_PER_RUN + 1) * SLICE_BYTES))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some runs laid end to end starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pipeworks.functions.numbers import uniform_draw
-from pipeworks.llm.batches import Batches, binary_array, byte_slices, bytes_of, limit_batches, offsets_of, ranges
+from pipeworks.llm.batches import (
+    Batches,
+    binary_array,
+    byte_slices,
+    bytes_of,
+    large_slices,
+    limit_batches,
+    offsets_of,
+    ranges,
+)
 from pipeworks.llm.frames import literal_array, literal_table, stored
 from pipeworks.llm.tokenizing import TokenEncoder
 from pipeworks.operators.skew import attach
@@ -152,14 +161,13 @@ def assemble_sequences(pieces: DataFrame, *, window: int = 4096, pad_id: int = 0
 def _encode(rows: DataFrame, encoder: TokenEncoder) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         previous, copy = None, 0
-        for batch in batches:
-            for part in (batch[rows] for rows in byte_slices(batch["text"])):
-                copies = []
-                for identity in part["identity"].to_pylist():
-                    previous, copy = identity, copy + 1 if identity == previous else 0
-                    copies.append(copy)
-                result = part.drop_columns("text").append_column("copy", pa.array(copies, pa.int64()))
-                yield result.append_column("ids", encoder.token_ids(part["text"].fill_null("")))
+        for part in large_slices(batches, "text"):
+            copies = []
+            for identity in part["identity"].to_pylist():
+                previous, copy = identity, copy + 1 if identity == previous else 0
+                copies.append(copy)
+            result = part.drop_columns("text").append_column("copy", pa.array(copies, pa.int64()))
+            yield result.append_column("ids", encoder.token_ids(part["text"].fill_null("")))
 
     rows = rows.withColumn("identity", F.xxhash64("doc_id", "text"))
     encoded = rows.mapInArrow(encode, _extended(rows.drop("text"), "copy bigint, ids binary"))
