@@ -6,8 +6,9 @@ independent part per anchor:
 1. Texts are cut into segments, of which only hashes are shuffled. An anchor that occurs once can be part of no repeat.
 2. The bytes of the other segments are fetched, once for each distinct segment with its number of copies.
 3. Tasks sort the suffixes of whole anchors by bucket-pointer refinement, and compare neighbours in that order.
-4. An anchor in too many distinct segments, such as the edge of common boilerplate, is not sent to one task. Its segments
-   go through the same steps with longer anchors, which split them; an anchor as long as the window has only one.
+4. An anchor in too many distinct segments, such as the edge of common boilerplate, is not sent to one task. Its
+   segments go through the same steps with longer anchors, which split them; an anchor as long as the window has only
+   one.
 
 Anchors and segments are told apart by two 64-bit hashes. Everything else is decided on the bytes.
 """
@@ -42,11 +43,11 @@ def remove_repeats(
 
     Adds ``removed``, the maximal removed runs as ``start`` and exclusive ``end`` in bytes, and ``kept``, the remaining
     bytes; a cut may fall inside a character. Columns of these names are replaced. All occurrences go, overlapping ones
-    too, and no match crosses from one text into another. ``max_variants`` bounds the distinct segments of an anchor that
-    one task sorts; it does not change the result.
+    too, and no match crosses from one text into another. ``max_variants`` bounds the distinct segments of an anchor
+    that one task sorts; it does not change the result.
 
-    A null text is empty, and a text shorter than the window stays whole. Repeated rows are copies of each other, so both
-    lose their text. Ids may be null or shared, and an empty table stays empty.
+    A null text is empty, and a text shorter than the window stays whole. Repeated rows are copies of each other, so
+    both lose their text. Ids may be null or shared, and an empty table stays empty.
     """
     if not 1 <= window <= 1 << 14 or max_variants < 1:
         raise ValueError("The window must have 1 to 16,384 bytes, and max_variants must be positive")
@@ -67,8 +68,9 @@ def _repeated_runs(scratch: Scratch, texts: DataFrame, window: int, anchor: int,
     """For each text, runs from ``first`` to ``last`` of the places at which a repeated window starts."""
     everywhere = scratch.store(_segment_hashes(texts, window, anchor))
     shared = everywhere.groupBy("anchor").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 1)
-    occurrences = scratch.store(everywhere.join(shared, "anchor", "semi"))
-    segments = scratch.store(_fetch_bytes(_distinct_segments(occurrences, max_variants), texts))
+    # Spark can split the hot keys of a join only if neither side is an aggregate on the same key, so those are stored.
+    occurrences = scratch.store(everywhere.join(scratch.store(shared), "anchor", "semi"))
+    segments = scratch.store(_fetch_bytes(_distinct_segments(scratch, occurrences, max_variants), texts))
 
     found = scratch.store(_sort_and_compare(segments.where(~F.col("crowded")), window))
     crowded = segments.where("crowded").select(*_SEGMENT, "data", "copies")
@@ -106,12 +108,12 @@ def _segment_hashes(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     return texts.mapInArrow(cut, f"{longs}, start int, length int, anchor_offset int")
 
 
-def _distinct_segments(occurrences: DataFrame, max_variants: int) -> DataFrame:
+def _distinct_segments(scratch: Scratch, occurrences: DataFrame, max_variants: int) -> DataFrame:
     """One occurrence of each distinct segment, listed under the text that holds it."""
     example = F.min(F.struct(*_TEXT, "start", "length", "anchor_offset")).alias("example")
-    distinct = occurrences.groupBy(*_SEGMENT).agg(example, F.sum("copies").alias("copies"))
-    anchors = occurrences.groupBy("anchor").agg((F.count_distinct("digest") > max_variants).alias("crowded"))
-    listed = distinct.join(anchors.where("crowded"), "anchor", "left").fillna(False, ["crowded"]).select("*", "example.*")
+    distinct = scratch.store(occurrences.groupBy(*_SEGMENT).agg(example, F.sum("copies").alias("copies")))
+    crowded = distinct.groupBy("anchor").agg((F.count("*") > max_variants).alias("crowded")).where("crowded")
+    listed = distinct.join(scratch.store(crowded), "anchor", "left").fillna(False, ["crowded"]).select("*", "example.*")
     wanted = F.struct("start", "length", *_SEGMENT, "anchor_offset", "copies", "crowded")
     return listed.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(wanted)).alias("wanted"))
 
