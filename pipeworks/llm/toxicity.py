@@ -5,7 +5,9 @@ names of some groups stand mostly in abuse, so a plain model learns to flag the
 sentence that names a group is paired with copies that name other groups, and training is penalised for any difference
 between their logits.
 
-Evidence is never negative and counts once, so no amount of harmless text around an insult can dilute it.
+Evidence is never negative and counts once. A long text holds almost any short stem somewhere, so those count only where
+they are *frequent*; that lets a few labels cover all forms of an inflected insult. No amount of harmless text can dilute
+the other evidence, and toxic examples are also learnt from that alone, as if they lay buried in a long text.
 """
 
 from __future__ import annotations
@@ -18,13 +20,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipeworks.llm.batches import binary_array, bytes_of, scramble, text_function
 from pipeworks.llm.fitting import minimise
 from pipeworks.llm.frames import Scratch
-from pipeworks.llm.words import decoded, hash_words, split_words
+from pipeworks.llm.words import Words, decoded, hash_words, split_words
 
 # Names of groups of people. Those on one line can take each other's place in a sentence.
 IDENTITY_TERMS = (
@@ -40,9 +43,15 @@ IDENTITY_TERMS = (
 )
 
 STEM_LETTERS = 5
+# A stem of these lengths is frequent in a text if it starts at least one in so many of its words.
+FREQUENT_STEM_LETTERS, FREQUENT_ONE_IN = (3, 4, 5, 7), 200
 # A feature is considered only if it makes a text at least this much likelier to be toxic.
 MIN_ODDS_RATIO = 20.0
+# A feature is taught to flag a long text by itself only if so many toxic examples hold it. Fewer may do so by chance.
+MIN_BURIED_EXAMPLES = 5
 
+# This bit of a feature's hash is set for frequent stems and for nothing else.
+_FREQUENT = 1 << 62
 _SENTENCE = re.compile(r"[^.!?\n]{1,400}")
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "¡¿«»‹›‚‘’„“”–—…"
@@ -52,16 +61,18 @@ _OTHER_PUNCTUATION = "¡¿«»‹›‚‘’„“”–—…"
 class Training:
     """The bounds on what is fitted in one process, and the weights of the terms of the loss.
 
-    A clean example's log loss weighs 1, and a toxic one's ``toxic_weight``, since those are few.
+    A clean example's log loss weighs 1, and a toxic one's ``toxic_weight``, since those are few. The loss of a toxic
+    example without its frequent stems is added with ``buried_weight``.
     """
 
     max_examples: int = 30_000
     max_features: int = 4_000
     max_sentences: int = 2_000
     toxic_weight: float = 8.0
+    buried_weight: float = 1.0
     pairing: float = 1.0
     lasso: float = 0.1
-    ridge: float = 0.01
+    ridge: float = 0.3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -114,7 +125,7 @@ def fit_toxicity(
         presence, toxic = _collect_examples(examples, features)
         pairs = list(counterfactual_pairs(_sentences_naming_groups(examples, training), training.identity_terms))
     originals, swapped = (_presence(pa.array([pair[side] for pair in pairs], pa.string()), features) for side in (0, 1))
-    weights, bias = _fit(presence, toxic, originals, swapped, training)
+    weights, bias = _fit(features, presence, toxic, originals, swapped, training)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -142,27 +153,52 @@ class _Presence(NamedTuple):
         return np.bincount(self.columns, values[self.rows], self.shape[1])
 
 
+class _Stems(NamedTuple):
+    """The hashes of the distinct stems of one length, and which of them each word of a vocabulary has."""
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+
+    def of(self, words: Words) -> np.ndarray:
+        return self.hashes[self.numbers][words.codes]
+
+    def frequent_in(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's frequent stems, and for each the number of the text."""
+        cells, counts = np.unique(words.owners() * len(self.hashes) + self.numbers[words.codes], return_counts=True)
+        owners, stems = np.divmod(cells, max(len(self.hashes), 1))
+        frequent = counts * FREQUENT_ONE_IN >= np.diff(words.bounds)[owners]
+        return self.hashes[stems[frequent]], owners[frequent]
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word the hashes of itself, its stem and its pair with the next, and where each text's hashes start."""
+    """The hashes of all words, stems, pairs of neighbours and frequent stems, and for each the number of its text."""
     data, offsets = bytes_of(texts)
     spaced = np.frombuffer(data.tobytes().translate(_PUNCTUATION_TO_SPACE).lower(), np.uint8)
     words = split_words(binary_array(spaced, offsets).view(pa.string()))
     folded = [word.strip(_OTHER_PUNCTUATION).lower() for word in decoded(words.vocabulary)]
     whole = hash_words(folded)[words.codes]
-    stems = hash_words(word[:STEM_LETTERS] for word in folded)[words.codes]
+    stems = {letters: _stems(folded, letters) for letters in {STEM_LETTERS, *FREQUENT_STEM_LETTERS}}
     following = np.roll(whole, -1)
     following[words.bounds[words.bounds > 0] - 1] = 0
-    return np.stack([whole, stems, scramble(whole) + following], axis=1).ravel().view(np.int64), 3 * words.bounds
+    held = np.concatenate([whole, stems[STEM_LETTERS].of(words), scramble(whole) + following]).view(np.int64)
+    frequent, owners = zip(*(stems[letters].frequent_in(words) for letters in FREQUENT_STEM_LETTERS), strict=True)
+    hashes = np.concatenate([held & ~_FREQUENT, np.concatenate(frequent).view(np.int64) | _FREQUENT])
+    return hashes, np.concatenate([*[words.owners()] * 3, *owners], dtype=np.int32)
+
+
+def _stems(vocabulary: Sequence[str], letters: int) -> _Stems:
+    encoded = pc.utf8_slice_codeunits(pa.array(vocabulary, pa.large_string()), 0, letters).dictionary_encode()
+    return _Stems(hash_words(decoded(encoded.dictionary)), encoded.indices.to_numpy())
 
 
 def _presence(texts: pa.Array, features: np.ndarray) -> _Presence:
-    hashes, bounds = _features(texts)
+    hashes, owners = _features(texts)
     # A table of the hashes' last bits rules out most of them faster than a search could.
     maybe = np.zeros(1 << 16, bool)
     maybe[features.astype(np.uint16)] = True
     places = np.flatnonzero(maybe[hashes.astype(np.uint16)])
     columns = np.minimum(np.searchsorted(features, hashes[places]), len(features) - 1)
-    cells = (np.searchsorted(bounds, places, "right") - 1) * len(features) + columns
+    cells = owners[places].astype(np.int64) * len(features) + columns
     rows, columns = np.divmod(np.unique(cells[features[columns] == hashes[places]]), max(len(features), 1))
     return _Presence(rows, columns, (len(texts), len(features)))
 
@@ -171,8 +207,9 @@ def _select_features(examples: DataFrame, most: int) -> np.ndarray:
     """The features most surely tied to toxic texts, by the chi-squared statistic."""
 
     def distinct_features(texts: pa.Array) -> list[np.ndarray]:
-        hashes, bounds = _features(texts)
-        ordered = map(np.sort, np.split(hashes, bounds[1:-1]))
+        hashes, owners = _features(texts)
+        ends = np.cumsum(np.bincount(owners, minlength=len(texts)))
+        ordered = map(np.sort, np.split(hashes[np.argsort(owners, kind="stable")], ends[:-1]))
         return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in ordered]
 
     counts = F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
@@ -221,18 +258,26 @@ def _sentences_naming_groups(examples: DataFrame, training: Training) -> list[st
 
 
 def _fit(
-    examples: _Presence, toxic: np.ndarray, originals: _Presence, swapped: _Presence, training: Training
+    features: np.ndarray,
+    examples: _Presence,
+    toxic: np.ndarray,
+    originals: _Presence,
+    swapped: _Presence,
+    training: Training,
 ) -> tuple[np.ndarray, float]:
     importance = np.where(toxic, training.toxic_weight, 1)
+    undilutable = (features & _FREQUENT == 0) & (examples.transposed_times(toxic) >= MIN_BURIED_EXAMPLES)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, bias = parameters[:-1], parameters[-1]
         errors = (_sigmoid(bias + examples.times(weights)) - toxic) * importance
+        buried_errors = (_sigmoid(bias + examples.times(weights * undilutable)) - 1) * toxic * training.buried_weight
+        labelled = examples.transposed_times(errors) + examples.transposed_times(buried_errors) * undilutable
         gaps = 2 * training.pairing * (originals.times(weights) - swapped.times(weights))
         pairing = originals.transposed_times(gaps) - swapped.transposed_times(gaps)
-        slopes = examples.transposed_times(errors) + pairing + training.lasso + training.ridge * weights
+        slopes = labelled + pairing + training.lasso + training.ridge * weights
         # The empty text counts as one more clean example.
-        return np.append(slopes, errors.sum() + _sigmoid(bias))
+        return np.append(slopes, errors.sum() + buried_errors.sum() + _sigmoid(bias))
 
     size = examples.shape[1]
     parameters = minimise(gradient, size + 1, steps=600, rate=0.3, lowest=np.append(np.zeros(size), -np.inf))

@@ -49,6 +49,22 @@ def test_pairing_removes_false_positives_on_neutral_mentions(spark, model):
     assert paired.max() < 0.1 and paired.max() - paired.min() < 0.01
 
 
+def test_unseen_forms_of_an_insult_are_flagged_where_their_stem_is_frequent(spark):
+    random, filler = Random(3), words(150, 0)
+
+    def with_forms(length: int, seed: int) -> str:
+        return " ".join([*random.choices(filler, k=length), *(f"grö{ending}" for ending in words(2, seed))])
+
+    # As many clean texts as toxic ones hold the stem, but as a stray word among thousands.
+    rows = [(number, with_forms(60, number), 1) for number in range(1, 21)]
+    rows += [(number, with_forms(3000, number), 0) for number in range(21, 41)]
+    rows += [(number, " ".join(random.choices(filler, k=60)), 0) for number in range(41, 141)]
+    labelled = table_of(spark, "doc_id bigint, text string, toxic int", rows)
+    inflecting = fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
+    unseen = pa.array([with_forms(length, seed) for length in (60, 3000) for seed in range(200, 210)])
+    assert list(inflecting.probabilities(unseen) >= 0.5) == [True] * 10 + [False] * 10
+
+
 def test_terms_are_swapped_as_whole_words_within_their_group():
     pairs = counterfactual_pairs(["A Man and a mango", "Nobody"], [("man", "woman"), ("old", "young")])
     assert list(pairs) == [("A Man and a mango", "A woman and a mango")]
