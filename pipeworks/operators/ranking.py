@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipeworks.operators.skew import row_hash
+from pipeworks.session import shuffle_width
+
+_PRUNING_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SHARE = "_share"
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, place: str = "place") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered from 1."""
@@ -25,7 +31,15 @@ def top_per_group(
     """The first ``n`` rows of each group. With ``keep_ties``, tied rows share a place and are all kept.
 
     Spark prunes before the shuffle for ``n`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default
-    1,000. Beyond that, filter on ``SplitWindow.row_number``.
+    1,000. Beyond that, each group is dealt into a share per task, and only the shares' first rows meet.
     """
     numbering = F.rank() if keep_ties else F.row_number()
-    return rows.withColumn(place, numbering.over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(place) <= n)
+
+    def first_rows(candidates: DataFrame, *groups: str) -> DataFrame:
+        placed = candidates.withColumn(place, numbering.over(Window.partitionBy(*groups).orderBy(*order)))
+        return placed.where(F.col(place) <= n)
+
+    if n > int(rows.sparkSession.conf.get(_PRUNING_LIMIT)):
+        shares = rows.withColumn(_SHARE, F.pmod(row_hash(rows), F.lit(shuffle_width(rows.sparkSession))))
+        rows = first_rows(shares, *keys, _SHARE).drop(_SHARE, place)
+    return first_rows(rows, *keys)

@@ -1,9 +1,11 @@
 """Aggregating, reshaping, sampling, set operations and views."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pipeworks.functions.masking import redacted
@@ -48,6 +50,15 @@ def test_top_rows_of_a_group_are_pruned_before_the_shuffle(table):
     assert "1, Partial" in physical_plan(tied)
 
 
+@pytest.mark.parametrize("keep_ties", [False, True])
+def test_many_top_rows_of_a_hot_group_are_chosen_in_shares_first(spark, keep_ties):
+    rows = spark.range(0, 30_000, 1, 4).select((F.col("id") < 50).alias("key"), (F.col("id") % 4001).alias("value"))
+    numbering = (F.rank() if keep_ties else F.row_number()).over(Window.partitionBy("key").orderBy(F.desc("value")))
+    top = ranking.top_per_group(rows, ["key"], [F.desc("value")], 1500, keep_ties=keep_ties)
+    assert_same_rows(top, rows_of(rows.withColumn("place", numbering).where("place <= 1500")))
+    assert re.search(r"hashpartitioning\(key#\d+, _share", physical_plan(top))
+
+
 def test_a_pivot_finds_its_headings_or_keeps_every_key_for_listed_ones(table):
     rows = table("key int, a string, b int, value int", (1, "x", 1, 2), (1, "x", 1, 3), (2, None, 2, 4))
     found = reshape.pivot(rows, ["key"], ["a", "b"], "value", F.sum)
