@@ -4,6 +4,8 @@ import math
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import pytest
+
 from pipeworks.plans import all_jobs
 from tests import by_hand
 from tests.comparing import assert_matches_sql, assert_same_rows, query_duckdb, rows_of
@@ -13,6 +15,11 @@ JOBS = all_jobs()
 IS_EARLY = "coalesce(hired_on < DATE '2022-01-01', false)"
 
 
+@pytest.fixture(params=["generated_dir", "awkward_dir", "scattered_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 def stored(data_dir: str, statement: str) -> list[tuple]:
     return rows_of(query_duckdb(data_dir, statement))
 
