@@ -74,12 +74,14 @@ def word_length_fold(spark: SparkSession, data_dir: str) -> DataFrame:
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ").flatten()
         return pieces.filter(pc.not_equal(pieces, ""))
 
-    def describe(words: pa.Array) -> dict[str, pa.Array]:
+    def describe(pieces: pa.Array) -> dict[str, pa.Array]:
+        # Most words of a batch are repeats, and counting those is far cheaper than folding them.
+        words, counts = pc.value_counts(pieces).flatten()
         lengths = pc.utf8_length(words)
         return {
             "word_length": lengths.cast(pa.int32()),
-            "n_words": pa.repeat(1, len(words)),
-            "n_chars": lengths.cast(pa.int64()),
+            "n_words": counts,
+            "n_chars": pc.multiply(lengths, counts),
             "last_word": words,
         }
 
