@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,6 +20,7 @@ from pipeworks.llm.words import decoded, split_words
 
 # Each result of the tokenizer takes about a kilobyte, so no more than these are asked for at once.
 _TEXTS_PER_CALL = 512
+_PLAIN_WORD = "^[a-z]+$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,15 +42,17 @@ class TokenEncoder:
         self._end = np.array([end_id], self.dtype).tobytes()
         marks_word_ends = bool(json.loads(description)["model"].get("end_of_word_suffix"))
         self._by_word = marks_word_ends and not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
+        self._keeps_plain_words = _keeps_plain_words(tokenizer)
         self._description = spark.sparkContext.broadcast(description)
         self._known_words = WorkerMemo(spark)
 
     def token_ids(self, texts: pa.Array) -> pa.Array:
         if self._by_word:
             vocabulary, codes, bounds = split_words(texts)
-            parts = self._known_words.lookup(vocabulary, self._encode)
+            parts = self._known_words.lookup(vocabulary, self._encode_words)
         else:
-            parts, codes, bounds = self._encode(texts), np.arange(len(texts)), np.arange(len(texts) + 1)
+            parts = _encode(self._tokenizer, texts, self.dtype)
+            codes, bounds = np.arange(len(texts)), np.arange(len(texts) + 1)
         with_end = pa.concat_arrays([parts, pa.array([self._end])])
         data, offsets = bytes_of(with_end.take(np.insert(codes, bounds[1:], len(parts))))
         return binary_array(data, offsets[bounds + np.arange(len(bounds))])
@@ -58,13 +63,31 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _load(self._description.value)
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = decoded(texts[first : first + _TEXTS_PER_CALL])
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(binary_array(np.fromiter(chain(*ids), self.dtype), offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Normalising and splitting a word costs more than its merges, so words of a to z go straight to the model."""
+        plain = pc.match_substring_regex(words.cast(pa.large_binary()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = plain & self._keeps_plain_words
+        routes = ((Tokenizer(self._tokenizer.model), plain), (self._tokenizer, ~plain))
+        ids = pa.concat_arrays([_encode(tokenizer, words.filter(own), self.dtype) for tokenizer, own in routes])
+        return ids.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array, dtype: np.dtype) -> pa.Array:
+    parts = [pa.array([], pa.binary())]
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        some = decoded(texts[first : first + _TEXTS_PER_CALL])
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        parts.append(binary_array(np.fromiter(chain(*ids), dtype), offsets_of(list(map(len, ids)))))
+    return pa.concat_arrays(parts)
+
+
+def _keeps_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether a word with every pair of the letters a to z reaches the model as it is, and no added token is a word."""
+    probe = "".join(chain(*product(ascii_lowercase, repeat=2)))
+    normal = tokenizer.normalizer.normalize_str(probe) if tokenizer.normalizer else probe
+    split = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+    added = tokenizer.get_added_tokens_decoder().values()
+    return [piece for piece, _ in split] == [probe] and not any(token.content.isalpha() for token in added)
 
 
 def _load(description: str) -> Tokenizer:
