@@ -5,6 +5,7 @@ A message has a binary ``key`` and ``value``, and ``msg_id``, its place in the t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
@@ -21,9 +22,13 @@ from pipeworks.streaming.sources import stream_files
 
 MESSAGE_SCHEMA = "msg_id bigint, key binary, value binary"
 SMALL_FILE_ROWS = 1_000
+BATCHES_PER_BACKLOG = 10
+# A core passes on this many bytes of messages in a fraction of a second, so progress is saved about every second.
+FULL_FILE_BYTES = 8 << 20
 
 _KAFKA_SCHEME = "kafka://"
 _OFFSET_BITS = 47
+_MSG_ID_BYTES = 8
 
 
 def as_messages(rows: DataFrame, msg_id: str, key: Column | None, value: Column) -> DataFrame:
@@ -44,6 +49,7 @@ class FolderTopic:
     """Messages in Parquet files. Feed a folder either by one streaming query or by ``send``, not by both.
 
     Spark reads whole files. For ``low_latency``, ``send`` writes small ones and a stream takes one per core at a time.
+    It first measures the messages, in a pass of its own, and gives a large backlog fuller files.
     """
 
     path: str
@@ -58,7 +64,8 @@ class FolderTopic:
         return stream_files(spark, self.path, schema=MESSAGE_SCHEMA, **limit)
 
     def send(self, messages: DataFrame) -> None:
-        write_files(messages, self.path, mode="append", maxRecordsPerFile=SMALL_FILE_ROWS if self.low_latency else 0)
+        most_rows = _rows_per_file(messages) if self.low_latency else 0
+        write_files(messages, self.path, mode="append", maxRecordsPerFile=most_rows)
 
     def publish(self, messages: DataFrame, run: Run) -> StreamingQuery:
         return append_to_folder(messages, self.path, run)
@@ -114,3 +121,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's offsets count within a partition, so ``msg_id`` carries the partition in its upper bits."""
     msg_id = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     return records.select(msg_id.alias("msg_id"), "key", "value")
+
+
+def _rows_per_file(messages: DataFrame) -> int:
+    """Enough to clear these messages in a few batches, but at their mean size no more than ``FULL_FILE_BYTES``.
+
+    A batch has a fixed cost, which every later message waits for, and Spark lists and logs all of a stream's files
+    again and again. In files that stayed tiny, a backlog would take more than proportionally longer as it grew.
+    """
+    key_bytes, value_bytes = (F.coalesce(F.octet_length(part), F.lit(0)) for part in ("key", "value"))
+    count, size = messages.agg(F.count("*"), F.sum(_MSG_ID_BYTES + key_bytes + value_bytes)).first()
+    if not count:
+        return SMALL_FILE_ROWS
+    share = math.ceil(count / (core_count(messages.sparkSession) * BATCHES_PER_BACKLOG))
+    full = math.ceil(FULL_FILE_BYTES * count / size)
+    return min(max(share, SMALL_FILE_ROWS), full)

@@ -167,6 +167,28 @@ def test_files_are_relayed_in_small_batches_that_each_save_their_progress(spark,
     assert first_published.stat().st_mtime_ns < last_read.stat().st_mtime_ns
 
 
+def test_a_larger_backlog_gets_fuller_files_instead_of_more_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "SMALL_FILE_ROWS", 10)
+    monkeypatch.setattr(topics, "core_count", lambda _: 2)
+
+    def files_for(count: int) -> int:
+        topic, text = FolderTopic(f"{tmp_path}/{count}", low_latency=True), F.col("id").cast("string")
+        backlog = topics.as_messages(spark.range(0, count, 1, 2), "id", None, F.when(F.col("id") % 7 > 0, text))
+        topic.send(backlog)
+        assert_same_rows(as_text(topic.read(spark)), as_text(backlog))
+        return len(topic.read(spark).inputFiles())
+
+    assert [files_for(count) for count in (0, 40, 200, 600)] == [1, 4, 20, 20]
+
+
+@pytest.mark.parametrize(("key", "value"), [(None, b"v" * 992), (b"k" * 992, None)], ids=["value", "key"])
+def test_wide_messages_get_fewer_to_a_file_so_that_batches_stay_short(spark, table, tmp_path, monkeypatch, key, value):
+    monkeypatch.setattr(topics, "FULL_FILE_BYTES", 5_000)
+    topic = FolderTopic(str(tmp_path), low_latency=True)
+    topic.send(table(MESSAGE_SCHEMA, *((msg_id, key, value) for msg_id in range(20))).coalesce(1))
+    assert rows_of(topic.read(spark).groupBy("_metadata.file_name").count().select("count")) == [(5,)] * 4
+
+
 def test_a_continuous_run_passes_records_and_saves_progress(spark, tmp_path):
     ticks = spark.readStream.load(format="rate", rowsPerSecond=20, numPartitions=1)
     run = Run(str(tmp_path), "1 second", continuous=True, name="ticks")
